@@ -1,0 +1,62 @@
+"""Compare a Spark result with DuckDB running a SQL statement over the same Parquet tables."""
+
+from __future__ import annotations
+
+import glob
+import math
+import os
+from collections import Counter
+from datetime import date, datetime
+from decimal import Decimal
+
+import duckdb
+
+
+def duck_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    for path in glob.glob(os.path.join(root, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "NaN"
+        return round(v, 6)
+    if isinstance(v, Decimal):
+        return round(float(v), 6)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((_norm(k), _norm(x)) for k, x in v.items()))
+    if isinstance(v, datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, (bytes, bytearray)):
+        return bytes(v)
+    if isinstance(v, date):
+        return v
+    return v
+
+
+def spark_rows(df) -> tuple[list[str], list[tuple]]:
+    rows = df.collect()
+    return df.columns, [tuple(_norm(r[c]) if not hasattr(r[c], "asDict") else
+                              tuple(_norm(x) for x in r[c]) for c in df.columns) for r in rows]
+
+
+def assert_same(df, sql: str, root: str, ordered: bool = False) -> None:
+    s_cols, s_rows = spark_rows(df)
+    d_cols, d_rows = duck_rows(sql, root)
+    d_rows = [tuple(_norm(v) for v in r) for r in d_rows]
+    assert [c.lower() for c in s_cols] == [c.lower() for c in d_cols], (s_cols, d_cols)
+    assert len(s_rows) == len(d_rows), (len(s_rows), len(d_rows))
+    if ordered:
+        assert s_rows == d_rows
+    else:
+        missing = Counter(d_rows) - Counter(s_rows)
+        extra = Counter(s_rows) - Counter(d_rows)
+        assert not missing and not extra, (list(missing.items())[:5], list(extra.items())[:5])
