@@ -1,0 +1,71 @@
+"""Distributed audits of ORC file layout: one row per file, one per stripe, and stripe-size profiles.
+
+The folder is listed by Spark's ``binaryFile`` source with only ``path`` and
+``length`` selected, so file contents are never loaded. Each task reads the
+metadata tails of its own files (``corvid.sources.orc_tail``); the work grows
+with the number of files, not with their size.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+STRIPE_TYPE = ("struct<stripe:int,offset:bigint,length:bigint,rows:bigint,data_length:bigint,"
+               "index_length:bigint,footer_length:bigint>")
+
+FOOTER_SCHEMA = (f"path string, version string, rows bigint, compression string, "
+                 f"compression_size bigint, schema string, content_length bigint, "
+                 f"stripes array<{STRIPE_TYPE}>")
+
+
+def _read_footers(batches):
+    import pandas as pd
+
+    from corvid.sources.orc_tail import read_tail_of_path
+
+    for pdf in batches:
+        rows = []
+        for path in pdf["path"]:
+            tail = read_tail_of_path(path)
+            rows.append({"path": path, **tail})
+        yield pd.DataFrame(rows, columns=["path", "version", "rows", "compression",
+                                          "compression_size", "schema", "content_length",
+                                          "stripes"])
+
+
+def orc_footers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ORC file under ``folder``: file-level facts plus its stripe list."""
+    files = (spark.read.format("binaryFile")
+             .option("pathGlobFilter", "*.orc")
+             .option("recursiveFileLookup", "true")
+             .load(folder)
+             .select("path"))
+    return files.mapInPandas(_read_footers, FOOTER_SCHEMA)
+
+
+def orc_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return orc_footers(spark, folder).drop("stripes")
+
+
+def orc_stripe_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return orc_footers(spark, folder).select("path", F.inline("stripes"))
+
+
+def orc_stripe_size_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file: stripe count, rows, and smallest, largest and mean stripe length.
+
+    Computed from each file's stripe list in place, without a shuffle.
+    """
+    lengths = F.transform("stripes", lambda s: s["length"])
+    n = F.size("stripes")
+    total = F.aggregate(lengths, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
+    return orc_footers(spark, folder).select(
+        "path",
+        n.cast("int").alias("stripes"),
+        F.aggregate(F.transform("stripes", lambda s: s["rows"]), F.lit(0).cast("bigint"),
+                    lambda acc, x: acc + x).alias("rows"),
+        F.array_min(lengths).alias("min_length"),
+        F.array_max(lengths).alias("max_length"),
+        F.when(n > 0, total / n).cast("double").alias("mean_length"),
+    )

@@ -1,0 +1,168 @@
+"""Reading the metadata tail of an ORC file, following the public ORC file-format specification.
+
+An ORC file ends with a one-byte PostScript length, the PostScript (never
+compressed), and before it the Footer (compressed with the file's codec).
+The Footer lists every stripe with its offset and section lengths. Only the
+tail is read; stripe data is never touched.
+"""
+
+from __future__ import annotations
+
+import zlib
+
+# CompressionKind values of the PostScript, in the order the format defines them.
+CODEC_NAMES = ["NONE", "ZLIB", "SNAPPY", "LZO", "LZ4", "ZSTD", "BROTLI"]
+
+# Type.Kind values of the Footer, in order, with the names a type description uses.
+TYPE_NAMES = ["boolean", "tinyint", "smallint", "int", "bigint", "float", "double", "string",
+              "binary", "timestamp", "array", "map", "struct", "uniontype", "decimal", "date",
+              "varchar", "char", "timestamp with local time zone"]
+
+
+def _varint(buf: bytes, pos: int) -> tuple[int, int]:
+    result, shift = 0, 0
+    while True:
+        b = buf[pos]
+        pos += 1
+        result |= (b & 0x7F) << shift
+        if not b & 0x80:
+            return result, pos
+        shift += 7
+
+
+def parse_message(buf: bytes) -> dict[int, list]:
+    """Fields of one protobuf message: field number -> list of raw values (int or bytes)."""
+    fields: dict[int, list] = {}
+    pos = 0
+    while pos < len(buf):
+        key, pos = _varint(buf, pos)
+        number, wire = key >> 3, key & 7
+        if wire == 0:
+            value, pos = _varint(buf, pos)
+        elif wire == 1:
+            value, pos = int.from_bytes(buf[pos:pos + 8], "little"), pos + 8
+        elif wire == 2:
+            size, pos = _varint(buf, pos)
+            value, pos = bytes(buf[pos:pos + size]), pos + size
+        elif wire == 5:
+            value, pos = int.from_bytes(buf[pos:pos + 4], "little"), pos + 4
+        else:
+            raise ValueError(f"unsupported protobuf wire type {wire}")
+        fields.setdefault(number, []).append(value)
+    return fields
+
+
+def _ints(fields: dict, number: int) -> list[int]:
+    """A repeated integer field, packed or not."""
+    out = []
+    for value in fields.get(number, []):
+        if isinstance(value, bytes):
+            pos = 0
+            while pos < len(value):
+                v, pos = _varint(value, pos)
+                out.append(v)
+        else:
+            out.append(value)
+    return out
+
+
+def _one(fields: dict, number: int, default=0):
+    values = fields.get(number)
+    return values[-1] if values else default
+
+
+def decompress(data: bytes, codec: str) -> bytes:
+    """Undo the chunked compression of an ORC metadata stream."""
+    if codec == "NONE":
+        return data
+    out, pos = bytearray(), 0
+    while pos < len(data):
+        header = int.from_bytes(data[pos:pos + 3], "little")
+        pos += 3
+        length, original = header >> 1, header & 1
+        chunk = data[pos:pos + length]
+        pos += length
+        if original:
+            out += chunk
+        elif codec == "ZLIB":
+            out += zlib.decompress(chunk, -15)
+        elif codec == "ZSTD":
+            import zstandard
+            out += zstandard.ZstdDecompressor().decompressobj().decompress(chunk)
+        elif codec == "SNAPPY":
+            import pyarrow as pa
+            out += pa.decompress(chunk, codec="snappy", asbytes=True,
+                                 decompressed_size=_snappy_length(chunk))
+        elif codec == "LZ4":
+            import lz4.block
+            out += lz4.block.decompress(chunk, uncompressed_size=1 << 20)
+        else:
+            raise ValueError(f"unsupported ORC codec {codec}")
+    return bytes(out)
+
+
+def _snappy_length(chunk: bytes) -> int:
+    return _varint(chunk, 0)[0]
+
+
+def type_description(types: list[dict], index: int = 0) -> str:
+    """The ORC type description of a type id, e.g. ``struct<name:string,age:int>``."""
+    t = types[index]
+    kind = TYPE_NAMES[_one(t, 1)]
+    children = _ints(t, 2)
+    if kind == "struct":
+        names = [n.decode("utf-8") for n in t.get(3, [])]
+        return "struct<" + ",".join(f"{n}:{type_description(types, c)}"
+                                    for n, c in zip(names, children)) + ">"
+    if kind in ("array", "map", "uniontype"):
+        return kind + "<" + ",".join(type_description(types, c) for c in children) + ">"
+    if kind == "decimal":
+        return f"decimal({_one(t, 5, 38)},{_one(t, 6, 10)})"
+    if kind in ("varchar", "char"):
+        return f"{kind}({_one(t, 4)})"
+    return kind
+
+
+def read_tail(read_at, size: int) -> dict:
+    """File-level facts and the stripe list of one ORC file.
+
+    ``read_at(offset, length)`` returns bytes of the file; ``size`` is its length.
+    """
+    ps_len = read_at(size - 1, 1)[0]
+    postscript = parse_message(read_at(size - 1 - ps_len, ps_len))
+    footer_len = _one(postscript, 1)
+    codec = CODEC_NAMES[_one(postscript, 2)]
+    footer_raw = read_at(size - 1 - ps_len - footer_len, footer_len)
+    footer = parse_message(decompress(footer_raw, codec))
+    version = _ints(postscript, 4)
+    stripes = []
+    for i, raw in enumerate(footer.get(3, [])):
+        s = parse_message(raw)
+        index_len, data_len, foot_len = _one(s, 2), _one(s, 3), _one(s, 4)
+        stripes.append({
+            "stripe": i, "offset": _one(s, 1), "length": index_len + data_len + foot_len,
+            "rows": _one(s, 5), "data_length": data_len, "index_length": index_len,
+            "footer_length": foot_len,
+        })
+    types = [parse_message(t) for t in footer.get(4, [])]
+    return {
+        "version": ".".join(str(v) for v in version) if version else None,
+        "rows": _one(footer, 6),
+        "compression": codec,
+        "compression_size": _one(postscript, 3),
+        "schema": type_description(types) if types else None,
+        "content_length": size,
+        "stripes": stripes,
+    }
+
+
+def read_tail_of_path(path: str) -> dict:
+    """Open ``path`` through Arrow's file systems (local, HDFS, S3 and others) and read its tail."""
+    from pyarrow import fs as pafs
+
+    filesystem, inner = pafs.FileSystem.from_uri(path)
+    size = filesystem.get_file_info(inner).size
+    with filesystem.open_input_file(inner) as f:
+        def read_at(offset: int, length: int) -> bytes:
+            return f.read_at(length, offset)
+        return read_tail(read_at, size)

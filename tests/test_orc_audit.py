@@ -1,0 +1,64 @@
+import os
+
+import pyarrow.orc as po
+import pytest
+
+from corvid.sources import orc_audit
+from corvid.sources.files import write_orc
+
+
+@pytest.fixture(scope="module")
+def orc_folder(spark, data_root):
+    import tempfile
+    folder = tempfile.mkdtemp(prefix="corvid-orc-") + "/contacts_orc"
+    contacts = spark.read.parquet(f"{data_root}/sf0.01/contacts.parquet")
+    write_orc(contacts.repartition(3), folder, stripe_size=10)
+    return folder, contacts.count()
+
+
+def test_file_audit_matches_arrow_reader(spark, orc_folder):
+    folder, n = orc_folder
+    rows = orc_audit.orc_file_audit(spark, folder).collect()
+    assert sum(r.rows for r in rows) == n
+    for r in rows:
+        path = r.path.replace("file:", "")
+        f = po.ORCFile(path)
+        assert r.rows == f.nrows
+        assert r.compression == "ZSTD" == f.compression.upper()
+        assert r.compression_size == f.compression_size
+        assert r.version == "0.12" == str(f.file_version)
+        assert r.content_length == os.path.getsize(path)
+        assert r.schema == "struct<name:string,age:int,phone_number:string>"
+
+
+def test_stripe_laws(spark, orc_folder):
+    folder, n = orc_folder
+    stripes = orc_audit.orc_stripe_audit(spark, folder).collect()
+    by_file = {}
+    for s in stripes:
+        by_file.setdefault(s.path, []).append(s)
+    assert sum(s.rows for s in stripes) == n
+    for path, rows in by_file.items():
+        rows.sort(key=lambda s: s.stripe)
+        assert rows[0].offset == 3
+        for a, b in zip(rows, rows[1:]):
+            assert b.offset == a.offset + a.length
+        for s in rows:
+            assert s.length == s.index_length + s.data_length + s.footer_length
+        assert len(rows) == po.ORCFile(path.replace("file:", "")).nstripes
+    profile = {p.path: p for p in orc_audit.orc_stripe_size_profile(spark, folder).collect()}
+    for path, rows in by_file.items():
+        p = profile[path]
+        assert p.stripes == len(rows) and p.rows == sum(s.rows for s in rows)
+        assert p.min_length == min(s.length for s in rows) and p.max_length == max(s.length for s in rows)
+        assert abs(p.mean_length - sum(s.length for s in rows) / len(rows)) < 1e-9
+
+
+def test_zlib_and_uncompressed_files(spark, workdir):
+    df = spark.range(5000).selectExpr("id", "cast(id as string) as s")
+    for codec in ("zlib", "none"):
+        folder = f"{workdir}/{codec}"
+        write_orc(df.coalesce(1), folder, compression=codec)
+        r = orc_audit.orc_file_audit(spark, folder).first()
+        assert r.rows == 5000 and r.schema == "struct<id:bigint,s:string>"
+        assert r.compression == ("ZLIB" if codec == "zlib" else "NONE")
