@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+def holds_at_most(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint ``df`` for broadcast when it holds at most ``max_rows`` rows.
 
@@ -23,9 +28,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     the side turns out to be large. A larger side is returned unhinted and the
     planner falls back to a shuffled join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if holds_at_most(df, max_rows) else df
+
+
+def broadcast_when(df: DataFrame, bounded: bool) -> DataFrame:
+    """Hint ``df`` for broadcast when its size bound was already proven (e.g. it is an
+    aggregate of a side that passed ``holds_at_most``)."""
+    return F.broadcast(df) if bounded else df
 
 
 def keyed_join(left: DataFrame, right: DataFrame, key: str, how: str,
