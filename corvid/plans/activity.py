@@ -14,8 +14,14 @@ from corvid.tables import read_table
 
 
 def view_calendar(views: DataFrame) -> DataFrame:
-    """(user_id, chapter_id, calendar map<month, map<day, views>>) for timed views."""
-    timed = views.where(F.col("viewed_at").isNotNull()).select(
+    """(user_id, chapter_id, calendar map<month, map<day, views>>) for timed views.
+
+    The views are shuffled once, on (user_id, chapter_id); the three nested
+    aggregations then run inside the same partitions, because every later
+    grouping contains those two keys. Repeat views of a chapter on one day are
+    rare, so an earlier partial aggregation would not shrink that shuffle.
+    """
+    timed = views.where(F.col("viewed_at").isNotNull()).repartition("user_id", "chapter_id").select(
         "user_id", "chapter_id",
         F.date_format("viewed_at", "MMMM").alias("month"),
         F.dayofmonth("viewed_at").cast("string").alias("day"))
@@ -33,6 +39,10 @@ def mark_day(calendar: DataFrame, months: list[str], day: str, value: int) -> Da
         "calendar", nested_map_upsert(F.col("calendar"), months, day, F.lit(value).cast("bigint")))
 
 
+def view_calendar_job(spark: SparkSession, root: str) -> DataFrame:
+    return view_calendar(read_table(spark, root, "chapter_views"))
+
+
 def nested_map_upsert_job(spark: SparkSession, root: str, months: tuple[str, ...] = ("June",),
                           day: str = "11", value: int = 1) -> DataFrame:
     return mark_day(view_calendar(read_table(spark, root, "chapter_views")), list(months), day, value)

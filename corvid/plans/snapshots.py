@@ -87,12 +87,16 @@ def state_date_crosstab(snapshots: DataFrame, country: str = DEFAULT_COUNTRY) ->
     return one.stat.crosstab("state_cleaned", "snapshot_date")
 
 
-def confirmed_pivot(snapshots: DataFrame, dates: list) -> DataFrame:
-    """Sum of confirmed per country, one column per listed date; absent cells are NULL.
+def confirmed_pivot(snapshots: DataFrame, dates: list | None = None) -> DataFrame:
+    """Sum of confirmed per country, one column per date; absent cells are NULL.
 
-    The pivot values are given explicitly, so no job runs to discover them.
+    With ``dates`` given no job runs to discover the pivot values; without,
+    Spark collects the distinct dates first (at most 10,000 of them).
     """
-    return snapshots.groupBy("country").pivot("snapshot_date", dates).agg(F.sum("confirmed"))
+    grouped = snapshots.groupBy("country")
+    pivoted = grouped.pivot("snapshot_date", dates) if dates is not None \
+        else grouped.pivot("snapshot_date")
+    return pivoted.agg(F.sum("confirmed"))
 
 
 def describe_columns(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -190,6 +194,11 @@ def snapshot_state_date_crosstab_job(spark: SparkSession, root: str,
     return state_date_crosstab(_snapshots(spark, root), country)
 
 
+def snapshot_confirmed_pivot_job(spark: SparkSession, root: str,
+                                 dates: list | None = None) -> DataFrame:
+    return confirmed_pivot(_snapshots(spark, root), dates)
+
+
 def snapshot_describe_job(spark: SparkSession, root: str) -> DataFrame:
     return describe_columns(_snapshots(spark, root))
 
