@@ -37,6 +37,31 @@ def newest_first_numbers(df: DataFrame, keys: list[str], order: str,
     return df.withColumn(out, F.row_number().over(w))
 
 
+def spread_row_numbers(df: DataFrame, keys: list[str], order: str, tie_break: str,
+                       out: str = "row_number", spread: int = 16) -> DataFrame:
+    """``newest_first_numbers`` without sorting a whole group in one task.
+
+    Rows are tagged with a bucket (a hash of ``tie_break``). Counting rows per
+    (group, order value, bucket) and prefix-summing those counts in newest-first
+    order gives each bucket's starting number; rows are then numbered inside
+    their (group, order value, bucket) only. A group holding a third of all rows
+    is thus spread over its order values and buckets. Rows tied on ``order``
+    receive consecutive numbers; the numbering is deterministic across reruns.
+    """
+    tagged = df.withColumn("__b", F.pmod(F.xxhash64(F.col(tie_break)), F.lit(spread)))
+    parts = keys + [order, "__b"]
+    counts = tagged.groupBy(*parts).agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy(*keys).orderBy(F.desc(order), F.asc("__b")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = counts.select(*[F.col(c).alias(f"__o_{c}") for c in parts],
+                            F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    cond = [tagged[c].eqNullSafe(offsets[f"__o_{c}"]) for c in parts]
+    joined = tagged.join(offsets, cond, "inner")
+    inner = Window.partitionBy(*parts).orderBy(F.asc(tie_break))
+    number = (F.col("__off") + F.row_number().over(inner)).cast("int")
+    return joined.select(*df.columns, number.alias(out))
+
+
 def first_row_per_group(df: DataFrame, keys: list[str], order: str, tie_break: str) -> DataFrame:
     """One row per group with the greatest ``order``.
 

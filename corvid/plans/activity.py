@@ -16,17 +16,19 @@ from corvid.tables import read_table
 def view_calendar(views: DataFrame) -> DataFrame:
     """(user_id, chapter_id, calendar map<month, map<day, views>>) for timed views.
 
-    The views are shuffled once, on (user_id, chapter_id); the three nested
-    aggregations then run inside the same partitions, because every later
-    grouping contains those two keys. Repeat views of a chapter on one day are
-    rare, so an earlier partial aggregation would not shrink that shuffle.
+    Views are first counted per (viewer, chapter, month, day) with partial
+    aggregation, so even a viewer who repeats one chapter endlessly sends one
+    row per day and task. That day-level table is then shuffled once on
+    (user_id, chapter_id); the month and calendar levels are built inside
+    those partitions, because both groupings contain the two keys.
     """
-    timed = views.where(F.col("viewed_at").isNotNull()).repartition("user_id", "chapter_id").select(
+    timed = views.where(F.col("viewed_at").isNotNull()).select(
         "user_id", "chapter_id",
         F.date_format("viewed_at", "MMMM").alias("month"),
         F.dayofmonth("viewed_at").cast("string").alias("day"))
-    per_day = timed.groupBy("user_id", "chapter_id", "month", "day").agg(
-        F.count(F.lit(1)).alias("views"))
+    per_day = (timed.groupBy("user_id", "chapter_id", "month", "day")
+               .agg(F.count(F.lit(1)).alias("views"))
+               .repartition("user_id", "chapter_id"))
     per_month = per_day.groupBy("user_id", "chapter_id", "month").agg(
         F.map_from_entries(F.collect_list(F.struct("day", "views"))).alias("days"))
     return per_month.groupBy("user_id", "chapter_id").agg(

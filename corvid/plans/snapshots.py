@@ -23,8 +23,8 @@ from corvid.operators.windows import (
     first_row_per_group,
     group_max,
     net_of,
-    newest_first_numbers,
     rows_at_group_max,
+    spread_row_numbers,
 )
 from corvid.tables import read_table
 
@@ -62,7 +62,8 @@ def latest_per_region(snapshots: DataFrame) -> DataFrame:
 
 
 def region_row_numbers(snapshots: DataFrame) -> DataFrame:
-    return newest_first_numbers(snapshots, REGION, "snapshot_date", "sno")
+    """Rows numbered newest first within each region, spread so no region sorts in one task."""
+    return spread_row_numbers(snapshots, REGION, "snapshot_date", "sno")
 
 
 def region_max_dates(snapshots: DataFrame) -> DataFrame:

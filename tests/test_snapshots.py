@@ -114,3 +114,22 @@ def test_per_region_and_row_numbers_on_tables(spark, odd):
         assert [n for n, _ in rows] == list(range(1, len(rows) + 1))
         dates = [d for _, d in rows]
         assert dates == sorted(dates, reverse=True)
+
+
+def test_spread_row_numbers_with_a_hot_group(spark):
+    # One region holds most rows, with many ties on date and NULL keys elsewhere.
+    rows = [(i, dt.date(2020, 1, 1 + i % 5), "Hot", None, None, i, 0, 0) for i in range(400)]
+    rows += [(1000 + i, dt.date(2020, 2, 1 + i), "Cold", "s", "s", i, 0, 0) for i in range(7)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    from corvid.operators.windows import spread_row_numbers
+    for spread in (1, 4, 16):
+        got = spread_row_numbers(df, S.REGION, "snapshot_date", "sno", spread=spread).collect()
+        assert len(got) == len(rows)
+        by_region = {}
+        for r in got:
+            by_region.setdefault(r.country, []).append((r.row_number, r.snapshot_date))
+        for items in by_region.values():
+            items.sort()
+            assert [n for n, _ in items] == list(range(1, len(items) + 1))
+            dates = [d for _, d in items]
+            assert dates == sorted(dates, reverse=True)
