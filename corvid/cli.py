@@ -65,10 +65,14 @@ def _run(args) -> DataFrame | None:
         "visits-join-full": relational.visits_join_full_job,
         "value-summary": relational.value_summary_job,
         "nested-map-upsert": activity.nested_map_upsert_job,
-        "profiles-over-age": profiles.profiles_over_age_job,
     }
     if job in folder_jobs:
         return folder_jobs[job](spark, src)
+    if job == "profiles-over-age":
+        from corvid.tables import read_table
+        table = read_table(spark, src, "profile_json")
+        print(f"schema: {profiles.infer_body_schema(table).simpleString()}")
+        return profiles.people_over_age(table)
     if job == "course-engagement-ranking":
         return engagement.course_engagement_ranking_job(spark, src, views_csv_glob=args.views_csv)
     if job == "word-count":

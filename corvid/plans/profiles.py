@@ -38,6 +38,12 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
             .json(path))
 
 
+def infer_body_schema(df: DataFrame, body_col: str = "body"):
+    """The schema Spark infers from a column of JSON texts, read on the executors."""
+    texts = df.select(body_col).rdd.map(lambda row: row[0] or "")
+    return df.sparkSession.read.json(texts).schema
+
+
 def schema_report(df: DataFrame) -> str:
     """The schema found, as one DDL-like line for logs."""
     return df.schema.simpleString()

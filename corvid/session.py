@@ -8,23 +8,39 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Settings applied when the submitter has not chosen its own. Scan splits of
+# 256 MB keep a task's input well inside executor memory; adaptive execution
+# coalesces shuffle partitions toward 128 MB and splits skewed join partitions.
+# The shuffle partition count is an upper bound that adaptive execution
+# reduces, sized for hundreds of terabytes; small runs should lower it.
+SCALE_DEFAULTS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "8192",
+}
+
+
 def build_session(app_name: str = "corvid", master: str | None = None) -> SparkSession:
     """Return the active session or start one with settings suited to these jobs.
 
-    Adaptive execution stays on so that shuffle partitions are coalesced and
-    skewed join partitions are split at run time. On a cluster the master and
-    memory come from spark-submit; ``master`` is only for local runs.
+    Settings given to spark-submit win; ``SCALE_DEFAULTS`` fill the gaps. On a
+    cluster the master and memory come from spark-submit; ``master`` is only
+    for local runs, which also get a shuffle partition count matching the cores.
     """
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.ui.enabled", "false")
-    )
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    conf = spark.sparkContext.getConf()
+    for key, value in SCALE_DEFAULTS.items():
+        if not conf.contains(key):
+            spark.conf.set(key, value)
+    if master and master.startswith("local") and not conf.contains("spark.sql.shuffle.partitions"):
+        spark.conf.set("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism * 2))
+    return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -101,3 +101,10 @@ def test_cli_word_count_leaves_existing_output(spark, sf001, workdir):
     before = sorted(os.listdir(out))
     cli.main(["word-count", "--input", sf001, "--output", out])
     assert sorted(os.listdir(out)) == before
+
+
+def test_profile_schema_is_reported(spark, sf001, capsys):
+    schema = profiles.infer_body_schema(spark.read.parquet(f"{sf001}/profile_json.parquet"))
+    assert "name" in schema.fieldNames() and "age" in schema.fieldNames()
+    cli.main(["profiles-over-age", "--input", sf001])
+    assert "schema: struct<" in capsys.readouterr().out
