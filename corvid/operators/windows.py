@@ -37,26 +37,42 @@ def newest_first_numbers(df: DataFrame, keys: list[str], order: str,
     return df.withColumn(out, F.row_number().over(w))
 
 
+# Rows one numbering task may hold before its (group, order value) is split further.
+ROWS_PER_NUMBERING_TASK = 2_000_000
+
+
 def spread_row_numbers(df: DataFrame, keys: list[str], order: str, tie_break: str,
-                       out: str = "row_number", spread: int = 16) -> DataFrame:
+                       out: str = "row_number",
+                       rows_per_task: int = ROWS_PER_NUMBERING_TASK) -> DataFrame:
     """``newest_first_numbers`` without sorting a whole group in one task.
 
-    Rows are tagged with a bucket (a hash of ``tie_break``). Counting rows per
-    (group, order value, bucket) and prefix-summing those counts in newest-first
-    order gives each bucket's starting number; rows are then numbered inside
-    their (group, order value, bucket) only. A group holding a third of all rows
-    is thus spread over its order values and buckets. Rows tied on ``order``
-    receive consecutive numbers; the numbering is deterministic across reruns.
+    1. Each (group, order value) is counted (partial aggregation) and given
+       ``ceil(rows / rows_per_task)`` buckets; rows pick a bucket by a hash of
+       ``tie_break``, so every (group, order value, bucket) is at most about
+       ``rows_per_task`` rows, however hot the group.
+    2. Prefix sums of the bucket counts, newest first, give each bucket's first
+       number; the per-group windows here run over counts, not rows.
+    3. Rows are numbered inside their bucket only.
+
+    Rows tied on ``order`` receive consecutive numbers, and the numbering is
+    deterministic across reruns. NULL keys form groups of their own.
     """
-    tagged = df.withColumn("__b", F.pmod(F.xxhash64(F.col(tie_break)), F.lit(spread)))
-    parts = keys + [order, "__b"]
+    value = keys + [order]
+    sizes = df.groupBy(*value).agg(F.count(F.lit(1)).alias("__size"))
+    sizes = sizes.select(*[F.col(c).alias(f"__s_{c}") for c in value],
+                         F.ceil(F.col("__size") / F.lit(rows_per_task)).cast("long").alias("__k"))
+    sizes = broadcast_if_small(sizes)
+    sized = df.join(sizes, [df[c].eqNullSafe(sizes[f"__s_{c}"]) for c in value], "inner")
+    tagged = sized.select(*df.columns,
+                          F.pmod(F.xxhash64(F.col(tie_break)), F.col("__k")).alias("__b"))
+    parts = value + ["__b"]
     counts = tagged.groupBy(*parts).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy(*keys).orderBy(F.desc(order), F.asc("__b")).rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = counts.select(*[F.col(c).alias(f"__o_{c}") for c in parts],
                             F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
-    cond = [tagged[c].eqNullSafe(offsets[f"__o_{c}"]) for c in parts]
-    joined = tagged.join(offsets, cond, "inner")
+    joined = tagged.join(offsets, [tagged[c].eqNullSafe(offsets[f"__o_{c}"]) for c in parts],
+                         "inner")
     inner = Window.partitionBy(*parts).orderBy(F.asc(tie_break))
     number = (F.col("__off") + F.row_number().over(inner)).cast("int")
     return joined.select(*df.columns, number.alias(out))

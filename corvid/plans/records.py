@@ -67,7 +67,7 @@ def cell_record_normalize_job(spark: SparkSession, root: str, output: str | None
 
 
 # ---------------------------------------------------------------- SQL statements of the results
-# Strict ids and compact times can be stated directly; the reference-compatible id
+# Strict ids and compact times can be stated directly; the classic-converter id
 # conversion is checked against the same arithmetic written out below.
 
 CELL_ID_CONVERSION_STRICT_SQL = """

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from corvid.functions.crypto import decrypt_column, encrypt_column, register_decrypt_function
 from corvid.plans import contacts as C
 from corvid.plans import relational as R
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 KEY = "0123456789abcdef"
 

@@ -1,7 +1,7 @@
 import pytest
 
 from corvid.plans import logs, sequences
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 
 def _lines(spark, values):

@@ -63,7 +63,8 @@ def test_latest_rows_broadcast_the_maxima(spark, sf001):
 
 def test_region_numbers_are_spread_over_dates_and_buckets(spark, sf001):
     p = plan(snapshots.snapshot_row_numbers_job(spark, sf001))
-    assert "hashpartitioning(country#" in p and "snapshot_date" in p and "__b" in p
+    numbering = [line for line in p.splitlines() if "hashpartitioning(" in line and "__b" in line]
+    assert numbering and all("snapshot_date" in line for line in numbering)
 
 
 @pytest.mark.parametrize("job", [

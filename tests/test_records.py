@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from corvid.functions.conversions import compact_time_to_epoch, decode_cell_id, decode_cell_id_strict
 from corvid.plans import records
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 
 def _col(spark, values):

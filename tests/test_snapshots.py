@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from corvid.operators.quantiles import approximate_quantiles, exact_quantiles
 from corvid.plans import snapshots as S
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 SCHEMA = ("sno bigint, snapshot_date date, country string, state string, state_cleaned string, "
           "confirmed bigint, deaths bigint, recovered bigint")
@@ -122,8 +122,8 @@ def test_spread_row_numbers_with_a_hot_group(spark):
     rows += [(1000 + i, dt.date(2020, 2, 1 + i), "Cold", "s", "s", i, 0, 0) for i in range(7)]
     df = spark.createDataFrame(rows, SCHEMA)
     from corvid.operators.windows import spread_row_numbers
-    for spread in (1, 4, 16):
-        got = spread_row_numbers(df, S.REGION, "snapshot_date", "sno", spread=spread).collect()
+    for per_task in (1, 7, 1000):
+        got = spread_row_numbers(df, S.REGION, "snapshot_date", "sno", rows_per_task=per_task).collect()
         assert len(got) == len(rows)
         by_region = {}
         for r in got:

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from corvid.functions import text as T
 from corvid.plans import text
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 
 def _lines(spark, values, col="line"):
