@@ -65,10 +65,10 @@ def keyword_ranking(lines: DataFrame, stop_words: DataFrame, k: int = 10,
                     line_col: str = "line", word_col: str = "word") -> DataFrame:
     """The ``k`` most frequent normalised words not on the stop list, ties by word.
 
-    The stop list is deduplicated and broadcast after a bounded row check; the
-    anti join then runs inside the scan stage.
+    The stop list is broadcast after a bounded row check and the anti join runs
+    inside the scan stage; repeated stop words need no deduplication there.
     """
-    stop = broadcast_if_small(stop_words.select(F.col(word_col).alias("word")).distinct())
+    stop = broadcast_if_small(stop_words.select(F.col(word_col).alias("word")))
     words = (
         lines.select(F.explode(space_tokens(ascii_words_text(F.col(line_col)))).alias("word"))
         .where(F.col("word") != "")
