@@ -108,3 +108,14 @@ def test_profile_schema_is_reported(spark, sf001, capsys):
     assert "name" in schema.fieldNames() and "age" in schema.fieldNames()
     cli.main(["profiles-over-age", "--input", sf001])
     assert "schema: struct<" in capsys.readouterr().out
+
+
+def test_run_tagged_output_keeps_earlier_runs(spark, workdir):
+    from corvid.sources.files import read_csv_header_strings, write_run_tagged_csv
+    lines = spark.createDataFrame([("  padded  ",), ("",), ("a,b",)], "value string")
+    out = f"{workdir}/tagged"
+    first = write_run_tagged_csv(lines, out, "app-1")
+    second = write_run_tagged_csv(lines.limit(1), out, "app-2")
+    write_run_tagged_csv(lines.limit(2), out, "app-2")
+    assert sorted(r.value for r in read_csv_header_strings(spark, first).collect()) == ["", "  padded  ", "a,b"]
+    assert read_csv_header_strings(spark, second).count() == 2

@@ -62,3 +62,18 @@ def test_zlib_and_uncompressed_files(spark, workdir):
         r = orc_audit.orc_file_audit(spark, folder).first()
         assert r.rows == 5000 and r.schema == "struct<id:bigint,s:string>"
         assert r.compression == ("ZLIB" if codec == "zlib" else "NONE")
+
+
+def test_many_stripes_in_one_file(spark, sf001, workdir):
+    folder = f"{workdir}/lineitem_orc"
+    lineitem = spark.read.parquet(f"{sf001}/lineitem.parquet")
+    write_orc(lineitem.coalesce(1), folder, stripe_size=10)
+    stripes = sorted(orc_audit.orc_stripe_audit(spark, folder).collect(), key=lambda s: s.stripe)
+    path = stripes[0].path.replace("file:", "")
+    assert len(stripes) == po.ORCFile(path).nstripes > 1
+    assert stripes[0].offset == 3 and stripes[0].rows == 5120
+    assert sum(s.rows for s in stripes) == lineitem.count()
+    for a, b in zip(stripes, stripes[1:]):
+        assert b.offset == a.offset + a.length
+    for i, s in enumerate(stripes):
+        assert s.rows == po.ORCFile(path).read_stripe(i).num_rows
