@@ -152,14 +152,10 @@ def partition_sums_job(spark: SparkSession, root: str) -> DataFrame:
     return age_partition_sums(_contacts(spark, root))
 
 
-def _count_only(row: dict) -> None:
-    """Default callback: accepts the row and does nothing with it."""
-    return None
-
-
 def rows_to_callback_job(spark: SparkSession, root: str,
-                         callback: Callable[[dict], None] = _count_only) -> DataFrame:
-    return hand_rows_to(_contacts(spark, root), callback)
+                         callback: Callable[[dict], None] | None = None) -> DataFrame:
+    """Hand every contact to ``callback`` (by default one that accepts and ignores it)."""
+    return hand_rows_to(_contacts(spark, root), callback or (lambda row: None))
 
 
 # ---------------------------------------------------------------- SQL statements of the results

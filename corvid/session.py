@@ -43,6 +43,17 @@ def build_session(app_name: str = "corvid", master: str | None = None) -> SparkS
     return spark
 
 
+def ship_by_value(module) -> None:
+    """Send ``module``'s functions to Python workers by value, not by import path.
+
+    Executor-side code (``mapInPandas`` bodies and their helpers) then runs even
+    where this package is not installed on the executors. Installing it there,
+    or passing it with ``--py-files``, works as well.
+    """
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(module)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 

@@ -8,9 +8,14 @@ with the number of files, not with their size.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corvid.session import ship_by_value
+from corvid.sources import orc_tail
+
 STRIPE_TYPE = ("struct<stripe:int,offset:bigint,length:bigint,rows:bigint,data_length:bigint,"
                "index_length:bigint,footer_length:bigint>")
 
@@ -22,18 +27,21 @@ FOOTER_SCHEMA = (f"path string, version string, rows bigint, compression string,
 def _read_footers(batches):
     import pandas as pd
 
-    from corvid.sources.orc_tail import read_tail_of_path
-
     for pdf in batches:
         rows = []
         for path in pdf["path"]:
-            tail = read_tail_of_path(path)
+            tail = orc_tail.read_tail_of_path(path)
             rows.append({"path": path, **tail})
         yield pd.DataFrame(rows, columns=["path", "version", "rows", "compression",
                                           "compression_size", "schema", "content_length",
                                           "stripes"])
 
 
+# The footer reader runs in Python workers; ship it with the tasks.
+ship_by_value(orc_tail)
+ship_by_value(sys.modules[__name__])
+
+
 def orc_footers(spark: SparkSession, folder: str) -> DataFrame:
     """Per ORC file under ``folder``: file-level facts plus its stripe list."""
     files = (spark.read.format("binaryFile")

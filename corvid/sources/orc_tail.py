@@ -13,6 +13,9 @@ import zlib
 # CompressionKind values of the PostScript, in the order the format defines them.
 CODEC_NAMES = ["NONE", "ZLIB", "SNAPPY", "LZO", "LZ4", "ZSTD", "BROTLI"]
 
+# Compression block size readers assume when the PostScript does not state one.
+DEFAULT_BLOCK_SIZE = 256 * 1024
+
 # Type.Kind values of the Footer, in order, with the names a type description uses.
 TYPE_NAMES = ["boolean", "tinyint", "smallint", "int", "bigint", "float", "double", "string",
               "binary", "timestamp", "array", "map", "struct", "uniontype", "decimal", "date",
@@ -91,18 +94,48 @@ def decompress(data: bytes, codec: str) -> bytes:
             out += zstandard.ZstdDecompressor().decompressobj().decompress(chunk)
         elif codec == "SNAPPY":
             import pyarrow as pa
-            out += pa.decompress(chunk, codec="snappy", asbytes=True,
-                                 decompressed_size=_snappy_length(chunk))
+            out += pa.Codec("snappy").decompress(chunk, decompressed_size=_varint(chunk, 0)[0],
+                                                 asbytes=True)
         elif codec == "LZ4":
-            import lz4.block
-            out += lz4.block.decompress(chunk, uncompressed_size=1 << 20)
+            out += lz4_block_decompress(chunk)
         else:
             raise ValueError(f"unsupported ORC codec {codec}")
     return bytes(out)
 
 
-def _snappy_length(chunk: bytes) -> int:
-    return _varint(chunk, 0)[0]
+def lz4_block_decompress(src: bytes) -> bytes:
+    """Decode one LZ4 block (the raw block format, without frame headers)."""
+    out = bytearray()
+    pos, end = 0, len(src)
+    while pos < end:
+        token = src[pos]
+        pos += 1
+        literals = token >> 4
+        if literals == 15:
+            while True:
+                extra = src[pos]
+                pos += 1
+                literals += extra
+                if extra != 255:
+                    break
+        out += src[pos:pos + literals]
+        pos += literals
+        if pos >= end:
+            break
+        offset = src[pos] | (src[pos + 1] << 8)
+        pos += 2
+        match = (token & 15) + 4
+        if match == 19:
+            while True:
+                extra = src[pos]
+                pos += 1
+                match += extra
+                if extra != 255:
+                    break
+        start = len(out) - offset
+        for i in range(match):
+            out.append(out[start + i])
+    return bytes(out)
 
 
 def type_description(types: list[dict], index: int = 0) -> str:
@@ -149,7 +182,7 @@ def read_tail(read_at, size: int) -> dict:
         "version": ".".join(str(v) for v in version) if version else None,
         "rows": _one(footer, 6),
         "compression": codec,
-        "compression_size": _one(postscript, 3),
+        "compression_size": _one(postscript, 3, DEFAULT_BLOCK_SIZE),
         "schema": type_description(types) if types else None,
         "content_length": size,
         "stripes": stripes,

@@ -54,14 +54,19 @@ def test_stripe_laws(spark, orc_folder):
         assert abs(p.mean_length - sum(s.length for s in rows) / len(rows)) < 1e-9
 
 
-def test_zlib_and_uncompressed_files(spark, workdir):
-    df = spark.range(5000).selectExpr("id", "cast(id as string) as s")
-    for codec in ("zlib", "none"):
-        folder = f"{workdir}/{codec}"
-        write_orc(df.coalesce(1), folder, compression=codec)
-        r = orc_audit.orc_file_audit(spark, folder).first()
-        assert r.rows == 5000 and r.schema == "struct<id:bigint,s:string>"
-        assert r.compression == ("ZLIB" if codec == "zlib" else "NONE")
+@pytest.mark.parametrize("codec", ["zlib", "none", "snappy", "lz4", "zstd"])
+def test_every_writer_codec(spark, workdir, codec):
+    df = spark.range(20000).selectExpr("id", "cast(id as string) as s", "array(id) as a",
+                                       "map(cast(id as string), id) as m")
+    folder = f"{workdir}/{codec}"
+    write_orc(df.coalesce(1), folder, compression=codec, stripe_size=10)
+    r = orc_audit.orc_file_audit(spark, folder).first()
+    f = po.ORCFile(r.path.replace("file:", ""))
+    assert r.rows == 20000 and r.compression == codec.upper()
+    assert r.schema == "struct<id:bigint,s:string,a:array<bigint>,m:map<string,bigint>>"
+    assert r.compression_size == f.compression_size
+    stripes = orc_audit.orc_stripe_audit(spark, folder).collect()
+    assert len(stripes) == f.nstripes and sum(s.rows for s in stripes) == 20000
 
 
 def test_many_stripes_in_one_file(spark, sf001, workdir):
