@@ -18,21 +18,23 @@ def view_calendar(views: DataFrame) -> DataFrame:
 
     Views are first counted per (viewer, chapter, month, day) with partial
     aggregation, so even a viewer who repeats one chapter endlessly sends one
-    row per day and task. That day-level table is then shuffled once on
-    (user_id, chapter_id); the month and calendar levels are built inside
-    those partitions, because both groupings contain the two keys.
+    row per day and task. The day counts of each (viewer, chapter), at most one
+    per calendar day, are then gathered once and folded into the nested map.
     """
     timed = views.where(F.col("viewed_at").isNotNull()).select(
         "user_id", "chapter_id",
         F.date_format("viewed_at", "MMMM").alias("month"),
         F.dayofmonth("viewed_at").cast("string").alias("day"))
     per_day = (timed.groupBy("user_id", "chapter_id", "month", "day")
-               .agg(F.count(F.lit(1)).alias("views"))
-               .repartition("user_id", "chapter_id"))
-    per_month = per_day.groupBy("user_id", "chapter_id", "month").agg(
-        F.map_from_entries(F.collect_list(F.struct("day", "views"))).alias("days"))
-    return per_month.groupBy("user_id", "chapter_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("month", "days"))).alias("calendar"))
+               .agg(F.count(F.lit(1)).alias("views")))
+    days = per_day.groupBy("user_id", "chapter_id").agg(
+        F.collect_list(F.struct("month", "day", "views")).alias("days"))
+    months = F.array_distinct(F.transform("days", lambda d: d["month"]))
+    per_month = F.transform(months, lambda m: F.map_from_entries(F.transform(
+        F.filter("days", lambda d: d["month"] == m),
+        lambda d: F.struct(d["day"], d["views"]))))
+    return days.select("user_id", "chapter_id",
+                       F.map_from_arrays(months, per_month).alias("calendar"))
 
 
 def mark_day(calendar: DataFrame, months: list[str], day: str, value: int) -> DataFrame:

@@ -41,6 +41,12 @@ def test_view_calendar_counts_views(spark, odd):
     total = cal.select(F.explode("calendar").alias("m", "days")).select(
         F.explode("days").alias("d", "n")).agg(F.sum("n")).first()[0]
     assert total == views.where(F.col("viewed_at").isNotNull()).count()
+    model = {}
+    for r in views.where(F.col("viewed_at").isNotNull()).collect():
+        days = model.setdefault((r.user_id, r.chapter_id), {}).setdefault(
+            r.viewed_at.strftime("%B"), {})
+        days[str(r.viewed_at.day)] = days.get(str(r.viewed_at.day), 0) + 1
+    assert {(r.user_id, r.chapter_id): r.calendar for r in cal.collect()} == model
     marked = activity.nested_map_upsert_job(spark, odd)
     assert marked.count() == cal.count()
 
