@@ -29,12 +29,17 @@ def salted_count(df: DataFrame, key: str, salt_source: Column, salts: int = DEFA
     return partial.groupBy(key).agg(F.sum("__n").cast("bigint").alias(out))
 
 
-def with_group_count(groups: DataFrame, out: str = "groups") -> DataFrame:
+def with_group_count(groups: DataFrame, counted: str, out: str = "groups") -> DataFrame:
     """Add the number of rows of ``groups`` to every row, as a scalar subquery.
 
-    The count is computed once and inlined; no row moves to a single partition.
+    ``counted`` names a positive column that ``groups`` computes (e.g. a group
+    size). Summing ``counted > 0`` gives the row count while still reading that
+    column, which keeps the subquery's plan identical to the main one, so Spark
+    reuses the same shuffle instead of reading the input twice. The count is
+    inlined as a constant; no row moves to a single partition.
     """
-    return groups.withColumn(out, groups.select(F.count(F.lit(1))).scalar())
+    rows = F.sum((F.col(counted) > 0).cast("long"))
+    return groups.withColumn(out, F.coalesce(groups.select(rows).scalar(), F.lit(0)))
 
 
 def sorted_values_with_repeats(df: DataFrame, key: str, value: str, out: str,

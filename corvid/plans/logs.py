@@ -48,7 +48,7 @@ def level_group_sizes(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Lines per level, plus the number of levels on every row."""
     sizes = (level_dates(lines, line_col).groupBy("level")
              .agg(F.count(F.lit(1)).alias("size")))
-    return with_group_count(sizes, "groups")
+    return with_group_count(sizes, "size", "groups")
 
 
 def level_date_lists(lines: DataFrame, line_col: str = "line") -> DataFrame:

@@ -90,3 +90,9 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<line:string>" in p
     p = plan(records.cell_id_conversion_job(spark, sf001))
     assert "ReadSchema: struct<record_id:bigint,cell_id:string>" in p
+
+
+def test_group_count_reuses_the_level_shuffle(spark, sf001):
+    df = logs.log_level_group_sizes_job(spark, sf001)
+    df.collect()
+    assert "ReusedExchange" in df._jdf.queryExecution().executedPlan().toString()
