@@ -12,16 +12,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest side, in rows, that is hinted for broadcast. A catalog of this size
-# stays well under a few hundred MB on every executor.
+# stays well under a few hundred MB on every executor. The session setting
+# ``corvid.broadcast.maxRows`` overrides it.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT_CONF = "corvid.broadcast.maxRows"
 
 
-def holds_at_most(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+def _row_limit(df: DataFrame, max_rows: int | None) -> int:
+    if max_rows is not None:
+        return max_rows
+    return int(df.sparkSession.conf.get(BROADCAST_ROW_LIMIT_CONF, str(BROADCAST_ROW_LIMIT)))
+
+
+def holds_at_most(df: DataFrame, max_rows: int | None = None) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    limit = _row_limit(df, max_rows)
+    return df.limit(limit + 1).count() <= limit
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Hint ``df`` for broadcast when it holds at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap even when

@@ -96,3 +96,22 @@ def test_group_count_reuses_the_level_shuffle(spark, sf001):
     df = logs.log_level_group_sizes_job(spark, sf001)
     df.collect()
     assert "ReusedExchange" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_broadcast_bound_is_a_session_setting(spark, sf001):
+    from corvid.operators.joins import BROADCAST_ROW_LIMIT_CONF, holds_at_most
+    chapters = spark.read.parquet(f"{sf001}/course_chapters.parquet")
+    assert holds_at_most(chapters)
+    spark.conf.set(BROADCAST_ROW_LIMIT_CONF, "10")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert not holds_at_most(chapters)
+        p = plan(engagement.course_engagement_ranking_job(spark, sf001))
+        assert "BroadcastHashJoin" not in tree(p) and "SortMergeJoin" in p
+        got = engagement.course_engagement_ranking_job(spark, sf001).collect()
+    finally:
+        spark.conf.unset(BROADCAST_ROW_LIMIT_CONF)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert got == engagement.course_engagement_ranking_job(spark, sf001).collect()
