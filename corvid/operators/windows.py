@@ -48,34 +48,34 @@ def spread_row_numbers(df: DataFrame, keys: list[str], order: str, tie_break: st
 
     1. Each (group, order value) is counted (partial aggregation) and given
        ``ceil(rows / rows_per_task)`` buckets; rows pick a bucket by a hash of
-       ``tie_break``, so every (group, order value, bucket) is at most about
+       ``tie_break``, so every (group, order value, bucket) holds at most about
        ``rows_per_task`` rows, however hot the group.
-    2. Prefix sums of the bucket counts, newest first, give each bucket's first
-       number; the per-group windows here run over counts, not rows.
-    3. Rows are numbered inside their bucket only.
-
-    Rows tied on ``order`` receive consecutive numbers, and the numbering is
-    deterministic across reruns. NULL keys form groups of their own.
+    2. Bucket sizes are counted with partial aggregation, so only small
+       partial counts move; their prefix sums, newest first, give each
+       bucket's first number.
+    3. Rows are shuffled once, on the bucket key, and numbered inside their
+       bucket. The bucket offsets join them on that same key, so only the
+       small offsets table moves to meet the rows.
+
+    Keys are compared as structs, so NULL keys form groups of their own and the
+    partitioning survives the join. Rows tied on ``order`` receive consecutive
+    numbers; the numbering is deterministic across reruns.
     """
-    value = keys + [order]
-    sizes = df.groupBy(*value).agg(F.count(F.lit(1)).alias("__size"))
-    sizes = sizes.select(*[F.col(c).alias(f"__s_{c}") for c in value],
-                         F.ceil(F.col("__size") / F.lit(rows_per_task)).cast("long").alias("__k"))
-    sizes = broadcast_if_small(sizes)
-    sized = df.join(sizes, [df[c].eqNullSafe(sizes[f"__s_{c}"]) for c in value], "inner")
-    tagged = sized.select(*df.columns,
-                          F.pmod(F.xxhash64(F.col(tie_break)), F.col("__k")).alias("__b"))
-    parts = value + ["__b"]
-    counts = tagged.groupBy(*parts).agg(F.count(F.lit(1)).alias("__n"))
+    value = F.struct(*[F.col(c) for c in keys + [order]])
+    sizes = df.groupBy(value.alias("__v")).agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(rows_per_task)).cast("long").alias("__k"))
+    tagged = (df.withColumn("__v", value)
+              .join(broadcast_if_small(sizes), "__v")
+              .withColumn("__b", F.pmod(F.xxhash64(F.col(tie_break)), F.col("__k")))
+              .withColumn("__g", F.struct(F.col("__v"), F.col("__b"))))
+    counts = tagged.groupBy("__g", *keys, order, "__b").agg(F.count(F.lit(1)).alias("__n"))
+    local = tagged.withColumn(
+        "__r", F.row_number().over(Window.partitionBy("__g").orderBy(F.asc(tie_break))))
     before = Window.partitionBy(*keys).orderBy(F.desc(order), F.asc("__b")).rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = counts.select(*[F.col(c).alias(f"__o_{c}") for c in parts],
-                            F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
-    joined = tagged.join(offsets, [tagged[c].eqNullSafe(offsets[f"__o_{c}"]) for c in parts],
-                         "inner")
-    inner = Window.partitionBy(*parts).orderBy(F.asc(tie_break))
-    number = (F.col("__off") + F.row_number().over(inner)).cast("int")
-    return joined.select(*df.columns, number.alias(out))
+    offsets = counts.select("__g", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    number = (F.col("__off") + F.col("__r")).cast("int")
+    return local.join(offsets, "__g").select(*df.columns, number.alias(out))
 
 
 def first_row_per_group(df: DataFrame, keys: list[str], order: str, tie_break: str) -> DataFrame:

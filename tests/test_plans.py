@@ -63,8 +63,12 @@ def test_latest_rows_broadcast_the_maxima(spark, sf001):
 
 def test_region_numbers_are_spread_over_dates_and_buckets(spark, sf001):
     p = plan(snapshots.snapshot_row_numbers_job(spark, sf001))
-    numbering = [line for line in p.splitlines() if "hashpartitioning(" in line and "__b" in line]
-    assert numbering and all("snapshot_date" in line for line in numbering)
+    bucket_shuffles = [line for line in p.splitlines() if "hashpartitioning(__g" in line]
+    assert bucket_shuffles
+    # The rows cross the network once: every other shuffle carries counts or offsets.
+    wide = [line for line in p.splitlines() if "Exchange" in line and "Input [" in line
+            and "recovered" in line]
+    assert len(wide) <= 1
 
 
 @pytest.mark.parametrize("job", [
