@@ -57,6 +57,21 @@ def level_date_lists(lines: DataFrame, line_col: str = "line") -> DataFrame:
                                       out="dates", count_out="n_lines")
 
 
+def level_date_runs(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Per level: its line count and (date, lines) runs in date order.
+
+    The bounded form of ``level_date_lists``: a row grows with the number of
+    distinct dates of a level, not with its number of lines. NULL dates are
+    counted in ``n_lines`` only.
+    """
+    pairs = level_dates(lines, line_col).groupBy("level", "date").agg(
+        F.count(F.lit(1)).alias("lines"))
+    run = F.when(F.col("date").isNotNull(), F.struct(F.col("date"), F.col("lines")))
+    return pairs.groupBy("level").agg(
+        F.sum("lines").cast("bigint").alias("n_lines"),
+        F.sort_array(F.collect_list(run)).alias("runs"))
+
+
 def lines_with_marker(lines: DataFrame, marker: str = DEFAULT_MARKER,
                       line_col: str = "line") -> DataFrame:
     return lines.where(F.col(line_col).contains(marker)).select(F.col(line_col).alias("line"))
@@ -93,6 +108,10 @@ def log_level_date_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return level_date_counts(_logs(spark, root))
 
 
+def log_level_date_runs_job(spark: SparkSession, root: str) -> DataFrame:
+    return level_date_runs(_logs(spark, root))
+
+
 def log_extract_job(spark: SparkSession, root: str, marker: str = DEFAULT_MARKER,
                     output: str | None = None) -> DataFrame:
     """Lines holding ``marker``; with ``output``, also overwrite a text folder with them."""
@@ -125,4 +144,13 @@ SELECT level, count(*) AS n_lines,
        coalesce(list_sort(list(date) FILTER (WHERE date IS NOT NULL)), []::VARCHAR[]) AS dates
 FROM d GROUP BY level
 """
+LOG_LEVEL_DATE_RUNS_SQL = f"""
+WITH d AS (SELECT {_LEVEL_SQL} AS level, {_DATE_SQL} AS date FROM log_lines),
+p AS (SELECT level, date, count(*) AS lines FROM d GROUP BY level, date)
+SELECT level, CAST(sum(lines) AS BIGINT) AS n_lines,
+       coalesce(list_sort(list({{'date': date, 'lines': lines}}) FILTER (WHERE date IS NOT NULL)),
+                []) AS runs
+FROM p GROUP BY level
+"""
+
 LOG_EXTRACT_SQL = "SELECT line FROM log_lines WHERE contains(line, 'AUDIT-7Q')"
