@@ -64,7 +64,8 @@ def hand_rows_to(df: DataFrame, callback: Callable[[dict], None]) -> DataFrame:
 
     Lazy: the callback runs when the returned DataFrame is executed. The result
     has one row per input partition with the number of rows handed over, so the
-    total can be checked against the input.
+    total can be checked against the input. A task retried after a lost
+    executor hands its rows over again, so callbacks should be idempotent.
     """
     from pyspark import TaskContext
 
