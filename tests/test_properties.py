@@ -134,3 +134,41 @@ def test_counts_do_not_depend_on_partitioning(spark, odd, job):
     lines = spark.read.parquet(f"{odd}/corpus_lines.parquet").select("line_id", "line")
     results = [Counter(tuple(r) for r in job(lines.repartition(n)).collect()) for n in (1, 5, 23)]
     assert results[0] == results[1] == results[2]
+
+
+values_lists = st.lists(st.one_of(st.none(), st.integers(-50, 50)), min_size=0, max_size=120)
+
+
+@settings(max_examples=8, deadline=None)
+@given(values_lists, st.integers(1, 9))
+def test_exact_quantiles_match_sorting(spark, values, buckets):
+    from corvid.operators.quantiles import exact_quantiles
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    got = {r.probability: r.v for r in exact_quantiles(df, "v", buckets=buckets).collect()}
+    present = sorted(v for v in values if v is not None)
+    for p in (0.25, 0.5, 0.75, 0.9, 0.95):
+        if not present:
+            assert got[p] is None
+        else:
+            rank = -(-int(round(p * 100)) * len(present) // 100)
+            assert got[p] == float(present[rank - 1]), (p, present)
+
+
+rows_lists = st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 4)),
+                      min_size=1, max_size=80)
+
+
+@settings(max_examples=8, deadline=None)
+@given(rows_lists, st.integers(1, 6))
+def test_spread_row_numbers_match_a_model(spark, rows, per_task):
+    from corvid.operators.windows import spread_row_numbers
+    df = spark.createDataFrame([(i, g, d) for i, (g, d) in enumerate(rows)], "id long, g string, d int")
+    got = spread_row_numbers(df, ["g"], "d", "id", rows_per_task=per_task).collect()
+    assert len(got) == len(rows)
+    groups = {}
+    for r in got:
+        groups.setdefault(r.g, []).append((r.row_number, r.d))
+    for items in groups.values():
+        items.sort()
+        assert [n for n, _ in items] == list(range(1, len(items) + 1))
+        assert [d for _, d in items] == sorted((d for _, d in items), reverse=True)
