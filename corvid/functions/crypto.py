@@ -27,7 +27,9 @@ def decrypt_column(cipher_text: Column, key: str, mode: str = "ECB") -> Column:
     """UTF-8 text of the decryption; NULL stays NULL.
 
     Text that is not padded standard Base64 of whole 16-byte blocks, or that does
-    not decrypt (wrong key, bad padding), raises and fails the job.
+    not decrypt (wrong key, bad padding), raises and fails the job. ECB has no
+    integrity check and a wrong key passes the padding check for a few values in
+    a thousand; the result must also be valid UTF-8, which catches those.
     """
     padding = "PKCS" if mode == "ECB" else "DEFAULT"
     raw = F.to_binary(cipher_text, F.lit("base64"))
@@ -35,7 +37,9 @@ def decrypt_column(cipher_text: Column, key: str, mode: str = "ECB") -> Column:
     checked = F.when(cipher_text.isNull(), F.lit(None).cast("binary")) \
         .when(well_formed, raw) \
         .otherwise(F.raise_error(F.lit("value is not an encrypted Base64 text")).cast("binary"))
-    return F.aes_decrypt(checked, F.lit(key), F.lit(mode), F.lit(padding)).cast("string")
+    plain = F.aes_decrypt(checked, F.lit(key), F.lit(mode), F.lit(padding)).cast("string")
+    return F.when(plain.isNull() | F.is_valid_utf8(plain), plain).otherwise(
+        F.raise_error(F.lit("decrypted value is not text; wrong key?")).cast("string"))
 
 
 def register_decrypt_function(spark: SparkSession, name: str = DECRYPT_FUNCTION) -> str:
@@ -47,13 +51,15 @@ def register_decrypt_function(spark: SparkSession, name: str = DECRYPT_FUNCTION)
     spark.sql(f"""
         CREATE OR REPLACE TEMPORARY FUNCTION {name}(cipher_text STRING, key STRING)
         RETURNS STRING
-        RETURN CAST(aes_decrypt(
-            CASE WHEN cipher_text IS NULL THEN CAST(NULL AS BINARY)
-                 WHEN cipher_text RLIKE '{_BASE64.replace(chr(92), chr(92) * 2)}'
+        RETURN CASE WHEN cipher_text IS NULL THEN CAST(NULL AS STRING)
+          WHEN is_valid_utf8(CAST(aes_decrypt(
+            CASE WHEN cipher_text RLIKE '{_BASE64.replace(chr(92), chr(92) * 2)}'
                       AND length(to_binary(cipher_text, 'base64')) > 0
                       AND length(to_binary(cipher_text, 'base64')) % 16 = 0
                  THEN to_binary(cipher_text, 'base64')
                  ELSE CAST(raise_error('value is not an encrypted Base64 text') AS BINARY) END,
-            key, 'ECB', 'PKCS') AS STRING)
+            key, 'ECB', 'PKCS') AS STRING))
+          THEN CAST(aes_decrypt(to_binary(cipher_text, 'base64'), key, 'ECB', 'PKCS') AS STRING)
+          ELSE CAST(raise_error('decrypted value is not text; wrong key?') AS STRING) END
     """)
     return name

@@ -126,3 +126,17 @@ def test_value_summary_fixture(spark):
     assert abs(r.mean - 13.1125) < 1e-9
     e = numeric_summary(df.where("value is null"), "value").first()
     assert (e.n, e.total, e.min, e.max, e.mean) == (0, None, None, None, None)
+
+
+def test_wrong_key_is_caught_even_when_padding_passes(spark):
+    values = spark.range(20000).select(F.format_string("555%07d", "id").alias("phone_number"))
+    enc = C.phone_encrypt(values, KEY).select("phone_encrypted")
+    wrong = "fedcba9876543210"
+    lucky = enc.where(F.try_aes_decrypt(F.unbase64("phone_encrypted"), F.lit(wrong), F.lit("ECB"),
+                                        F.lit("PKCS")).isNotNull())
+    assert lucky.count() > 0
+    with pytest.raises(Exception):
+        C.phone_decrypt(lucky, wrong).collect()
+    name = register_decrypt_function(spark)
+    with pytest.raises(Exception):
+        lucky.select(F.call_function(name, F.col("phone_encrypted"), F.lit(wrong))).collect()
