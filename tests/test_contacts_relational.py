@@ -140,3 +140,16 @@ def test_wrong_key_is_caught_even_when_padding_passes(spark):
     name = register_decrypt_function(spark)
     with pytest.raises(Exception):
         lucky.select(F.call_function(name, F.col("phone_encrypted"), F.lit(wrong))).collect()
+
+
+def test_repeated_keys_group_sum_and_join(spark):
+    from corvid.operators.aggregates import sorted_values_with_repeats
+    from corvid.operators.joins import keyed_join
+    left = spark.createDataFrame([(1, "A"), (2, "B"), (1, "C"), (3, "D")], "k int, v string")
+    right = spark.createDataFrame([(1, 10), (2, 20), (1, 30), (3, 40)], "k int, w int")
+    groups = {r.k: r.vs for r in sorted_values_with_repeats(left, "k", "v", "vs").collect()}
+    assert groups == {1: ["A", "C"], 2: ["B"], 3: ["D"]}
+    sums = {r.k: r.s for r in right.groupBy("k").agg(F.sum("w").alias("s")).collect()}
+    assert sums == {1: 40, 2: 20, 3: 40}
+    joined = keyed_join(left, right, "k", "inner").collect()
+    assert len(joined) == 6 and sum(1 for r in joined if r.k == 1) == 4
