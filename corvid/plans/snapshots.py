@@ -78,14 +78,16 @@ def active_counts(snapshots: DataFrame) -> DataFrame:
     return snapshots.select("sno", active_cases(snapshots).alias("active"))
 
 
-def state_date_crosstab(snapshots: DataFrame, country: str = DEFAULT_COUNTRY) -> DataFrame:
-    """Rows per (state_cleaned, date) of one country, one column per date.
+def state_date_crosstab(snapshots: DataFrame, country: str = DEFAULT_COUNTRY,
+                        state_col: str = "state") -> DataFrame:
+    """Rows per (region name as reported, date) of one country, one column per date.
 
-    The distinct dates become columns, so their number must stay modest; Spark
-    caps the discovery at 10,000 values.
+    Absent pairs count 0 and a NULL region name shows as ``null``. The distinct
+    dates become columns, so their number must stay modest; Spark caps the
+    discovery at 10,000 values.
     """
     one = snapshots.where(F.col("country") == country)
-    return one.stat.crosstab("state_cleaned", "snapshot_date")
+    return one.stat.crosstab(state_col, "snapshot_date")
 
 
 def confirmed_pivot(snapshots: DataFrame, dates: list | None = None) -> DataFrame:

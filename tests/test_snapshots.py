@@ -133,3 +133,10 @@ def test_spread_row_numbers_with_a_hot_group(spark):
             assert [n for n, _ in items] == list(range(1, len(items) + 1))
             dates = [d for _, d in items]
             assert dates == sorted(dates, reverse=True)
+
+
+def test_crosstab_counts_pairs(spark, odd):
+    df = spark.read.parquet(f"{odd}/case_snapshots.parquet")
+    tab = S.state_date_crosstab(df, "Veloria").collect()
+    total = sum(v for r in tab for k, v in r.asDict().items() if k != "state_snapshot_date")
+    assert total == df.where("country = 'Veloria'").count()
