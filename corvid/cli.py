@@ -76,7 +76,9 @@ def _run(args) -> DataFrame | None:
     if job == "course-engagement-ranking":
         return engagement.course_engagement_ranking_job(spark, src, views_csv_glob=args.views_csv)
     if job == "word-count":
-        text.word_count_job(spark, src, output=out)
+        metrics = text.word_count_report_job(spark, src, out)
+        print("lines: {lines}, blank lines: {blank_lines}, distinct words: {distinct_words}"
+              .format(**metrics))
         return None
     if job == "log-extract":
         logs.log_extract_job(spark, src, marker=args.marker, output=out)

@@ -39,6 +39,22 @@ def word_count(lines: DataFrame, line_col: str = "line",
     )
 
 
+def observed_word_count(lines: DataFrame, line_col: str = "line",
+                        stop_words: tuple[str, ...] = WORD_COUNT_STOP_WORDS):
+    """``word_count`` plus an Observation of input lines and blank lines.
+
+    The metrics are gathered while the counts are computed (no extra pass) and
+    can be read with ``observation.get`` once an action on the counts has run.
+    The observation sits on the lines, below the aggregation, so the sort's
+    sampling pass cannot count them twice.
+    """
+    from pyspark.sql import Observation
+    observation = Observation("corpus")
+    observed = lines.observe(observation, F.count(F.lit(1)).alias("lines"),
+                             F.count_if(F.col(line_col) == "").alias("blank_lines"))
+    return word_count(observed, line_col, stop_words), observation
+
+
 def corpus_metrics(lines: DataFrame, line_col: str = "line",
                    stop_words: tuple[str, ...] = WORD_COUNT_STOP_WORDS) -> DataFrame:
     """Lines, blank lines (empty before trimming) and distinct counted tokens, in one pass.
@@ -162,6 +178,20 @@ def word_count_job(spark: SparkSession, root: str, output: str | None = None) ->
     return counts
 
 
+def word_count_report_job(spark: SparkSession, root: str, output: str) -> dict:
+    """Write the word count (unless ``output`` exists) and return its side metrics:
+    input lines, blank lines and the number of distinct counted words."""
+    from corvid.sources.files import write_pair_lines_if_absent
+    counts, observation = observed_word_count(_corpus(spark, root, "book"))
+    counts = counts.cache()
+    write_pair_lines_if_absent(counts, "word", "count", output)
+    distinct_words = counts.count()
+    metrics = dict(observation.get)
+    counts.unpersist()
+    metrics["distinct_words"] = distinct_words
+    return metrics
+
+
 def corpus_metrics_job(spark: SparkSession, root: str) -> DataFrame:
     return corpus_metrics(_corpus(spark, root, "book"))
 

@@ -103,3 +103,17 @@ def test_word_count_output_is_written_once(spark, sf001, workdir):
     from corvid.sources.files import write_pair_lines_if_absent
     write_pair_lines_if_absent(text.word_count(empty), "word", "count", out)
     assert spark.read.text(out).count() == len(first)
+
+
+def test_word_count_report_matches_metrics(spark, sf001, workdir):
+    metrics = text.word_count_report_job(spark, sf001, f"{workdir}/wc")
+    m = text.corpus_metrics_job(spark, sf001).first()
+    assert (metrics["lines"], metrics["blank_lines"], metrics["distinct_words"]) == (
+        m.lines, m.blank_lines, m.distinct_words)
+
+
+def test_word_count_report_when_output_exists(spark, sf001, workdir):
+    out = f"{workdir}/wc"
+    first = text.word_count_report_job(spark, sf001, out)
+    again = text.word_count_report_job(spark, sf001, out)
+    assert first == again
