@@ -30,11 +30,17 @@ def people_over_age(df: DataFrame, min_age: float = 21, body_col: str = "body")
     return parse_profiles(df, body_col).where(F.col("age") > min_age).select("line_id", "name")
 
 
-def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_json_lines(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
     """JSON Lines files with a schema inferred from the data; malformed lines are kept in
-    ``_corrupt_record`` rather than failing the load."""
+    ``_corrupt_record`` rather than failing the load.
+
+    Inference reads the files once before the load; on large inputs a
+    ``sampling_ratio`` below 1 infers from a fraction of the lines (a field seen
+    only outside the sample is then left out of the schema).
+    """
     return (spark.read.option("mode", "PERMISSIVE")
             .option("columnNameOfCorruptRecord", "_corrupt_record")
+            .option("samplingRatio", str(sampling_ratio))
             .json(path))
 
 
