@@ -87,7 +87,7 @@ def epoch_model(s, offset=19800):
 texts = st.lists(st.text(alphabet=ALPHABET, max_size=12), min_size=1, max_size=150)
 
 
-@settings(max_examples=6, deadline=None)
+@settings(max_examples=6, deadline=None, derandomize=True)
 @given(texts)
 def test_text_expressions_match_models(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "s string")
@@ -105,7 +105,7 @@ ids = st.lists(st.one_of(st.none(), st.text(alphabet=[" ", "-", "+", "0", "1", "
                          st.integers(-2 ** 70, 2 ** 70).map(str)), min_size=1, max_size=150)
 
 
-@settings(max_examples=6, deadline=None)
+@settings(max_examples=6, deadline=None, derandomize=True)
 @given(ids)
 def test_cell_ids_match_models(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "s string")
@@ -139,7 +139,7 @@ def test_counts_do_not_depend_on_partitioning(spark, odd, job):
 values_lists = st.lists(st.one_of(st.none(), st.integers(-50, 50)), min_size=0, max_size=120)
 
 
-@settings(max_examples=8, deadline=None)
+@settings(max_examples=8, deadline=None, derandomize=True)
 @given(values_lists, st.integers(1, 9))
 def test_exact_quantiles_match_sorting(spark, values, buckets):
     from corvid.operators.quantiles import exact_quantiles
@@ -158,7 +158,7 @@ rows_lists = st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(0
                       min_size=1, max_size=80)
 
 
-@settings(max_examples=8, deadline=None)
+@settings(max_examples=8, deadline=None, derandomize=True)
 @given(rows_lists, st.integers(1, 6))
 def test_spread_row_numbers_match_a_model(spark, rows, per_task):
     from corvid.operators.windows import spread_row_numbers
