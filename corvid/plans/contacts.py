@@ -70,16 +70,19 @@ def hand_rows_to(df: DataFrame, callback: Callable[[dict], None]) -> DataFrame:
     from pyspark import TaskContext
 
     def deliver(batches):
-        import pandas as pd
+        import pyarrow as pa
         handed = 0
-        for pdf in batches:
-            for record in pdf.to_dict("records"):
+        for batch in batches:
+            for record in batch.to_pylist():
                 callback(record)
-            handed += len(pdf)
+            handed += batch.num_rows
         ctx = TaskContext.get()
-        yield pd.DataFrame({"partition_id": [ctx.partitionId() if ctx else 0], "rows": [handed]})
+        yield pa.RecordBatch.from_pydict({"partition_id": [ctx.partitionId() if ctx else 0],
+                                          "rows": [handed]},
+                                         schema=pa.schema([("partition_id", pa.int32()),
+                                                           ("rows", pa.int64())]))
 
-    return df.mapInPandas(deliver, "partition_id int, rows long")
+    return df.mapInArrow(deliver, "partition_id int, rows long")
 
 
 def foreach_row(df: DataFrame, callback: Callable) -> None:
