@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from corvid.functions.maps import nested_map_upsert
 from corvid.tables import read_table
 
+# English month names, January first, as the calendar's outer keys.
+MONTH_NAMES = ("January", "February", "March", "April", "May", "June", "July", "August",
+               "September", "October", "November", "December")
+
 
 def view_calendar(views: DataFrame) -> DataFrame:
     """(user_id, chapter_id, calendar map<month, map<day, views>>) for timed views.
@@ -23,7 +27,7 @@ def view_calendar(views: DataFrame) -> DataFrame:
     """
     timed = views.where(F.col("viewed_at").isNotNull()).select(
         "user_id", "chapter_id",
-        F.date_format("viewed_at", "MMMM").alias("month"),
+        F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.month("viewed_at")).alias("month"),
         F.dayofmonth("viewed_at").cast("string").alias("day"))
     per_day = (timed.groupBy("user_id", "chapter_id", "month", "day")
                .agg(F.count(F.lit(1)).alias("views")))
