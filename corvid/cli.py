@@ -21,53 +21,46 @@ def _key(args) -> str:
     return key
 
 
+PLAN_MODULES = ("activity", "contacts", "engagement", "logs", "profiles", "records", "relational",
+                "sequences", "snapshots", "text")
+
+# Jobs with their own options or outputs, handled in ``_run``.
+SPECIAL_JOBS = (
+    "course-engagement-ranking", "word-count", "log-extract", "log-extract-stream",
+    "text-to-tagged-csv", "cell-record-normalize", "latest-snapshot-totals",
+    "csv-to-encrypted-orc", "orc-to-decrypted-csv", "contacts-header-csv-load",
+    "orc-file-audit", "orc-stripe-audit", "orc-stripe-size-profile", "profile-json-load",
+    "snapshot-csv-load", "profiles-over-age",
+)
+
+
+def folder_jobs() -> dict:
+    """Every ``<name>_job(spark, root)`` of the plan modules, as ``<name>`` with hyphens."""
+    import importlib
+    import inspect
+
+    jobs = {}
+    for module_name in PLAN_MODULES:
+        module = importlib.import_module(f"corvid.plans.{module_name}")
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if name.endswith("_job") and fn.__module__ == module.__name__:
+                params = list(inspect.signature(fn).parameters.values())
+                optional = all(p.default is not inspect.Parameter.empty for p in params[2:])
+                if [p.name for p in params[:2]] == ["spark", "root"] and optional:
+                    jobs[name[: -len("_job")].replace("_", "-")] = fn
+    return jobs
+
+
 def _run(args) -> DataFrame | None:
-    from corvid.plans import (
-        activity, contacts, engagement, logs, profiles, records, relational, sequences,
-        snapshots, text,
-    )
+    from corvid.plans import contacts, engagement, logs, profiles, records, snapshots, text
     from corvid.sources import orc_audit
     from corvid.sources.tagged import text_to_tagged_csv
     from corvid.streaming.log_extract import start_log_extract
 
     spark = _session(args)
     job, src, out = args.job, args.input, args.output
-    folder_jobs = {
-        "course-chapter-counts": engagement.course_chapter_counts_job,
-        "course-chapter-lists": engagement.course_chapter_lists_job,
-        "user-course-progress": engagement.user_course_progress_job,
-        "completion-points": engagement.completion_points_job,
-        "distinct-view-pairs": engagement.distinct_view_pairs_job,
-        "corpus-metrics": text.corpus_metrics_job,
-        "keyword-ranking": text.keyword_ranking_job,
-        "token-split": text.token_split_job,
-        "non-numeric-tokens": text.non_numeric_tokens_job,
-        "normalized-text": text.normalized_text_job,
-        "first-lines": text.first_lines_job,
-        "text-union-all": text.text_union_all_job,
-        "tweet-words": text.tweet_words_job,
-        "tweet-first-words": text.tweet_first_words_job,
-        "log-level-counts": logs.log_level_counts_job,
-        "log-level-dates": logs.log_level_dates_job,
-        "log-level-group-sizes": logs.log_level_group_sizes_job,
-        "log-level-date-lists": logs.log_level_date_lists_job,
-        "log-level-date-counts": logs.log_level_date_counts_job,
-        "log-level-salted-counts": logs.log_level_salted_counts_job,
-        "base-counts": sequences.base_counts_job,
-        "symbol-counts": sequences.symbol_counts_job,
-        "cell-id-conversion": records.cell_id_conversion_job,
-        "cell-id-conversion-strict": records.cell_id_conversion_strict_job,
-        "compact-time-to-epoch": records.compact_time_to_epoch_job,
-        "snapshot-describe": snapshots.snapshot_describe_job,
-        "snapshot-latest-rows": snapshots.snapshot_latest_rows_job,
-        "snapshot-latest-per-region": snapshots.snapshot_latest_per_region_job,
-        "snapshot-confirmed-quantiles-exact": snapshots.snapshot_confirmed_quantiles_exact_job,
-        "visits-join-full": relational.visits_join_full_job,
-        "value-summary": relational.value_summary_job,
-        "nested-map-upsert": activity.nested_map_upsert_job,
-    }
-    if job in folder_jobs:
-        return folder_jobs[job](spark, src)
+    if job not in SPECIAL_JOBS:
+        return folder_jobs()[job](spark, src)
     if job == "profiles-over-age":
         from corvid.tables import read_table
         table = read_table(spark, src, "profile_json")
@@ -116,29 +109,13 @@ def _run(args) -> DataFrame | None:
         df = profiles.read_json_lines(spark, src)
         print(f"schema: {profiles.schema_report(df)}")
         return df
-    if job == "snapshot-csv-load":
-        from corvid.sources.files import read_csv_inferred
-        df = read_csv_inferred(spark, src)
-        print(f"schema: {df.schema.simpleString()}")
-        return df
-    raise SystemExit(f"unknown job {job}")
-
-
-JOBS = sorted([
-    "course-engagement-ranking", "course-chapter-counts", "course-chapter-lists",
-    "user-course-progress", "completion-points", "distinct-view-pairs", "word-count",
-    "corpus-metrics", "keyword-ranking", "token-split", "non-numeric-tokens", "normalized-text",
-    "first-lines", "text-union-all", "tweet-words", "tweet-first-words", "log-level-counts",
-    "log-level-dates", "log-level-group-sizes", "log-level-date-lists", "log-level-date-counts",
-    "log-level-salted-counts", "log-extract", "log-extract-stream", "text-to-tagged-csv",
-    "base-counts", "symbol-counts", "cell-id-conversion", "cell-id-conversion-strict",
-    "compact-time-to-epoch", "cell-record-normalize", "latest-snapshot-totals",
-    "snapshot-describe", "snapshot-latest-rows", "snapshot-latest-per-region",
-    "snapshot-confirmed-quantiles-exact", "snapshot-csv-load", "visits-join-full",
-    "value-summary", "nested-map-upsert", "profiles-over-age", "profile-json-load",
-    "csv-to-encrypted-orc", "orc-to-decrypted-csv", "contacts-header-csv-load",
-    "orc-file-audit", "orc-stripe-audit", "orc-stripe-size-profile",
-])
+    from corvid.sources.files import read_csv_inferred
+    df = read_csv_inferred(spark, src)
+    print(f"schema: {df.schema.simpleString()}")
+    return df
+
+
+JOBS = sorted(set(SPECIAL_JOBS) | set(folder_jobs()))
 
 
 def _session(args):

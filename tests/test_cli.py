@@ -2,18 +2,7 @@ import pytest
 
 from corvid import cli
 
-FOLDER_JOBS = [
-    "course-engagement-ranking", "course-chapter-counts", "course-chapter-lists",
-    "user-course-progress", "completion-points", "distinct-view-pairs", "corpus-metrics",
-    "keyword-ranking", "token-split", "non-numeric-tokens", "normalized-text", "first-lines",
-    "text-union-all", "tweet-words", "tweet-first-words", "log-level-counts", "log-level-dates",
-    "log-level-group-sizes", "log-level-date-lists", "log-level-date-counts",
-    "log-level-salted-counts", "base-counts", "symbol-counts", "cell-id-conversion",
-    "cell-id-conversion-strict", "compact-time-to-epoch", "latest-snapshot-totals",
-    "snapshot-describe", "snapshot-latest-rows", "snapshot-latest-per-region",
-    "snapshot-confirmed-quantiles-exact", "visits-join-full", "value-summary",
-    "nested-map-upsert", "profiles-over-age",
-]
+FOLDER_JOBS = sorted(set(cli.folder_jobs()) - set(cli.SPECIAL_JOBS))
 
 
 @pytest.mark.parametrize("job", FOLDER_JOBS)
@@ -23,7 +12,15 @@ def test_folder_jobs_write_parquet(spark, odd, workdir, job):
     assert spark.read.parquet(out).count() >= 0
 
 
-def test_every_listed_job_is_known():
-    assert set(FOLDER_JOBS) <= set(cli.JOBS)
+@pytest.mark.parametrize("job", ["course-engagement-ranking", "latest-snapshot-totals",
+                                 "profiles-over-age"])
+def test_special_jobs_print_results(spark, odd, job, capsys):
+    assert cli.main([job, "--input", odd]) == 0
+    assert "+---" in capsys.readouterr().out
+
+
+def test_every_job_is_listed():
+    assert len(FOLDER_JOBS) > 50
+    assert set(cli.SPECIAL_JOBS) <= set(cli.JOBS)
     with pytest.raises(SystemExit):
         cli.parse_args(["no-such-job", "--input", "x"])
