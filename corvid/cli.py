@@ -127,6 +127,7 @@ def _session(args):
 
 
 def parse_args(argv: list[str]) -> argparse.Namespace:
+    """Parse the command line: a job name and its locations and options."""
     p = argparse.ArgumentParser(prog="corvid", description=__doc__)
     p.add_argument("job", choices=JOBS)
     p.add_argument("--input", required=True,
@@ -147,6 +148,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one job; print its rows, or write them as Parquet when ``--output`` is given."""
     args = parse_args(sys.argv[1:] if argv is None else argv)
     result = _run(args)
     if result is not None:

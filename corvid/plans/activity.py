@@ -48,9 +48,11 @@ def mark_day(calendar: DataFrame, months: list[str], day: str, value: int) -> Da
 
 
 def view_calendar_job(spark: SparkSession, root: str) -> DataFrame:
+    """View calendars of the view log in a table folder."""
     return view_calendar(read_table(spark, root, "chapter_views"))
 
 
 def nested_map_upsert_job(spark: SparkSession, root: str, months: tuple[str, ...] = ("June",),
                           day: str = "11", value: int = 1) -> DataFrame:
+    """View calendars with ``day`` set to ``value`` inside each listed month that is present."""
     return mark_day(view_calendar(read_table(spark, root, "chapter_views")), list(months), day, value)

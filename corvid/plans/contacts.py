@@ -25,16 +25,19 @@ from corvid.tables import read_table
 
 
 def phone_encrypt(contacts: DataFrame, key: str) -> DataFrame:
+    """Each phone number beside its AES/ECB Base64 ciphertext; NULL stays NULL."""
     return contacts.select("phone_number",
                            encrypt_column(F.col("phone_number"), key).alias("phone_encrypted"))
 
 
 def phone_decrypt(encrypted: DataFrame, key: str) -> DataFrame:
+    """Each ciphertext beside its decrypted phone number; undecryptable values fail the job."""
     return encrypted.select("phone_encrypted",
                             decrypt_column(F.col("phone_encrypted"), key).alias("phone_number"))
 
 
 def name_profiles(contacts: DataFrame, prefix: str = PROFILE_PREFIX) -> DataFrame:
+    """Each contact name beside its one-line text profile."""
     return contacts.select("name", string_profile(F.col("name"), prefix).alias("profile"))
 
 
@@ -45,6 +48,7 @@ def age_squares(contacts: DataFrame) -> DataFrame:
 
 
 def even_ages(contacts: DataFrame) -> DataFrame:
+    """Ages divisible by two; NULL never passes."""
     return contacts.where(F.col("age") % 2 == 0).select("age")
 
 
@@ -56,6 +60,7 @@ def ages_with_roots(contacts: DataFrame) -> DataFrame:
 
 
 def age_partition_sums(contacts: DataFrame) -> DataFrame:
+    """One subtotal of the ages per input partition."""
     return partition_sums(contacts, "age")
 
 
@@ -132,27 +137,33 @@ def _contacts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def phone_encrypt_job(spark: SparkSession, root: str, key: str = SAMPLE_KEY) -> DataFrame:
+    """Encrypted phone numbers of the contacts table under ``key``."""
     return phone_encrypt(_contacts(spark, root), key)
 
 
 def contact_string_profile_job(spark: SparkSession, root: str,
                                prefix: str = PROFILE_PREFIX) -> DataFrame:
+    """Text profiles of the contact names."""
     return name_profiles(_contacts(spark, root), prefix)
 
 
 def integer_squares_job(spark: SparkSession, root: str) -> DataFrame:
+    """Squares of the contact ages as 64-bit integers."""
     return age_squares(_contacts(spark, root))
 
 
 def even_values_job(spark: SparkSession, root: str) -> DataFrame:
+    """Even contact ages."""
     return even_ages(_contacts(spark, root))
 
 
 def value_with_root_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each non-null contact age paired with its square root."""
     return ages_with_roots(_contacts(spark, root))
 
 
 def partition_sums_job(spark: SparkSession, root: str) -> DataFrame:
+    """Subtotals of the contact ages per partition."""
     return age_partition_sums(_contacts(spark, root))
 
 

@@ -24,11 +24,13 @@ DEFAULT_MARKER = "AUDIT-7Q"
 
 
 def level_dates(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Each line's level and date fields, keyed by ``line_id``."""
     return lines.select("line_id", log_level(F.col(line_col)).alias("level"),
                         log_date(F.col(line_col)).alias("date"))
 
 
 def level_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Lines per level."""
     return (lines.select(log_level(F.col(line_col)).alias("level"))
             .groupBy("level").agg(F.count(F.lit(1)).alias("count")))
 
@@ -40,6 +42,7 @@ def level_salted_counts(lines: DataFrame, line_col: str = "line", salts: int = 1
 
 
 def level_date_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Lines per (level, date) pair; a NULL date is a value of its own."""
     return level_dates(lines, line_col).groupBy("level", "date").agg(
         F.count(F.lit(1)).alias("count"))
 
@@ -74,6 +77,7 @@ def level_date_runs(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def lines_with_marker(lines: DataFrame, marker: str = DEFAULT_MARKER,
                       line_col: str = "line") -> DataFrame:
+    """Lines holding ``marker`` as a case-sensitive substring."""
     return lines.where(F.col(line_col).contains(marker)).select(F.col(line_col).alias("line"))
 
 
@@ -85,30 +89,37 @@ def _logs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def log_level_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Lines per level of the log table."""
     return level_counts(_logs(spark, root))
 
 
 def log_level_dates_job(spark: SparkSession, root: str) -> DataFrame:
+    """Level and date fields of every log line."""
     return level_dates(_logs(spark, root))
 
 
 def log_level_group_sizes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Lines per level with the number of levels."""
     return level_group_sizes(_logs(spark, root))
 
 
 def log_level_date_lists_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per level, all dates of its lines in order."""
     return level_date_lists(_logs(spark, root))
 
 
 def log_level_salted_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Lines per level, counted over salted sub-keys."""
     return level_salted_counts(_logs(spark, root))
 
 
 def log_level_date_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Lines per level and date."""
     return level_date_counts(_logs(spark, root))
 
 
 def log_level_date_runs_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per level, (date, lines) runs in date order."""
     return level_date_runs(_logs(spark, root))
 
 

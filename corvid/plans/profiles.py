@@ -56,6 +56,7 @@ def schema_report(df: DataFrame) -> str:
 
 
 def profiles_over_age_job(spark: SparkSession, root: str, min_age: float = 21) -> DataFrame:
+    """Names of the profiles whose age exceeds ``min_age``."""
     return people_over_age(read_table(spark, root, "profile_json"), min_age)
 
 

@@ -15,16 +15,19 @@ from corvid.tables import read_table
 
 
 def cell_id_conversion(records: DataFrame) -> DataFrame:
+    """Each record's cell id beside its eNodeB-cell form (classic converter)."""
     return records.select("record_id", "cell_id",
                           decode_cell_id(F.col("cell_id")).alias("converted_cell_id"))
 
 
 def cell_id_conversion_strict(records: DataFrame) -> DataFrame:
+    """Each record's cell id beside its eNodeB-cell form, NULL when invalid."""
     return records.select("record_id", "cell_id",
                           decode_cell_id_strict(F.col("cell_id")).alias("converted_cell_id"))
 
 
 def event_epochs(records: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Each record's compact local time beside its epoch seconds in ``zone``."""
     return records.select("record_id", "event_time",
                           compact_time_to_epoch(F.col("event_time"), zone).alias("epoch_seconds"))
 
@@ -44,14 +47,17 @@ def _records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cell_id_conversion_job(spark: SparkSession, root: str) -> DataFrame:
+    """Cell-id conversion of the network records in a table folder."""
     return cell_id_conversion(_records(spark, root))
 
 
 def cell_id_conversion_strict_job(spark: SparkSession, root: str) -> DataFrame:
+    """Strict cell-id conversion of the network records."""
     return cell_id_conversion_strict(_records(spark, root))
 
 
 def compact_time_to_epoch_job(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Epoch seconds of the records' compact local times in ``zone``."""
     return event_epochs(_records(spark, root), zone)
 
 

@@ -46,31 +46,38 @@ def pair_all(left: DataFrame, right: DataFrame, max_rows: int = PAIRING_ROW_LIMI
 
 
 def region_nation_pairs(regions: DataFrame, nations: DataFrame) -> DataFrame:
+    """Every region paired with every nation (small catalogs only)."""
     return pair_all(regions.select("r_regionkey", "r_name"),
                     nations.select("n_nationkey", "n_name", "n_regionkey"))
 
 
 def visits_join_inner_job(spark: SparkSession, root: str) -> DataFrame:
+    """Visit counts with user names, for users on both sides."""
     return visits_join(read_table(spark, root, "orders"), read_table(spark, root, "customer"), "inner")
 
 
 def visits_join_left_job(spark: SparkSession, root: str) -> DataFrame:
+    """Visit counts with user names where known."""
     return visits_join(read_table(spark, root, "orders"), read_table(spark, root, "customer"), "left")
 
 
 def visits_join_right_job(spark: SparkSession, root: str) -> DataFrame:
+    """Users with their visit counts where any."""
     return visits_join(read_table(spark, root, "orders"), read_table(spark, root, "customer"), "right")
 
 
 def visits_join_full_job(spark: SparkSession, root: str) -> DataFrame:
+    """Visit counts and users, unmatched rows of both sides kept."""
     return visits_join(read_table(spark, root, "orders"), read_table(spark, root, "customer"), "full")
 
 
 def region_nation_cross_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every region paired with every nation."""
     return region_nation_pairs(read_table(spark, root, "region"), read_table(spark, root, "nation"))
 
 
 def value_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Count, sum, extremes and mean of the event values."""
     return numeric_summary(read_table(spark, root, "events"), "value")
 
 

@@ -37,10 +37,12 @@ def symbol_counts(lines: DataFrame, marker: str = DEFAULT_MARKER, line_col: str
 
 
 def base_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Character counts of the sequence lines, headers skipped."""
     return base_counts(read_table(spark, root, "sequence_lines"))
 
 
 def symbol_counts_job(spark: SparkSession, root: str, marker: str = DEFAULT_MARKER) -> DataFrame:
+    """Symbol counts of the lower-cased tokens of the sequence lines."""
     return symbol_counts(read_table(spark, root, "sequence_lines"), marker)
 
 

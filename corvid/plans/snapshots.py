@@ -38,10 +38,12 @@ DEFAULT_COUNTRY = "Veloria"
 
 
 def active_cases(df: DataFrame) -> F.Column:
+    """confirmed - recovered - deaths; NULL when any is NULL."""
     return net_of(F.col("confirmed"), F.col("recovered"), F.col("deaths"))
 
 
 def latest_rows(snapshots: DataFrame) -> DataFrame:
+    """Snapshot rows on their region's latest date, ties kept, NULL regions dropped."""
     return rows_at_group_max(snapshots, REGION, "snapshot_date")
 
 
@@ -58,6 +60,7 @@ def latest_snapshot_totals(snapshots: DataFrame) -> DataFrame:
 
 
 def latest_per_region(snapshots: DataFrame) -> DataFrame:
+    """One newest snapshot row per region, NULL regions included."""
     return first_row_per_group(snapshots, REGION, "snapshot_date", "sno")
 
 
@@ -67,14 +70,17 @@ def region_row_numbers(snapshots: DataFrame) -> DataFrame:
 
 
 def region_max_dates(snapshots: DataFrame) -> DataFrame:
+    """Latest snapshot date per region."""
     return group_max(snapshots, REGION, "snapshot_date")
 
 
 def max_date(snapshots: DataFrame) -> DataFrame:
+    """Latest snapshot date of the whole table."""
     return snapshots.agg(F.max("snapshot_date").alias("max_date"))
 
 
 def active_counts(snapshots: DataFrame) -> DataFrame:
+    """Active cases of every snapshot row, keyed by ``sno``."""
     return snapshots.select("sno", active_cases(snapshots).alias("active"))
 
 
@@ -157,6 +163,7 @@ def _snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_snapshot_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Snapshot CSV files with a header, read with the declared snapshot schema."""
     from corvid.sources.files import read_csv_declared
     return read_csv_declared(spark, path, SNAPSHOT_SCHEMA)
 
@@ -169,64 +176,78 @@ def latest_snapshot_totals_job(spark: SparkSession, root: str,
 
 
 def snapshot_latest_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot rows on their region's latest date."""
     return latest_rows(_snapshots(spark, root))
 
 
 def snapshot_latest_per_region_job(spark: SparkSession, root: str) -> DataFrame:
+    """One newest snapshot row per region."""
     return latest_per_region(_snapshots(spark, root))
 
 
 def snapshot_row_numbers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot rows numbered newest first within each region."""
     return region_row_numbers(_snapshots(spark, root))
 
 
 def snapshot_region_max_dates_job(spark: SparkSession, root: str) -> DataFrame:
+    """Latest snapshot date per region."""
     return region_max_dates(_snapshots(spark, root))
 
 
 def snapshot_max_date_job(spark: SparkSession, root: str) -> DataFrame:
+    """Latest snapshot date of the table."""
     return max_date(_snapshots(spark, root))
 
 
 def snapshot_active_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Active cases of every snapshot row."""
     return active_counts(_snapshots(spark, root))
 
 
 def snapshot_state_date_crosstab_job(spark: SparkSession, root: str,
                                      country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Row counts per (region name, date) within one country."""
     return state_date_crosstab(_snapshots(spark, root), country)
 
 
 def snapshot_confirmed_pivot_job(spark: SparkSession, root: str,
                                  dates: list | None = None) -> DataFrame:
+    """Confirmed cases per country, one column per date."""
     return confirmed_pivot(_snapshots(spark, root), dates)
 
 
 def snapshot_describe_job(spark: SparkSession, root: str) -> DataFrame:
+    """count, mean, stddev, min and max of every snapshot column but the date."""
     return describe_columns(_snapshots(spark, root))
 
 
 def snapshot_top_confirmed_job(spark: SparkSession, root: str, threshold: int = 10000) -> DataFrame:
+    """The ten snapshot rows with the most confirmed cases above ``threshold``."""
     return top_confirmed(_snapshots(spark, root), threshold)
 
 
 def snapshot_country_sorted_job(spark: SparkSession, root: str,
                                 country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """One country's snapshots, newest first, then by region name."""
     return country_sorted(_snapshots(spark, root), country)
 
 
 def snapshot_sort_within_partitions_job(spark: SparkSession, root: str,
                                         country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """One country's snapshots sorted inside each partition only."""
     return country_sorted_within_partitions(_snapshots(spark, root), country)
 
 
 def snapshot_confirmed_quantiles_job(spark: SparkSession, root: str,
                                      relative_error: float = 0.9) -> DataFrame:
+    """Confirmed-case quantiles within ``relative_error`` of rank."""
     return approximate_quantiles(_snapshots(spark, root), "confirmed", DEFAULT_PROBABILITIES,
                                  relative_error)
 
 
 def snapshot_confirmed_quantiles_exact_job(spark: SparkSession, root: str) -> DataFrame:
+    """Exact confirmed-case quantiles (rank ceil(p*N))."""
     return exact_quantiles(_snapshots(spark, root), "confirmed", DEFAULT_PROBABILITIES)
 
 

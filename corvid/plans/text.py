@@ -119,6 +119,7 @@ def lines_containing(lines: DataFrame, word: str, id_col: str = "line_id",
 
 
 def normalized_lines(lines: DataFrame, id_col: str = "line_id", text_col: str = "line") -> DataFrame:
+    """Each line's lower-case ASCII-letters-and-space form, keyed by ``id_col``."""
     return lines.select(id_col, ascii_words_text(F.col(text_col)).alias("normalized"))
 
 
@@ -153,10 +154,12 @@ def location_starts_with(tweets: DataFrame, prefix: str) -> DataFrame:
 
 
 def tweet_first_words(tweets: DataFrame) -> DataFrame:
+    """The text before the first space of every tweet."""
     return tweets.select("tweet_id", first_token(F.col("text")).alias("first_word"))
 
 
 def tweet_words(tweets: DataFrame) -> DataFrame:
+    """Every space-separated word of every tweet with its position."""
     return positioned_tokens(tweets, "tweet_id", "text", token_name="word")
 
 
@@ -193,51 +196,63 @@ def word_count_report_job(spark: SparkSession, root: str, output: str) -> dict:
 
 
 def corpus_metrics_job(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, blank lines and distinct counted words of the book lines."""
     return corpus_metrics(_corpus(spark, root, "book"))
 
 
 def keyword_ranking_job(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent normalised subtitle words off the stop list."""
     return keyword_ranking(_corpus(spark, root, "subtitles"),
                            read_table(spark, root, "stop_words"), k=k)
 
 
 def token_split_job(spark: SparkSession, root: str) -> DataFrame:
+    """Space tokens of every book line with their positions."""
     return positioned_tokens(_corpus(spark, root, "book"), "line_id", "line")
 
 
 def non_numeric_tokens_job(spark: SparkSession, root: str) -> DataFrame:
+    """Space tokens of the log lines that are not all digits."""
     return non_numeric_tokens(read_table(spark, root, "log_lines"))
 
 
 def lines_containing_word_job(spark: SparkSession, root: str, word: str = "shall") -> DataFrame:
+    """Book lines holding ``word``, with their first tokens."""
     return lines_containing(_corpus(spark, root, "book"), word)
 
 
 def normalized_text_job(spark: SparkSession, root: str) -> DataFrame:
+    """Normalised subtitle lines."""
     return normalized_lines(_corpus(spark, root, "subtitles"))
 
 
 def first_lines_job(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The first ``n`` corpus lines in file order."""
     return first_lines(_corpus(spark, root), n)
 
 
 def text_union_all_job(spark: SparkSession, root: str) -> DataFrame:
+    """Tweet texts and corpus lines as one text table."""
     return text_union_all(read_table(spark, root, "tweets"), _corpus(spark, root))
 
 
 def tweets_by_country_job(spark: SparkSession, root: str, country: str = "Veloria") -> DataFrame:
+    """Tweets of one country."""
     return tweets_by_country(spark, read_table(spark, root, "tweets"), country)
 
 
 def tweet_location_starts_with_job(spark: SparkSession, root: str, prefix: str = "N") -> DataFrame:
+    """A location-prefix flag for every tweet."""
     return location_starts_with(read_table(spark, root, "tweets"), prefix)
 
 
 def tweet_first_words_job(spark: SparkSession, root: str) -> DataFrame:
+    """The first word of every tweet."""
     return tweet_first_words(read_table(spark, root, "tweets"))
 
 
 def tweet_words_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every word of every tweet with its position."""
     return tweet_words(read_table(spark, root, "tweets"))
 
 

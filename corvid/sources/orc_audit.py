@@ -53,10 +53,12 @@ def orc_footers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orc_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per ORC file under ``folder``: version, rows, codec, block size, schema, length."""
     return orc_footers(spark, folder).drop("stripes")
 
 
 def orc_stripe_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per stripe of every ORC file under ``folder``: offset, rows, section lengths."""
     return orc_footers(spark, folder).select("path", F.inline("stripes"))
 
 

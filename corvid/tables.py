@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(root: str, name: str) -> str:
+    """Location of table ``name`` in a folder of Parquet tables."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
