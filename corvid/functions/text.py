@@ -65,8 +65,12 @@ def is_all_digits(token: Column) -> Column:
 
 
 def characters(text: Column) -> Column:
-    """The code points of ``text`` as one-character strings; '' gives []."""
-    return F.filter(F.split(text, "", -1), lambda ch: ch != "")
+    """The code points of non-empty ``text`` as one-character strings.
+
+    An empty text gives ``['']``; callers that count characters drop that token
+    after exploding, which keeps the expression inside generated code.
+    """
+    return F.split(text, "", -1)
 
 
 # Default prefix of a string profile, as the original job printed it.

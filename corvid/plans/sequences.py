@@ -18,6 +18,7 @@ def base_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return (
         lines.where(~line.startswith(">"))
         .select(F.explode(characters(F.upper(line))).alias("base"))
+        .where(F.col("base") != "")
         .groupBy("base").agg(F.count(F.lit(1)).alias("count"))
     )
 

@@ -59,21 +59,21 @@ def corpus_metrics(lines: DataFrame, line_col: str = "line",
                    stop_words: tuple[str, ...] = WORD_COUNT_STOP_WORDS) -> DataFrame:
     """Lines, blank lines (empty before trimming) and distinct counted tokens, in one pass.
 
-    Each line contributes one line marker plus its kept tokens, so a single
-    aggregate reads the text once.
+    Each line is exploded into a leading NULL marker (position 0) and its
+    tokens, so a single aggregate reads the text once: markers count lines and
+    blank lines, the other positions feed the distinct-token count.
     """
     line = F.col(line_col)
-    kept = F.filter(space_tokens(jvm_trim(line)), lambda t: ~t.isin(*stop_words))
-    marker = F.struct(F.lit(True).alias("is_line"), (line == "").alias("blank"),
-                      F.lit(None).cast("string").alias("word"))
-    words = F.transform(kept, lambda t: F.struct(F.lit(False).alias("is_line"),
-                                                 F.lit(False).alias("blank"),
-                                                 t.alias("word")))
-    items = lines.select(F.inline(F.concat(F.array(marker), words)))
+    items = lines.select(
+        line.alias("__line"),
+        F.posexplode(F.concat(F.array(F.lit(None).cast("string")),
+                              space_tokens(jvm_trim(line)))).alias("__pos", "__tok"))
+    is_line = F.col("__pos") == 0
+    counted = (~is_line) & ~F.col("__tok").isin(*stop_words)
     return items.agg(
-        F.count_if(F.col("is_line")).alias("lines"),
-        F.count_if(F.col("blank")).alias("blank_lines"),
-        F.count_distinct("word").alias("distinct_words"),
+        F.count_if(is_line).alias("lines"),
+        F.count_if(is_line & (F.col("__line") == "")).alias("blank_lines"),
+        F.count_distinct(F.when(counted, F.col("__tok"))).alias("distinct_words"),
     )
 
 
