@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Control characters and space, the set a JVM String trim removes at both ends.
-_EDGE_CONTROL = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
+# Control characters U+0000 to U+001F and space, the set a JVM String trim removes at both ends.
+_CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
 
 # Everything that is not an ASCII letter or one of the six white-space
 # characters space, tab, newline, vertical tab, form feed and carriage return.
@@ -28,7 +28,7 @@ _ALL_DIGITS = r"\A[0-9]+\z"
 
 def jvm_trim(text: Column) -> Column:
     """Remove leading and trailing characters U+0000 to U+0020 (NULL stays NULL)."""
-    return F.regexp_replace(text, _EDGE_CONTROL, "")
+    return F.trim(text, F.lit(_CONTROL_AND_SPACE))
 
 
 def space_tokens(text: Column) -> Column:
