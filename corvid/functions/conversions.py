@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from corvid.functions.text import DIGITS
+
 # Largest unsigned 64-bit value; longer digit strings are clamped to it.
 _U64_MAX = "18446744073709551615"
 
@@ -23,7 +25,7 @@ def _hex8(cell_id: Column) -> Column:
     """
     body = F.ltrim(cell_id)
     sign = F.when(body.startswith("-"), F.lit("-")).otherwise(F.lit(""))
-    digits = F.regexp_replace(F.regexp_extract(body, r"^-?([0-9]*)", 1), r"^0+", "")
+    digits = F.ltrim(F.regexp_extract(body, r"^-?([0-9]*)", 1), F.lit("0"))
     too_big = (F.length(digits) > 20) | ((F.length(digits) == 20) & (digits > F.lit(_U64_MAX)))
     clamped = F.when(too_big, F.lit(_U64_MAX)).when(digits == "", F.lit("0")).otherwise(digits)
     hex_text = F.conv(F.concat(sign, clamped), 10, 16)
@@ -43,7 +45,8 @@ def decode_cell_id(cell_id: Column) -> Column:
 
 def decode_cell_id_strict(cell_id: Column) -> Column:
     """floor(n/256) '-' n mod 256 for 1 to 10 ASCII digits below 2^32; NULL for anything else."""
-    n = F.when(cell_id.rlike(r"\A[0-9]{1,10}\z"), cell_id.cast("bigint"))
+    only_digits = F.length(cell_id).between(1, 10) & (F.translate(cell_id, DIGITS, "") == "")
+    n = F.when(only_digits, cell_id.cast("bigint"))
     valid = n.isNotNull() & (n < F.lit(1 << 32))
     return F.when(valid, F.concat(F.floor(n / 256).cast("string"), F.lit("-"),
                                   (n % 256).cast("string")))
@@ -58,4 +61,5 @@ def compact_time_to_epoch(text: Column, zone: str = DEFAULT_ZONE) -> Column:
     """
     parsed = F.try_to_timestamp(F.concat(text, F.lit(" " + zone)),
                                 F.lit("yyyyMMddHHmmss VV"))
-    return F.when(text.rlike(r"\A[0-9]{14}\z"), F.unix_seconds(parsed))
+    fourteen_digits = (F.length(text) == 14) & (F.translate(text, DIGITS, "") == "")
+    return F.when(fourteen_digits, F.unix_seconds(parsed))

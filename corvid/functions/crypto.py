@@ -20,7 +20,7 @@ def encrypt_column(plain: Column, key: str, mode: str = "ECB") -> Column:
     """Base64 text (no line breaks) of the AES encryption of the UTF-8 text; NULL stays NULL."""
     padding = "PKCS" if mode == "ECB" else "DEFAULT"
     cipher = F.aes_encrypt(plain, F.lit(key), F.lit(mode), F.lit(padding))
-    return F.regexp_replace(F.base64(cipher), r"[\r\n]", "")
+    return F.translate(F.base64(cipher), "\r\n", "")
 
 
 def decrypt_column(cipher_text: Column, key: str, mode: str = "ECB") -> Column:

@@ -22,8 +22,8 @@ _CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
 # characters space, tab, newline, vertical tab, form feed and carriage return.
 _NOT_LETTER_OR_SPACE = r"[^a-zA-Z \t\n\x0B\f\r]"
 
-# A whole token made only of ASCII digits; \z so a final line break does not match.
-_ALL_DIGITS = r"\A[0-9]+\z"
+# The ten ASCII digits.
+DIGITS = "0123456789"
 
 
 def jvm_trim(text: Column) -> Column:
@@ -61,7 +61,7 @@ def ascii_words_text(text: Column) -> Column:
 
 def is_all_digits(token: Column) -> Column:
     """True when the token is one or more ASCII digits and nothing else."""
-    return token.rlike(_ALL_DIGITS)
+    return (F.length(token) > 0) & (F.translate(token, DIGITS, "") == "")
 
 
 def characters(text: Column) -> Column:
