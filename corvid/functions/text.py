@@ -73,7 +73,7 @@ def characters(text: Column) -> Column:
     return F.split(text, "", -1)
 
 
-# Default prefix of a string profile, as the original job printed it.
+# Default prefix of a string profile: a fixed phrase ending in ', '.
 PROFILE_PREFIX = "God's plan baby, "
 
 
