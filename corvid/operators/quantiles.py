@@ -38,9 +38,12 @@ def approximate_quantiles(df: DataFrame, value: str, probs=DEFAULT_PROBABILITIES
     # lies within any looser bound asked for.
     accuracy = min(MAX_ACCURACY, max(MIN_ACCURACY, math.ceil(4.0 / relative_error)))
     est = df.agg(F.percentile_approx(F.col(value), [float(p) for p in probs], accuracy).alias("q"))
+    # With no non-null input the sketch returns NULL; keep one NULL per probability.
+    values = F.coalesce(F.col("q").cast("array<double>"),
+                        F.array_repeat(F.lit(None).cast("double"), len(probs)))
     zipped = est.select(F.inline(F.arrays_zip(
         F.array(*[F.lit(float(p)) for p in probs]).alias("probability"),
-        F.col("q").cast("array<double>").alias(out))))
+        values.alias(out))))
     return zipped.select(F.col("probability"), F.col(out))
 
 

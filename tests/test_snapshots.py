@@ -47,6 +47,10 @@ def test_exact_quantiles_small(spark):
     assert got == {0.25: 3.0, 0.5: 4.0, 0.75: 7.0, 0.9: 8.0, 0.95: 9.0}
     empty = spark.createDataFrame([(None,)], "v long")
     assert [r.v for r in exact_quantiles(empty, "v").collect()] == [None] * 5
+    assert [r.v for r in approximate_quantiles(empty, "v", relative_error=0.5).collect()] == [None] * 5
+    nothing = spark.createDataFrame([], "v long")
+    assert [r.v for r in approximate_quantiles(nothing, "v").collect()] == [None] * 5
+    assert [r.v for r in exact_quantiles(nothing, "v").collect()] == [None] * 5
 
 
 @pytest.mark.parametrize("err", [0.9, 0.1, 0.01])
