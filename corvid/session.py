@@ -92,7 +92,7 @@ def materialize(df):
         return df
     path = scratch_path(spark, "intermediate")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

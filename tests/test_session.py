@@ -24,3 +24,18 @@ def test_local_path_strips_the_scheme():
 def test_ship_by_value_accepts_a_module():
     import corvid.sources.orc_tail as tail
     ship_by_value(tail)
+
+
+def test_materialize_of_an_empty_result(spark):
+    df = spark.range(10).where("id < 0").groupBy("id").count()
+    written = materialize(df)
+    assert written.count() == 0 and written.schema.simpleString() == df.schema.simpleString()
+
+
+def test_latest_jobs_on_empty_snapshots(spark):
+    from corvid.plans import snapshots as S
+    empty = spark.createDataFrame([], S.SNAPSHOT_SCHEMA)
+    assert S.latest_rows(empty).count() == 0
+    assert S.latest_snapshot_totals(empty).count() == 0
+    assert S.region_row_numbers(empty).count() == 0
+    assert S.latest_per_region(empty).count() == 0
