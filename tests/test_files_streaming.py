@@ -125,3 +125,18 @@ def test_run_tagged_output_keeps_earlier_runs(spark, workdir):
     write_run_tagged_csv(lines.limit(2), out, "app-2")
     assert sorted(r.value for r in read_csv_header_strings(spark, first).collect()) == ["", "  padded  ", "a,b"]
     assert read_csv_header_strings(spark, second).count() == 2
+
+
+def test_text_to_tagged_csv_round_trip(spark, workdir):
+    from corvid.sources.tagged import text_to_tagged_csv
+    src = f"{workdir}/text"
+    os.makedirs(src)
+    with open(f"{src}/a.txt", "w", newline="") as f:
+        f.write("  padded  \r\nplain\n\n\"quoted\",comma\rlast")
+    rows = text_to_tagged_csv(spark, src, f"{workdir}/csv").collect()
+    assert sorted(r.value for r in rows) == sorted(["  padded  ", "plain", "", "\"quoted\",comma", "last"])
+    assert {r.app_id for r in rows} == {spark.sparkContext.applicationId}
+    empty = f"{workdir}/empty"
+    os.makedirs(empty)
+    open(f"{empty}/none.txt", "w").close()
+    assert text_to_tagged_csv(spark, empty, f"{workdir}/csv2").count() == 0
