@@ -30,7 +30,7 @@ SPECIAL_JOBS = (
     "text-to-tagged-csv", "cell-record-normalize", "latest-snapshot-totals",
     "csv-to-encrypted-orc", "orc-to-decrypted-csv", "contacts-header-csv-load",
     "orc-file-audit", "orc-stripe-audit", "orc-stripe-size-profile", "profile-json-load",
-    "snapshot-csv-load", "profiles-over-age",
+    "snapshot-csv-load", "profiles-over-age", "keyword-ranking",
 )
 
 
@@ -66,6 +66,8 @@ def _run(args) -> DataFrame | None:
         table = read_table(spark, src, "profile_json")
         print(f"schema: {profiles.infer_body_schema(table).simpleString()}")
         return profiles.people_over_age(table)
+    if job == "keyword-ranking":
+        return text.keyword_ranking_job(spark, src, stop_words_path=args.stop_words)
     if job == "course-engagement-ranking":
         return engagement.course_engagement_ranking_job(spark, src, views_csv_glob=args.views_csv)
     if job == "word-count":
@@ -135,6 +137,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--output", help="where the job writes its result")
     p.add_argument("--views-csv", help="glob of headerless view-log CSV files")
     p.add_argument("--csv", help="snapshot CSV files with a header")
+    p.add_argument("--stop-words", help="text file of stop words, one per line")
     p.add_argument("--marker", default="AUDIT-7Q")
     p.add_argument("--zone", default="Asia/Kolkata")
     p.add_argument("--key-env", default="CORVID_KEY",

@@ -200,10 +200,16 @@ def corpus_metrics_job(spark: SparkSession, root: str) -> DataFrame:
     return corpus_metrics(_corpus(spark, root, "book"))
 
 
-def keyword_ranking_job(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    """The ``k`` most frequent normalised subtitle words off the stop list."""
-    return keyword_ranking(_corpus(spark, root, "subtitles"),
-                           read_table(spark, root, "stop_words"), k=k)
+def keyword_ranking_job(spark: SparkSession, root: str, k: int = 10,
+                        stop_words_path: str | None = None) -> DataFrame:
+    """The ``k`` most frequent normalised subtitle words off the stop list.
+
+    The stop list is the folder's ``stop_words`` table, or a text file with one
+    word per line at ``stop_words_path``.
+    """
+    stop = (spark.read.text(stop_words_path).select(F.col("value").alias("word"))
+            if stop_words_path else read_table(spark, root, "stop_words"))
+    return keyword_ranking(_corpus(spark, root, "subtitles"), stop, k=k)
 
 
 def token_split_job(spark: SparkSession, root: str) -> DataFrame:

@@ -117,3 +117,14 @@ def test_word_count_report_when_output_exists(spark, sf001, workdir):
     first = text.word_count_report_job(spark, sf001, out)
     again = text.word_count_report_job(spark, sf001, out)
     assert first == again
+
+
+def test_keyword_ranking_with_a_stop_word_file(spark, sf001, workdir):
+    path = f"{workdir}/stop.txt"
+    words = [r.word for r in spark.read.parquet(f"{sf001}/stop_words.parquet").collect()]
+    with open(path, "w") as f:
+        f.write("\n".join(words) + "\n")
+    from_file = text.keyword_ranking_job(spark, sf001, stop_words_path=path).collect()
+    assert from_file == text.keyword_ranking_job(spark, sf001).collect()
+    from corvid import cli
+    assert cli.main(["keyword-ranking", "--input", sf001, "--stop-words", path]) == 0
