@@ -1,9 +1,15 @@
+import sys
 from collections import Counter
 
 import pandas as pd
 
 from corvid.operators.udfs import partition_fold, register_flat_map, vectorized_map
 from corvid.plans import sequences, text
+from corvid.session import ship_by_value
+
+# The table function and fold helpers below run in Python workers; send them by value so
+# the tests pass from any working directory.
+ship_by_value(sys.modules[__name__])
 
 
 def test_vectorized_first_word_matches_native(spark, odd):
