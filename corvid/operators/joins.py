@@ -30,6 +30,21 @@ def holds_at_most(df: DataFrame, max_rows: int | None = None) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
+def each_holds_at_most(dfs: list[DataFrame], max_rows: int | None = None) -> list[bool]:
+    """``holds_at_most`` for several sides at once, in a single job.
+
+    Each side contributes at most ``max_rows + 1`` marker rows; one grouped
+    count returns one small row per side.
+    """
+    limit = _row_limit(dfs[0], max_rows)
+    marked = [df.limit(limit + 1).select(F.lit(i).alias("side")) for i, df in enumerate(dfs)]
+    union = marked[0]
+    for other in marked[1:]:
+        union = union.unionByName(other)
+    counts = {row["side"]: row["count"] for row in union.groupBy("side").count().collect()}
+    return [counts.get(i, 0) <= limit for i in range(len(dfs))]
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Hint ``df`` for broadcast when it holds at most ``max_rows`` rows.
 

@@ -119,3 +119,9 @@ def test_broadcast_bound_is_a_session_setting(spark, sf001):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
     assert got == engagement.course_engagement_ranking_job(spark, sf001).collect()
+
+
+def test_bounds_of_several_sides_in_one_job(spark):
+    from corvid.operators.joins import each_holds_at_most
+    assert each_holds_at_most([spark.range(5), spark.range(50), spark.range(0)], max_rows=10) == [
+        True, False, True]
