@@ -140,3 +140,18 @@ def test_text_to_tagged_csv_round_trip(spark, workdir):
     os.makedirs(empty)
     open(f"{empty}/none.txt", "w").close()
     assert text_to_tagged_csv(spark, empty, f"{workdir}/csv2").count() == 0
+
+
+def test_continuous_stream_picks_up_new_files(spark, workdir):
+    src, out, ckpt = f"{workdir}/src2", f"{workdir}/out2", f"{workdir}/ckpt2"
+    schema = "line_id long, source_file string, line_no int, line string"
+    first = spark.createDataFrame([(1, "f", 1, "a AUDIT-7Q"), (2, "f", 2, "b")], schema)
+    first.write.parquet(src)
+    query = start_log_extract(spark, src, out, ckpt)
+    try:
+        query.processAllAvailable()
+        spark.createDataFrame([(3, "g", 1, "c AUDIT-7Q")], schema).write.mode("append").parquet(src)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(r.line for r in read_extracted(spark, out).collect()) == ["a AUDIT-7Q", "c AUDIT-7Q"]
