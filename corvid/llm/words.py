@@ -82,6 +82,7 @@ def _block(first: int, data: np.ndarray, offsets: np.ndarray, kind: np.ndarray,
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of unsigned 64-bit values (a bijection)."""
+    x = np.atleast_1d(x)
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
