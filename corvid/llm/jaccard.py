@@ -22,13 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.llm.components import components
-from corvid.llm.words import NOT_SPACE, Block, blocks, mix, window_hashes, word_hashes
+from corvid.llm.words import NOT_SPACE, Block, blocks, bundles, flat, mix, window_hashes, word_hashes
 from corvid.session import materialize
 from corvid.tables import read_table
 
 # Documents of one part of a block; a product covers one part or two.
 BLOCK_DOCUMENTS = 256
 COLUMN_SLICE = 4096
+# Signatures that one task compares at once (about 100 MB).
+GROUP_SIGNATURES = 2_000_000
 
 
 def grams(hashes: np.ndarray, n: int) -> np.ndarray:
@@ -45,14 +47,19 @@ def _sets(block: Block, n: int) -> Iterator[np.ndarray]:
 
 
 @lru_cache(maxsize=4)
-def _classes(percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Size classes: the first size of each, and the most n-grams in which two linked sets can
-    differ when the larger one is in the class."""
-    first = [1]
+def _classes(percent: int) -> tuple[np.ndarray, list[int], list[int]]:
+    """Size classes: the first size of each, the most n-grams in which two linked sets can differ
+    when the larger one is in the class, and into how many parts their n-grams are dealt."""
+    first, most, parts = [1], [], []
     while first[-1] < 1 << 40:
-        first.append(max(first[-1] + 1, first[-1] * 3 // 2))
-    first = np.array(first, np.int64)
-    return first, 2 * (first[1:] - 1) * (100 - percent) // (100 + percent)
+        first.append(max(first[-1] + 1, first[-1] * 4 // 3))
+        most.append(2 * (first[-1] - 1) * (100 - percent) // (100 + percent))
+        count = most[-1] + 1
+        for _ in range(3 if most[-1] else 0):  # as many more as may stay empty
+            empty = count * np.exp(-first[-2] * percent / 100 / count)
+            count = min(2 * most[-1] + 2, most[-1] + 1 + int(np.ceil(empty + 2 * np.sqrt(empty))))
+        parts.append(count)
+    return np.array(first, np.int64), most, parts
 
 
 def signatures(grams_: np.ndarray, percent: int) -> np.ndarray:
@@ -60,12 +67,11 @@ def signatures(grams_: np.ndarray, percent: int) -> np.ndarray:
     size, out = len(grams_), []
     if not size:
         return np.zeros(0, np.uint64)
-    first, differences = _classes(percent)
+    first, differences, counts = _classes(percent)
     own = int(np.searchsorted(first, size, "right")) - 1
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams_ + np.uint64(1)), dtype=np.uint64)])
-    for kind in {own, int(np.searchsorted(first, size * 100 // percent, "right")) - 1}:
-        most = int(differences[kind])
-        parts = most + 2 if most else 1
+    for kind in range(own, int(np.searchsorted(first, size * 100 // percent, "right"))):
+        most, parts = differences[kind], counts[kind]
         edges = np.searchsorted(grams_ >> np.uint64(11), np.arange(parts + 1, dtype=np.float64) * (2.0 ** 53 / parts))
         edges[-1] = size
         filled = np.flatnonzero(edges[1:] > edges[:-1])
@@ -93,6 +99,29 @@ def _describe(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterat
                 ["id", "size", "key", "key2", "signatures"])
 
 
+def _signature_bundles(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.RecordBatch]:
+    """One row for each group of signatures in a batch; texts with equal sets send theirs once."""
+    for batch in batches:
+        _, own = np.unique(batch.column(0).to_numpy(), return_index=True)
+        batch = batch.take(pa.array(own))
+        mark = batch.column(1).flatten().to_numpy()
+        if len(mark):
+            key = np.repeat(batch.column(0).to_numpy(), batch.column(1).value_lengths().to_numpy())
+            yield bundles(mark % groups, {"mark": mark, "key": key})
+
+
+def _meetings(table: pa.Table) -> pa.Table:
+    """Pairs (lowest key, key) of the sets that share a signature."""
+    mark, key = flat(table, "mark", "key")
+    order = np.lexsort((key, mark))
+    mark, key = mark[order], key[order]
+    new = np.append(True, mark[1:] != mark[:-1])[:len(mark)]
+    hub = key[np.maximum.accumulate(np.where(new, np.arange(len(mark)), 0))]
+    other = np.flatnonzero(hub != key)
+    pairs = np.unique(np.stack([hub[other], key[other]], 1), axis=0)
+    return pa.table({"hub": np.append(pairs[:, 0], np.unique(pairs[:, 0])), "key": np.append(pairs[:, 1], np.unique(pairs[:, 0]))})
+
+
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """How many elements each pair of sets shares, by multiplying slices of their incidence matrix."""
     rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -152,11 +181,11 @@ def similar_groups(docs: DataFrame, n: int = 3, percent: int = 90, block: int =
         partial(_describe, n=n, percent=percent), "id long, size long, key long, key2 long, signatures array<long>"))
     classes = (described.where("size > 0 and id is not null").groupBy("key", "key2")
                .agg(F.min("id").alias("first")))
-    marks = described.where("id is not null").select("key", F.explode("signatures").alias("mark"))
-    meeting = (marks.groupBy("mark").agg(F.min("key").alias("hub"), F.max("key").alias("other"))
-               .where("hub < other").select("mark", "hub"))
-    members = materialize(marks.join(meeting, "mark").select("hub", "key").distinct()
-                          .join(classes, "key").select("hub", F.col("first").alias("id")).distinct())
+    marks = described.where("id is not null").select("key", "signatures")
+    groups = 1 + (marks.agg(F.sum(F.size("signatures"))).first()[0] or 0) // GROUP_SIGNATURES
+    meetings = (marks.mapInArrow(partial(_signature_bundles, groups=groups), "group long, mark array<long>, key array<long>")
+                .groupBy("group").applyInArrow(lambda table: _meetings(table), "hub long, key long").distinct())
+    members = materialize(meetings.join(classes, "key").select("hub", F.col("first").alias("id")).distinct())
     parts = members.groupBy("hub").agg(F.ceil(F.count("*") / block).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     cells = members.join(parts, "hub").select(

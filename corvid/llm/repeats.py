@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.llm.words import NOT_SPACE, Block, blocks, window_hashes, word_hashes
+from corvid.llm.words import NOT_SPACE, Block, blocks, bundles, flat, window_hashes, word_hashes
 from corvid.tables import read_table
 
 WIDTH = 20
@@ -51,19 +51,6 @@ def _anchors(block: Block, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return starts, (lowest[starts] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64), hashes, prefixes
 
 
-def _bundles(group: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """One row per group with the values of each column as a list."""
-    order = np.argsort(group, kind="stable")
-    groups, first = np.unique(group[order], return_index=True)
-    offsets = pa.array(np.append(first, len(group)), pa.int32())
-    lists = [pa.ListArray.from_arrays(offsets, pa.array(c[order])) for c in columns.values()]
-    return pa.RecordBatch.from_arrays([pa.array(groups, pa.int64()), *lists], ["group", *columns])
-
-
-def _flat(table: pa.Table, *names: str) -> list[np.ndarray]:
-    return [table.column(n).combine_chunks().flatten().to_numpy() for n in names]
-
-
 def _again(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each value, whether it occurs more than once, and whether it does so for the first time."""
     order = np.argsort(key, kind="stable")
@@ -88,13 +75,13 @@ def _anchor_bundles(batches: Iterator[pa.RecordBatch], width: int, groups: int)
             mark, doc, place = (np.concatenate(c) for c in zip(*found))
             repeated, first = _again(mark)
             settled = -1 - (doc[repeated] % groups)
-            yield _bundles(np.concatenate([mark[first] % groups, settled]), {
+            yield bundles(np.concatenate([mark[first] % groups, settled]), {
                 "mark": np.concatenate([mark[first], mark[repeated]]), "doc": np.concatenate([doc[first], doc[repeated]]),
                 "place": np.concatenate([place[first], place[repeated]])})
 
 
 def _repeated_anchors(key: tuple, table: pa.Table) -> pa.Table:
-    mark, doc, place = _flat(table, "mark", "doc", "place")
+    mark, doc, place = flat(table, "mark", "doc", "place")
     keep = _again(mark)[0] if key[0].as_py() >= 0 else slice(None)
     return pa.table({"doc_id": doc[keep], "place": place[keep]})
 
@@ -135,11 +122,11 @@ def _window_bundles(batches: Iterator[pa.RecordBatch], width: int, groups: int)
             value, doc, place, group = (np.concatenate(c) for c in zip(*found))
             later = _later(value, doc, place)
             group = np.where(later, -1 - (doc % groups), group)
-            yield _bundles(group, {"value": value, "doc": doc, "place": place})
+            yield bundles(group, {"value": value, "doc": doc, "place": place})
 
 
 def _repeated_windows(key: tuple, table: pa.Table, width: int) -> pa.Table:
-    value, doc, place = _flat(table, "value", "doc", "place")
+    value, doc, place = flat(table, "value", "doc", "place")
     if key[0].as_py() >= 0:
         later = _later(value, doc, place)
         doc, place = doc[later], place[later]

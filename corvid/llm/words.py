@@ -132,3 +132,17 @@ def split_words(text: str | None) -> list[str]:
     """Lower-cased (A-Z) alphanumeric words of one text, for short reference texts."""
     (block,) = blocks(pa.array([text or ""]))
     return [block.data[a:b].tobytes().decode() for a, b in zip(block.starts, block.ends)]
+
+
+def bundles(group: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """One row per group with the values of each column as a list."""
+    order = np.argsort(group, kind="stable")
+    groups, first = np.unique(group[order], return_index=True)
+    offsets = pa.array(np.append(first, len(group)), pa.int32())
+    lists = [pa.ListArray.from_arrays(offsets, pa.array(c[order])) for c in columns.values()]
+    return pa.RecordBatch.from_arrays([pa.array(groups, pa.int64()), *lists], ["group", *columns])
+
+
+def flat(table: pa.Table, *names: str) -> list[np.ndarray]:
+    """The values of list columns without their rows."""
+    return [table.column(n).combine_chunks().flatten().to_numpy() for n in names]
