@@ -191,7 +191,8 @@ def similar_groups(docs: DataFrame, n: int = 3, percent: int = 90, block: int =
     cells = members.join(parts, "hub").select(
         "hub", "id", F.explode(F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: F.struct(
             F.least(p, part).alias("i"), F.greatest(p, part).alias("j")))).alias("cell"))
-    texts = docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id").dropDuplicates(["doc_id"])
+    wanted = members.select(F.col("id").alias("doc_id")).distinct()
+    texts = docs.join(wanted.hint("merge"), "doc_id").dropDuplicates(["doc_id"])
     links = (cells.join(texts, F.col("id") == F.col("doc_id")).select("hub", "cell", "id", "text")
              .groupBy("hub", "cell").applyInArrow(lambda table: _block_links(table, n, percent), "a long, b long"))
     reached = components(links)
