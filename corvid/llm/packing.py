@@ -9,10 +9,12 @@ remaining capacities finds that sequence in logarithmic time.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +26,11 @@ from corvid.tables import read_table
 CAPACITY = 2048
 # Pieces that one task packs together; about one sequence in a thousand stays part-empty for it.
 GROUP_PIECES = 8192
-# Words whose tokens a Python worker remembers (some tens of MB).
-REMEMBERED_WORDS = 400_000
+# Words whose tokens a Python worker remembers (some 200 MB).
+REMEMBERED_WORDS = 800_000
 END_ID = 0
+# ASCII punctuation, but no apostrophe, after a letter or digit at the end of a word.
+_TAIL = re.compile(rb"(?<=[A-Za-z0-9])[!-&(-/:-@\[-`{-~]+\Z")
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -40,15 +44,45 @@ class WordTokenizer:
     def __init__(self, definition: str, remembered: int = REMEMBERED_WORDS):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
-        self.remembered, self.known = remembered, {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.remembered, self.known, self.stems = remembered, {}, {}
 
     def learn(self, words: set[bytes]) -> None:
+        """Remember the ids of ``words``. Punctuation after a word never joins it, and case does not
+        matter, so the tokenizer only sees lower-case words without it."""
         if len(self.known) + len(words) > self.remembered:
             self.known.clear()
-        new = [w for w in words if w not in self.known]
-        coded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        for word, code in zip(new, coded):
-            self.known[word] = b"".join(i.to_bytes(4, "little") for i in code.ids)
+            self.stems.clear()
+        new = {}
+        for word in words:
+            if word not in self.known:
+                tail = None if b"<|" in word else _TAIL.search(word)
+                new[word] = (word[:tail.start()].lower(), tail[0]) if tail else (word, b"")
+        self._encode({part for parts in new.values() for part in parts} - self.stems.keys() - {b""})
+        self.stems[b""] = b""
+        for word, (stem, tail) in new.items():
+            self.known[word] = self.stems[stem] + self.stems[tail]
+
+    def _encode(self, parts: set[bytes]) -> None:
+        """Plain words are encoded many at a time: each ends with the one token that closes a word."""
+        plain, other = [], []
+        for part in parts:
+            (plain if part.decode().isalpha() else other).append(part)
+        lines = [plain[i:i + 1000] for i in range(0, len(plain), 1000)]
+        coded = self.tokenizer.encode_batch_fast([b" ".join(line).decode() for line in lines], add_special_tokens=False)
+        for line, code in zip(lines, coded):
+            ids = np.array(code.ids, "<u4")
+            ends = np.flatnonzero(self.closes[ids]) + 1
+            if len(ends) != len(line):  # some letters turn into several words in lower case
+                other += line
+                continue
+            data, at = ids.tobytes(), 0
+            for part, end in zip(line, (4 * ends).tolist()):
+                self.stems[part], at = data[at:end], end
+        for part, code in zip(other, self.tokenizer.encode_batch_fast([p.decode() for p in other], add_special_tokens=False)):
+            self.stems[part] = np.array(code.ids, "<u4").tobytes()
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of each UTF-8 text."""
