@@ -13,6 +13,7 @@ windows mark the toxic ones.
 
 from __future__ import annotations
 
+import pickle
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,7 +29,7 @@ from corvid.tables import read_table
 
 WINDOW = 7
 DECAY = 0.7
-LANDMARKS = 200
+LANDMARKS = 160
 THRESHOLD = 0.7
 # Labelled texts the machine is fitted on, at most; the choice is by hash of the id.
 TRAINING_TEXTS = 8000
@@ -232,18 +233,18 @@ def fit(texts: list[str], toxic: list[int], landmarks: int = LANDMARKS, rounds:
     keep = values > 1e-6 * values.max()
     project = vectors[:, keep] / np.sqrt(values[keep])
     features = lambda code: np.column_stack([_kernel(code, table) @ project, np.ones(len(code))])
-    against, x_bad = pick(good, 20_000), features(bad)
+    against, x_bad = pick(good, 10_000), features(bad)
     for _ in range(rounds):
         x = np.concatenate([x_bad, features(against)])
         y = np.repeat([1.0, -1.0], [len(bad), len(against)])
         w = _fit_linear(x, y, np.where(y > 0, len(against) / len(bad) / 3, 1.0))
         machine = Machine((table @ (project @ w[:-1])).astype(np.float32), float(w[-1]))
         hard = []  # windows of harmless texts that the machine is least sure of
-        for i in range(0, len(good), 100_000):
-            index, weight, norm = _spread(good[i:i + 100_000])
+        for i in range(0, len(good), 20_000):
+            index, weight, norm = _spread(good[i:i + 20_000])
             margin = (machine.weights[index] @ weight) / norm + machine.bias
-            hard.append(good[i:i + 100_000][margin > -0.5])
-        against = np.unique(np.concatenate([against, pick(np.concatenate(hard), 20_000)]))
+            hard.append(good[i:i + 20_000][margin > -0.5])
+        against = np.unique(np.concatenate([against, pick(np.concatenate(hard), 10_000)]))
     worst = np.concatenate([machine.worst(b) for b in read])
     return _calibrate(machine, worst, toxic)
 
@@ -283,13 +284,21 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
+def _fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Train on the rows of one task, in an order of their own."""
+    rows = [r for b in batches for r in zip(*(c.to_pylist() for c in b.columns))]
+    rows.sort(key=lambda r: (r[0], r[1] or "", r[2]))
+    machine = fit([r[1] or "" for r in rows], [r[2] for r in rows])
+    yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(machine)], pa.binary())], ["machine"])
+
+
 def fit_from_tables(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_TEXTS) -> Machine:
-    """Train on up to ``limit`` labelled texts that are not held out."""
+    """Train on up to ``limit`` labelled texts that are not held out, in one task that only sees those."""
     known = (labels.where(~held_out() & F.col("toxic").isNotNull()).select("doc_id", "toxic")
              .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(limit))
-    rows = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("doc_id", "text", "toxic").collect()
-    rows.sort(key=lambda r: (r["doc_id"], r["text"] or ""))
-    return fit([r["text"] or "" for r in rows], [r["toxic"] for r in rows])
+    sample = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("doc_id", "text", "toxic")
+    trained = sample.repartition(1).mapInArrow(_fit_sample, "machine binary").collect()
+    return pickle.loads(trained[0][0]) if trained else fit([], [])
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
