@@ -2,7 +2,7 @@
 
 Input and output locations are parameters. Encryption keys are read from the
 environment variable named by ``--key-env`` so they never appear on a command
-line or in logs. Without ``--output`` a job prints up to 20 result rows.
+line or in logs. Without ``--output`` a job prints all its result rows as JSON lines.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import os
 import sys
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def _key(args) -> str:
@@ -29,10 +30,23 @@ SPECIAL_JOBS = (
     "course-engagement-ranking", "word-count", "log-extract", "log-extract-stream",
     "text-to-tagged-csv", "cell-record-normalize", "latest-snapshot-totals",
     "csv-to-encrypted-orc", "orc-to-decrypted-csv", "contacts-header-csv-load",
-    "orc-file-audit", "orc-stripe-audit", "orc-stripe-size-profile", "profile-json-load",
-    "snapshot-csv-load", "profiles-over-age", "keyword-ranking",
+    "profile-json-load", "snapshot-csv-load", "profiles-over-age", "keyword-ranking", "phone-encrypt",
 )
 
+# Options that are passed on to every job with a parameter of that name.
+PARAMETERS = {"country": str, "threshold": int, "min_age": float, "word": str, "prefix": str, "k": int,
+              "relative_error": float}
+
+
+def _parameters(args, job) -> dict:
+    """The options given for ``job``; one that the job does not take ends the program."""
+    import inspect
+    given = {name: getattr(args, name) for name in PARAMETERS if getattr(args, name) is not None}
+    unknown = given.keys() - inspect.signature(job).parameters.keys()
+    if unknown:
+        raise SystemExit(f"{args.job} takes no --{sorted(unknown)[0].replace('_', '-')}")
+    return given
+
 
 def folder_jobs() -> dict:
     """Every ``<name>_job(spark, root)`` of the plan modules, as ``<name>`` with hyphens."""
@@ -53,31 +67,36 @@ def folder_jobs() -> dict:
 
 def _run(args) -> DataFrame | None:
     from corvid.plans import contacts, engagement, logs, profiles, records, snapshots, text
-    from corvid.sources import orc_audit
     from corvid.sources.tagged import text_to_tagged_csv
     from corvid.streaming.log_extract import start_log_extract
 
     spark = _session(args)
     job, src, out = args.job, args.input, args.output
     if job not in SPECIAL_JOBS:
-        return folder_jobs()[job](spark, src)
+        run = folder_jobs()[job]
+        return run(spark, src, **_parameters(args, run))
+    if job == "phone-encrypt":
+        return contacts.phone_encrypt_job(spark, src, _key(args))
     if job == "profiles-over-age":
         from corvid.tables import read_table
         table = read_table(spark, src, "profile_json")
         print(f"schema: {profiles.infer_body_schema(table).simpleString()}")
-        return profiles.people_over_age(table)
+        return profiles.profiles_over_age_job(spark, src, **_parameters(args, profiles.profiles_over_age_job))
     if job == "keyword-ranking":
-        return text.keyword_ranking_job(spark, src, stop_words_path=args.stop_words)
+        return text.keyword_ranking_job(spark, src, stop_words_path=args.stop_words,
+                                        **_parameters(args, text.keyword_ranking_job))
     if job == "course-engagement-ranking":
         return engagement.course_engagement_ranking_job(spark, src, views_csv_glob=args.views_csv)
+    if job == "word-count" and not out:
+        return text.word_count_job(spark, src)
     if job == "word-count":
         metrics = text.word_count_report_job(spark, src, out)
         print("lines: {lines}, blank lines: {blank_lines}, distinct words: {distinct_words}"
               .format(**metrics))
         return None
     if job == "log-extract":
-        logs.log_extract_job(spark, src, marker=args.marker, output=out)
-        return None
+        kept = logs.log_extract_job(spark, src, marker=args.marker, output=out)
+        return None if out else kept
     if job == "log-extract-stream":
         query = start_log_extract(spark, src, out, args.checkpoint, marker=args.marker,
                                   available_now=args.once)
@@ -101,12 +120,6 @@ def _run(args) -> DataFrame | None:
         df = contacts.contacts_header_csv(spark, src)
         print(f"rows: {df.count()}")
         return df
-    if job == "orc-file-audit":
-        return orc_audit.orc_file_audit(spark, src)
-    if job == "orc-stripe-audit":
-        return orc_audit.orc_stripe_audit(spark, src)
-    if job == "orc-stripe-size-profile":
-        return orc_audit.orc_stripe_size_profile(spark, src)
     if job == "profile-json-load":
         df = profiles.read_json_lines(spark, src)
         print(f"schema: {profiles.schema_report(df)}")
@@ -138,6 +151,8 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--views-csv", help="glob of headerless view-log CSV files")
     p.add_argument("--csv", help="snapshot CSV files with a header")
     p.add_argument("--stop-words", help="text file of stop words, one per line")
+    for name, kind in PARAMETERS.items():
+        p.add_argument(f"--{name.replace('_', '-')}", type=kind, help="passed to jobs with this parameter")
     p.add_argument("--marker", default="AUDIT-7Q")
     p.add_argument("--zone", default="Asia/Kolkata")
     p.add_argument("--key-env", default="CORVID_KEY",
@@ -158,7 +173,8 @@ def main(argv: list[str] | None = None) -> int:
         if args.output:
             result.write.mode("overwrite").parquet(args.output)
         else:
-            result.show(20, truncate=False)
+            for line in result.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator():
+                print(line[0])
     return 0
 
 

@@ -2,9 +2,7 @@
 
 Counts and sums never gather values: Spark's partial aggregation combines them
 inside each task before the shuffle, so a key holding a third of all rows still
-sends one partial row per task. Where a job must return every value of a group,
-values are first reduced to (value, multiplicity) pairs and only expanded in
-the final projection.
+sends one partial row per task.
 """
 
 from __future__ import annotations
@@ -42,27 +40,6 @@ def with_group_count(groups: DataFrame, counted: str, out: str = "groups") -> Da
     return groups.withColumn(out, F.coalesce(groups.select(rows).scalar(), F.lit(0)))
 
 
-def sorted_values_with_repeats(df: DataFrame, key: str, value: str, out: str,
-                               count_out: str | None = None) -> DataFrame:
-    """Every non-null ``value`` of each ``key`` as one ascending list, repeats kept.
-
-    Values are first counted per (key, value), which shrinks the shuffle to the
-    distinct pairs; the list is expanded from (value, count) pairs at the end.
-    ``count_out`` adds the number of input rows of the key, NULL values included.
-    """
-    pairs = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("__n"))
-    aggs = [F.sort_array(F.collect_list(
-        F.when(F.col(value).isNotNull(), F.struct(F.col(value).alias("v"), F.col("__n").alias("n")))
-    )).alias("__pairs")]
-    if count_out:
-        aggs.append(F.sum("__n").cast("bigint").alias(count_out))
-    grouped = pairs.groupBy(key).agg(*aggs)
-    expanded = F.flatten(F.transform(F.col("__pairs"),
-                                     lambda p: F.array_repeat(p["v"], p["n"].cast("int"))))
-    cols = [F.col(key)] + ([F.col(count_out)] if count_out else []) + [expanded.alias(out)]
-    return grouped.select(*cols)
-
-
 def partition_sums(df: DataFrame, value: str, out: str = "subtotal") -> DataFrame:
     """One subtotal of ``value`` per input partition, keyed by the partition id."""
     return df.groupBy(F.spark_partition_id().alias("partition_id")).agg(

@@ -1,9 +1,7 @@
-"""Join helpers.
+"""Equi-joins on one key column.
 
-Spark already picks broadcast, shuffled-hash or sort-merge joins from size
-estimates and revises them at run time (AQE). The helpers here only add what
-the planner cannot know: that a side is a bounded catalog, proven by counting
-at most ``max_rows + 1`` of its rows before it is hinted for broadcast.
+Which side is broadcast is left to Spark, which measures sizes and revises its
+choice while the query runs.
 """
 
 from __future__ import annotations
@@ -11,55 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is hinted for broadcast. A catalog of this size
-# stays well under a few hundred MB on every executor. The session setting
-# ``corvid.broadcast.maxRows`` overrides it.
-BROADCAST_ROW_LIMIT = 2_000_000
-BROADCAST_ROW_LIMIT_CONF = "corvid.broadcast.maxRows"
-
-
-def _row_limit(df: DataFrame, max_rows: int | None) -> int:
-    if max_rows is not None:
-        return max_rows
-    return int(df.sparkSession.conf.get(BROADCAST_ROW_LIMIT_CONF, str(BROADCAST_ROW_LIMIT)))
-
-
-def holds_at_most(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
-    limit = _row_limit(df, max_rows)
-    return df.limit(limit + 1).count() <= limit
-
-
-def each_holds_at_most(dfs: list[DataFrame], max_rows: int | None = None) -> list[bool]:
-    """``holds_at_most`` for several sides at once, in a single job.
-
-    Each side contributes at most ``max_rows + 1`` marker rows; one grouped
-    count returns one small row per side.
-    """
-    limit = _row_limit(dfs[0], max_rows)
-    marked = [df.limit(limit + 1).select(F.lit(i).alias("side")) for i, df in enumerate(dfs)]
-    union = marked[0]
-    for other in marked[1:]:
-        union = union.unionByName(other)
-    counts = {row["side"]: row["count"] for row in union.groupBy("side").count().collect()}
-    return [counts.get(i, 0) <= limit for i in range(len(dfs))]
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Hint ``df`` for broadcast when it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the side turns out to be large. A larger side is returned unhinted and the
-    planner falls back to a shuffled join.
-    """
-    return F.broadcast(df) if holds_at_most(df, max_rows) else df
-
-
-def broadcast_when(df: DataFrame, bounded: bool) -> DataFrame:
-    """Hint ``df`` for broadcast when its size bound was already proven (e.g. it is an
-    aggregate of a side that passed ``holds_at_most``)."""
-    return F.broadcast(df) if bounded else df
-
 
 def keyed_join(left: DataFrame, right: DataFrame, key: str, how: str,
                null_safe: bool = False) -> DataFrame:

@@ -4,8 +4,7 @@
 (``percentile_approx``): memory per task is bounded by the accuracy, not by
 the data. ``exact_quantiles`` selects the value at rank ceil(p*N) without
 sending all values to one task: values are reduced to (value, count) pairs,
-range-partitioned into ordered buckets, bucket totals give each bucket's rank
-offset, and a running sum inside each bucket finds the rows that hold the
+dealt into ordered buckets, bucket totals give each bucket's rank offset, and a running sum inside each bucket finds the rows that hold the
 target ranks.
 """
 
@@ -19,6 +18,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_PROBABILITIES = (0.25, 0.5, 0.75, 0.9, 0.95)
 
+# Parts that exact quantiles deal the distinct values into.
+BUCKETS = 256
+
 MIN_ACCURACY = 10_000
 MAX_ACCURACY = 2_147_483_647
 
@@ -48,18 +50,24 @@ def approximate_quantiles(df: DataFrame, value: str, probs=DEFAULT_PROBABILITIES
 
 
 def exact_quantiles(df: DataFrame, value: str, probs=DEFAULT_PROBABILITIES,
-                    buckets: int | None = None, out: str | None = None) -> DataFrame:
+                    buckets: int = BUCKETS, out: str | None = None) -> DataFrame:
     """One row per probability p: the value at 1-based rank ceil(p*N) of the non-null values.
 
-    Empty input gives NULL values.
+    Empty input gives NULL values. The buckets' limits come from one pass of the
+    quantile sketch and are fixed before the values are dealt, so every use of a
+    bucket means the same values.
     """
     out = out or value
-    spark = df.sparkSession
-    if buckets is None:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     counted = (df.where(F.col(value).isNotNull())
                .groupBy(value).agg(F.count(F.lit(1)).alias("__c")))
-    ranged = counted.repartitionByRange(buckets, value).withColumn("__b", F.spark_partition_id())
+    shares = [i / buckets for i in range(1, buckets)] or [0.5]
+    limits = sorted(set(df.agg(F.percentile_approx(value, shares, MIN_ACCURACY)).first()[0] or []))
+    kind = df.schema[value].dataType
+    # The number of limits below a value, found by position in the sorted list.
+    above = F.array_position(F.transform(F.array(*[F.lit(x).cast(kind) for x in limits]),
+                                         lambda x: x >= F.col(value)), True) if limits else F.lit(1)
+    ranged = counted.withColumn("__b", above.cast("int")).withColumn(
+        "__b", F.when(F.col("__b") == 0, len(limits) + 1).otherwise(F.col("__b")))
     totals = ranged.groupBy("__b").agg(F.sum("__c").alias("__bc"))
     # Bucket offsets: at most ``buckets`` rows, so a window over all of them is small.
     offsets = totals.select(

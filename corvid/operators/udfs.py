@@ -1,36 +1,18 @@
-"""User functions, for logic that built-in expressions cannot state.
+"""Per-partition state for logic that built-in expressions cannot state.
 
-Prefer built-in expressions: they stay in the JVM and in generated code. When
-user code is needed, these wrappers keep it batched:
-
-* ``vectorized_map``: a pandas function over whole Arrow batches of a column.
-* ``register_flat_map``: a Python table function (UDTF) returning many rows per
-  input row, applied with a lateral join.
-* ``partition_fold``: per-partition state (e.g. a running tally) folded over a
-  partition's Arrow batches, emitting partial results that a ``groupBy`` merges;
-  the result therefore does not depend on how rows are partitioned.
+``partition_fold`` folds state (e.g. a running tally) over a partition's Arrow batches
+and emits partial results that a ``groupBy`` merges; the result therefore does not depend
+on how rows are partitioned.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def vectorized_map(fn: Callable, return_type: str) -> Callable[..., Column]:
-    """Wrap ``fn(pandas.Series, ...) -> pandas.Series`` as an Arrow-batched column function."""
-    return F.pandas_udf(fn, return_type)
-
-
-def register_flat_map(spark: SparkSession, name: str, cls, return_type: str):
-    """Register a table function class (with ``eval`` yielding tuples) under ``name`` for SQL."""
-    fn = F.udtf(cls, returnType=return_type)
-    spark.udtf.register(name, fn)
-    return fn
-
-
 def partition_fold(df: DataFrame, init: Callable[[], dict], step: Callable[[dict, object], None],
                    key_type: str, columns: list[str], merge: str = "sum") -> DataFrame:
     """Fold each partition's rows into a dict of key -> number, then merge the dicts.

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corvid.operators.joins import broadcast_if_small
 from corvid.session import materialize
 
 
@@ -23,14 +22,10 @@ def group_max(df: DataFrame, keys: list[str], value: str) -> DataFrame:
 def rows_at_group_max(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Rows carrying their group's greatest ``value``, ties included.
 
-    The per-group maxima are one row per group. They are checkpointed once
-    (computed a single time for both the size check and the join), and after a
-    bounded row check broadcast, so the large input is filtered by a map-side
-    join and never shuffled. Beyond the bound the planner falls back to a
-    shuffled join.
+    The per-group maxima are one row per group. When they are small, Spark
+    broadcasts them and filters the large input without shuffling it.
     """
-    maxima = broadcast_if_small(materialize(group_max(df, keys, value)))
-    return df.join(maxima, on=keys + [value], how="inner").select(*df.columns)
+    return df.join(group_max(df, keys, value), on=keys + [value], how="inner").select(*df.columns)
 
 
 def newest_first_numbers(df: DataFrame, keys: list[str], order: str,
@@ -68,7 +63,7 @@ def spread_row_numbers(df: DataFrame, keys: list[str], order: str, tie_break: st
     sizes = materialize(df.groupBy(value.alias("__v")).agg(
         F.ceil(F.count(F.lit(1)) / F.lit(rows_per_task)).cast("long").alias("__k")))
     tagged = (df.withColumn("__v", value)
-              .join(broadcast_if_small(sizes), "__v")
+              .join(sizes, "__v")
               .withColumn("__b", F.pmod(F.xxhash64(F.col(tie_break)), F.col("__k")))
               .withColumn("__g", F.struct(F.col("__v"), F.col("__b"))))
     counts = tagged.groupBy("__g", *keys, order, "__b").agg(F.count(F.lit(1)).alias("__n"))

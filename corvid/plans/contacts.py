@@ -10,7 +10,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.functions.crypto import decrypt_column, encrypt_column, register_decrypt_function
+from corvid.functions.crypto import (
+    decrypt_column,
+    encrypt_column,
+    key_column,
+    register_decrypt_function,
+)
 from corvid.functions.text import PROFILE_PREFIX, string_profile
 from corvid.operators.aggregates import partition_sums
 from corvid.sources.files import (
@@ -90,11 +95,6 @@ def hand_rows_to(df: DataFrame, callback: Callable[[dict], None]) -> DataFrame:
     return df.mapInArrow(deliver, "partition_id int, rows long")
 
 
-def foreach_row(df: DataFrame, callback: Callable) -> None:
-    """Eagerly hand every Row to ``callback`` on the executors (an action)."""
-    df.foreach(callback)
-
-
 # ---------------------------------------------------------------- file conversions
 
 
@@ -104,7 +104,7 @@ def csv_to_encrypted_orc(spark: SparkSession, csv_path: str, orc_path: str, key:
 
     Returns the ORC content as written.
     """
-    contacts = read_csv_declared(spark, csv_path, CONTACTS_SCHEMA)
+    contacts = read_csv_declared(spark, csv_path, CONTACTS_SCHEMA, multi_line=True)
     encrypted = contacts.select("name", "age",
                                 encrypt_column(F.col("phone_number"), key).alias("phone_number"))
     write_orc(encrypted, orc_path, stripe_size=stripe_size, compression="zstd")
@@ -116,27 +116,23 @@ def orc_to_decrypted_csv(spark: SparkSession, orc_path: str, csv_path: str, key:
     and overwrite CSV with a header. Returns the CSV content as written."""
     fn = register_decrypt_function(spark)
     decrypted = read_orc(spark, orc_path).select(
-        "name", "age", F.call_function(fn, F.col("phone_number"), F.lit(key)).alias("phone_number"))
+        "name", "age", F.call_function(fn, F.col("phone_number"), key_column(spark, key)).alias("phone_number"))
     write_csv(decrypted, csv_path)
-    return read_csv_declared(spark, csv_path, CONTACTS_SCHEMA)
+    return read_csv_declared(spark, csv_path, CONTACTS_SCHEMA, multi_line=True)
 
 
 def contacts_header_csv(spark: SparkSession, csv_path: str) -> DataFrame:
     """Contacts CSV read with header names and every column as text."""
-    return read_csv_header_strings(spark, csv_path)
+    return read_csv_header_strings(spark, csv_path, multi_line=True)
 
 
 # ---------------------------------------------------------------- table-folder jobs
 
-# Key used by the registered encryption queries; real jobs take the key from a secret store.
-SAMPLE_KEY = "0123456789abcdef"
-
-
 def _contacts(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "contacts")
 
 
-def phone_encrypt_job(spark: SparkSession, root: str, key: str = SAMPLE_KEY) -> DataFrame:
+def phone_encrypt_job(spark: SparkSession, root: str, key: str) -> DataFrame:
     """Encrypted phone numbers of the contacts table under ``key``."""
     return phone_encrypt(_contacts(spark, root), key)
 
@@ -177,7 +173,7 @@ def rows_to_callback_job(spark: SparkSession, root: str,
 
 CONTACT_STRING_PROFILE_SQL = """
 SELECT name,
-       'God''s plan baby, ' || regexp_replace(upper(replace(name, 'ß', 'SS')), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')
+       '""" + PROFILE_PREFIX.replace("'", "''") + """' || regexp_replace(upper(replace(name, 'ß', 'SS')), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')
        || ', ' || CAST(length(name) AS VARCHAR) || ', ' || substr(name, 1, 1) || ', ' || reverse(name) AS profile
 FROM contacts
 """
@@ -190,5 +186,3 @@ VALUE_WITH_ROOT_SQL = """
 SELECT {'value': age, 'root': CASE WHEN age < 0 THEN CAST('NaN' AS DOUBLE) ELSE sqrt(age) END} AS pair
 FROM contacts WHERE age IS NOT NULL
 """
-
-PHONE_ENCRYPT_ROWS_SQL = "SELECT phone_number FROM contacts"

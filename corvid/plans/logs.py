@@ -12,11 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.functions.text import log_date, log_level
-from corvid.operators.aggregates import (
-    salted_count,
-    sorted_values_with_repeats,
-    with_group_count,
-)
+from corvid.operators.aggregates import salted_count, with_group_count
 from corvid.tables import read_table
 
 # Marker the extraction job looks for by default (case-sensitive).
@@ -54,27 +50,6 @@ def level_group_sizes(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return with_group_count(sizes, "size", "groups")
 
 
-def level_date_lists(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Per level: its line count and all non-null dates, ascending, repeats kept."""
-    return sorted_values_with_repeats(level_dates(lines, line_col), "level", "date",
-                                      out="dates", count_out="n_lines")
-
-
-def level_date_runs(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Per level: its line count and (date, lines) runs in date order.
-
-    The bounded form of ``level_date_lists``: a row grows with the number of
-    distinct dates of a level, not with its number of lines. NULL dates are
-    counted in ``n_lines`` only.
-    """
-    pairs = level_dates(lines, line_col).groupBy("level", "date").agg(
-        F.count(F.lit(1)).alias("lines"))
-    run = F.when(F.col("date").isNotNull(), F.struct(F.col("date"), F.col("lines")))
-    return pairs.groupBy("level").agg(
-        F.sum("lines").cast("bigint").alias("n_lines"),
-        F.sort_array(F.collect_list(run)).alias("runs"))
-
-
 def lines_with_marker(lines: DataFrame, marker: str = DEFAULT_MARKER,
                       line_col: str = "line") -> DataFrame:
     """Lines holding ``marker`` as a case-sensitive substring."""
@@ -103,11 +78,6 @@ def log_level_group_sizes_job(spark: SparkSession, root: str) -> DataFrame:
     return level_group_sizes(_logs(spark, root))
 
 
-def log_level_date_lists_job(spark: SparkSession, root: str) -> DataFrame:
-    """Per level, all dates of its lines in order."""
-    return level_date_lists(_logs(spark, root))
-
-
 def log_level_salted_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Lines per level, counted over salted sub-keys."""
     return level_salted_counts(_logs(spark, root))
@@ -118,11 +88,6 @@ def log_level_date_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return level_date_counts(_logs(spark, root))
 
 
-def log_level_date_runs_job(spark: SparkSession, root: str) -> DataFrame:
-    """Per level, (date, lines) runs in date order."""
-    return level_date_runs(_logs(spark, root))
-
-
 def log_extract_job(spark: SparkSession, root: str, marker: str = DEFAULT_MARKER,
                     output: str | None = None) -> DataFrame:
     """Lines holding ``marker``; with ``output``, also overwrite a text folder with them."""
@@ -149,19 +114,4 @@ LOG_LEVEL_GROUP_SIZES_SQL = f"""
 WITH s AS (SELECT {_LEVEL_SQL} AS level, count(*) AS size FROM log_lines GROUP BY 1)
 SELECT level, size, (SELECT count(*) FROM s) AS groups FROM s
 """
-LOG_LEVEL_DATE_LISTS_SQL = f"""
-WITH d AS (SELECT {_LEVEL_SQL} AS level, {_DATE_SQL} AS date FROM log_lines)
-SELECT level, count(*) AS n_lines,
-       coalesce(list_sort(list(date) FILTER (WHERE date IS NOT NULL)), []::VARCHAR[]) AS dates
-FROM d GROUP BY level
-"""
-LOG_LEVEL_DATE_RUNS_SQL = f"""
-WITH d AS (SELECT {_LEVEL_SQL} AS level, {_DATE_SQL} AS date FROM log_lines),
-p AS (SELECT level, date, count(*) AS lines FROM d GROUP BY level, date)
-SELECT level, CAST(sum(lines) AS BIGINT) AS n_lines,
-       coalesce(list_sort(list({{'date': date, 'lines': lines}}) FILTER (WHERE date IS NOT NULL)),
-                []) AS runs
-FROM p GROUP BY level
-"""
-
 LOG_EXTRACT_SQL = "SELECT line FROM log_lines WHERE contains(line, 'AUDIT-7Q')"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import _parse_datatype_string
 
 from corvid.tables import read_table
 
@@ -18,7 +19,10 @@ _NUMBER = r"\A\s*-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z"
 def parse_profiles(df: DataFrame, body_col: str = "body") -> DataFrame:
     """Rows whose body is a JSON object, with ``name`` and the numeric ``age`` (or NULL)."""
     body = F.trim(F.col(body_col), F.lit(" \t\r\n"))
-    parsed = F.when(body.startswith("{"), F.from_json(body, PROFILE_FIELDS))
+    # As the only element of a list, the body must be one whole object: no text may follow it.
+    one = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<struct<{PROFILE_FIELDS.replace(' STRING', ':STRING')}>>",
+                      {"allowSingleQuotes": "false"})
+    parsed = F.when(body.startswith("{") & (F.size(one) == 1), F.get(one, F.lit(0)))
     out = df.select("line_id", parsed.alias("p")).where(F.col("p").isNotNull())
     age_text = F.col("p.age")
     age = F.when(age_text.rlike(_NUMBER), F.trim(age_text).cast("double"))
@@ -46,8 +50,8 @@ def read_json_lines(spark: SparkSession, path: str, sampling_ratio: float = 1.0)
 
 def infer_body_schema(df: DataFrame, body_col: str = "body"):
     """The schema Spark infers from a column of JSON texts, read on the executors."""
-    texts = df.select(body_col).rdd.map(lambda row: row[0] or "")
-    return df.sparkSession.read.json(texts).schema
+    found = df.select(F.call_function("schema_of_variant_agg", F.try_parse_json(body_col))).first()[0]
+    return _parse_datatype_string(found.replace("OBJECT<", "STRUCT<"))
 
 
 def schema_report(df: DataFrame) -> str:

@@ -1,5 +1,5 @@
-"""Relational basics over the order tables: visit counts joined to user names, catalog
-pairings and one-pass numeric summaries."""
+"""Relational basics over the order tables: visit counts joined to user names and one-pass
+numeric summaries."""
 
 from __future__ import annotations
 
@@ -10,10 +10,6 @@ from corvid.operators.aggregates import numeric_summary
 from corvid.operators.joins import keyed_join
 from corvid.tables import read_table
 
-# Largest side, in rows, that may enter an all-pairs product.
-PAIRING_ROW_LIMIT = 10_000
-
-
 def visits_per_user(orders: DataFrame, priority: str = "1-URGENT") -> DataFrame:
     """Orders of one priority per customer: (user_id, visits)."""
     return (orders.where(F.col("o_orderpriority") == priority)
@@ -33,24 +29,6 @@ def visits_join(orders: DataFrame, customers: DataFrame, how: str) -> DataFrame:
     return joined.select("user_id", "visits", "name")
 
 
-def pair_all(left: DataFrame, right: DataFrame, max_rows: int = PAIRING_ROW_LIMIT) -> DataFrame:
-    """Every combination of a row of ``left`` with a row of ``right``.
-
-    Only for small catalogs: both sides are checked against ``max_rows`` first and
-    a larger side raises instead of producing an unbounded product.
-    """
-    for side in (left, right):
-        if side.limit(max_rows + 1).count() > max_rows:
-            raise ValueError(f"all-pairs product refused: a side holds more than {max_rows} rows")
-    return left.crossJoin(F.broadcast(right))
-
-
-def region_nation_pairs(regions: DataFrame, nations: DataFrame) -> DataFrame:
-    """Every region paired with every nation (small catalogs only)."""
-    return pair_all(regions.select("r_regionkey", "r_name"),
-                    nations.select("n_nationkey", "n_name", "n_regionkey"))
-
-
 def visits_join_inner_job(spark: SparkSession, root: str) -> DataFrame:
     """Visit counts with user names, for users on both sides."""
     return visits_join(read_table(spark, root, "orders"), read_table(spark, root, "customer"), "inner")
@@ -71,11 +49,6 @@ def visits_join_full_job(spark: SparkSession, root: str) -> DataFrame:
     return visits_join(read_table(spark, root, "orders"), read_table(spark, root, "customer"), "full")
 
 
-def region_nation_cross_job(spark: SparkSession, root: str) -> DataFrame:
-    """Every region paired with every nation."""
-    return region_nation_pairs(read_table(spark, root, "region"), read_table(spark, root, "nation"))
-
-
 def value_summary_job(spark: SparkSession, root: str) -> DataFrame:
     """Count, sum, extremes and mean of the event values."""
     return numeric_summary(read_table(spark, root, "events"), "value")
@@ -98,10 +71,6 @@ VISITS_JOIN_RIGHT_SQL = "WITH " + _VISITS_CTE + \
 VISITS_JOIN_FULL_SQL = "WITH " + _VISITS_CTE + \
     "SELECT coalesce(v.user_id, u.user_id) AS user_id, v.visits, u.name FROM v FULL JOIN u ON v.user_id = u.user_id"
 
-REGION_NATION_CROSS_SQL = """
-SELECT r_regionkey, r_name, n_nationkey, n_name, n_regionkey FROM region, nation
-"""
-
 VALUE_SUMMARY_SQL = """
 SELECT count(value) AS n, CAST(sum(value) AS DOUBLE) AS total, min(value) AS min, max(value) AS max,
        avg(value) AS mean FROM events

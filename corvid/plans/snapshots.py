@@ -84,28 +84,16 @@ def active_counts(snapshots: DataFrame) -> DataFrame:
     return snapshots.select("sno", active_cases(snapshots).alias("active"))
 
 
-def state_date_crosstab(snapshots: DataFrame, country: str = DEFAULT_COUNTRY,
-                        state_col: str = "state") -> DataFrame:
-    """Rows per (region name as reported, date) of one country, one column per date.
-
-    Absent pairs count 0 and a NULL region name shows as ``null``. The distinct
-    dates become columns, so their number must stay modest; Spark caps the
-    discovery at 10,000 values.
-    """
-    one = snapshots.where(F.col("country") == country)
-    return one.stat.crosstab(state_col, "snapshot_date")
-
+def state_date_counts(snapshots: DataFrame, country: str = DEFAULT_COUNTRY,
+                      state_col: str = "state") -> DataFrame:
+    """Rows per (region name as reported, date) of one country; a pair without rows is absent."""
+    return (snapshots.where(F.col("country") == country)
+            .groupBy(state_col, "snapshot_date").agg(F.count(F.lit(1)).alias("count")))
 
-def confirmed_pivot(snapshots: DataFrame, dates: list | None = None) -> DataFrame:
-    """Sum of confirmed per country, one column per date; absent cells are NULL.
 
-    With ``dates`` given no job runs to discover the pivot values; without,
-    Spark collects the distinct dates first (at most 10,000 of them).
-    """
-    grouped = snapshots.groupBy("country")
-    pivoted = grouped.pivot("snapshot_date", dates) if dates is not None \
-        else grouped.pivot("snapshot_date")
-    return pivoted.agg(F.sum("confirmed"))
+def confirmed_by_date(snapshots: DataFrame) -> DataFrame:
+    """Sum of confirmed per country and date."""
+    return snapshots.groupBy("country", "snapshot_date").agg(F.sum("confirmed").alias("confirmed"))
 
 
 def describe_columns(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -208,13 +196,12 @@ def snapshot_active_counts_job(spark: SparkSession, root: str) -> DataFrame:
 def snapshot_state_date_crosstab_job(spark: SparkSession, root: str,
                                      country: str = DEFAULT_COUNTRY) -> DataFrame:
     """Row counts per (region name, date) within one country."""
-    return state_date_crosstab(_snapshots(spark, root), country)
+    return state_date_counts(_snapshots(spark, root), country)
 
 
-def snapshot_confirmed_pivot_job(spark: SparkSession, root: str,
-                                 dates: list | None = None) -> DataFrame:
-    """Confirmed cases per country, one column per date."""
-    return confirmed_pivot(_snapshots(spark, root), dates)
+def snapshot_confirmed_pivot_job(spark: SparkSession, root: str) -> DataFrame:
+    """Confirmed cases per country and date, one row for each pair."""
+    return confirmed_by_date(_snapshots(spark, root))
 
 
 def snapshot_describe_job(spark: SparkSession, root: str) -> DataFrame:
@@ -278,6 +265,14 @@ SNAPSHOT_ACTIVE_COUNTS_SQL = """
 SELECT sno, CAST(confirmed - recovered - deaths AS BIGINT) AS active FROM case_snapshots
 """
 
+SNAPSHOT_STATE_DATE_CROSSTAB_SQL = """
+SELECT state, snapshot_date, count(*) AS count FROM case_snapshots WHERE country = 'Veloria' GROUP BY 1, 2
+"""
+
+SNAPSHOT_CONFIRMED_PIVOT_SQL = """
+SELECT country, snapshot_date, CAST(sum(confirmed) AS BIGINT) AS confirmed FROM case_snapshots GROUP BY 1, 2
+"""
+
 SNAPSHOT_TOP_CONFIRMED_SQL = """
 SELECT * FROM case_snapshots WHERE confirmed > 10000 ORDER BY confirmed DESC, sno LIMIT 10
 """

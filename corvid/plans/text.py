@@ -17,7 +17,6 @@ from corvid.functions.text import (
     jvm_trim,
     space_tokens,
 )
-from corvid.operators.joins import broadcast_if_small
 from corvid.tables import read_table
 
 # Tokens the word count leaves out, matched exactly and case-sensitively.
@@ -81,17 +80,16 @@ def keyword_ranking(lines: DataFrame, stop_words: DataFrame, k: int = 10,
                     line_col: str = "line", word_col: str = "word") -> DataFrame:
     """The ``k`` most frequent normalised words not on the stop list, ties by word.
 
-    The stop list is broadcast after a bounded row check and the anti join runs
-    inside the scan stage; repeated stop words need no deduplication there.
+    Words are counted before the stop list is applied, so the join meets one row
+    per distinct word, however frequent a word is.
     """
-    stop = broadcast_if_small(stop_words.select(F.col(word_col).alias("word")))
     words = (
         lines.select(F.explode(space_tokens(ascii_words_text(F.col(line_col)))).alias("word"))
         .where(F.col("word") != "")
     )
     return (
-        words.join(stop, "word", "left_anti")
-        .groupBy("word").agg(_count())
+        words.groupBy("word").agg(_count())
+        .join(stop_words.select(F.col(word_col).alias("word")), "word", "left_anti")
         .orderBy(F.desc("count"), F.asc("word"))
         .limit(k)
     )

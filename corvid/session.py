@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -100,11 +99,3 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/corvid-{label}-{uuid.uuid4().hex}"
 
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be handed to local-file APIs in tests."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

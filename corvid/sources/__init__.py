@@ -3,6 +3,4 @@
 * ``files``      CSV (header strings, inferred, declared, headerless glob), text, ORC readers;
                  lossless CSV, ORC, ``(key,count)`` text and run-tagged CSV writers
 * ``tagged``     text-to-CSV conversion filed under the writing run's application id
-* ``orc_tail``   reader of an ORC file's PostScript, footer and stripe list
-* ``orc_audit``  per-file, per-stripe and stripe-size audits of an ORC folder, run on executors
 """

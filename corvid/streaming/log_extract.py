@@ -38,4 +38,4 @@ def start_log_extract(spark: SparkSession, source: str, output: str, checkpoint:
 
 def read_extracted(spark: SparkSession, output: str):
     """Lines committed by the stream so far (only files recorded in the sink's log)."""
-    return spark.read.text(output).select(F.col("value").alias("line"))
+    return spark.read.text(output, lineSep="\n").select(F.col("value").alias("line"))

@@ -88,12 +88,6 @@ def test_join_fixtures(spark):
     nulls_r = spark.createDataFrame([(None, "x")], "user_id long, name string")
     assert keyed_join(nulls_l, nulls_r, "user_id", "inner").count() == 0
     assert keyed_join(nulls_l, nulls_r, "user_id", "inner", null_safe=True).count() == 1
-    assert R.pair_all(visits, users).count() == 18
-
-
-def test_pairing_refuses_large_sides(spark):
-    with pytest.raises(ValueError):
-        R.pair_all(spark.range(20), spark.range(2), max_rows=10)
 
 
 CASES = {
@@ -105,7 +99,6 @@ CASES = {
     "visits_join_left": (R.visits_join_left_job, R.VISITS_JOIN_LEFT_SQL),
     "visits_join_right": (R.visits_join_right_job, R.VISITS_JOIN_RIGHT_SQL),
     "visits_join_full": (R.visits_join_full_job, R.VISITS_JOIN_FULL_SQL),
-    "region_nation_cross": (R.region_nation_cross_job, R.REGION_NATION_CROSS_SQL),
     "value_summary": (R.value_summary_job, R.VALUE_SUMMARY_SQL),
 }
 
@@ -142,14 +135,35 @@ def test_wrong_key_is_caught_even_when_padding_passes(spark):
         lucky.select(F.call_function(name, F.col("phone_encrypted"), F.lit(wrong))).collect()
 
 
-def test_repeated_keys_group_sum_and_join(spark):
-    from corvid.operators.aggregates import sorted_values_with_repeats
+def test_repeated_keys_sum_and_join(spark):
     from corvid.operators.joins import keyed_join
     left = spark.createDataFrame([(1, "A"), (2, "B"), (1, "C"), (3, "D")], "k int, v string")
     right = spark.createDataFrame([(1, 10), (2, 20), (1, 30), (3, 40)], "k int, w int")
-    groups = {r.k: r.vs for r in sorted_values_with_repeats(left, "k", "v", "vs").collect()}
-    assert groups == {1: ["A", "C"], 2: ["B"], 3: ["D"]}
     sums = {r.k: r.s for r in right.groupBy("k").agg(F.sum("w").alias("s")).collect()}
     assert sums == {1: 40, 2: 20, 3: 40}
     joined = keyed_join(left, right, "k", "inner").collect()
     assert len(joined) == 6 and sum(1 for r in joined if r.k == 1) == 4
+
+
+def test_gcm_round_trip_of_any_length(spark):
+    df = _phones(spark, ["", "1", "555-0100", "x" * 100, None])
+    enc = df.select("phone_number", encrypt_column(F.col("phone_number"), KEY, "GCM").alias("c"))
+    got = enc.select("phone_number", decrypt_column(F.col("c"), KEY, "GCM").alias("p")).collect()
+    assert all(r.phone_number == r.p for r in got)
+
+
+# Names with every kind of line break, made up for the test.
+BROKEN_NAMES = [("a\nb", 1, "555-0100"), ("c\rd", None, None), ("e\r\nf", 3, ""), (None, 4, " 555 ")]
+
+
+def test_conversions_keep_line_breaks_and_the_key_out_of_plans(spark, workdir):
+    from corvid.sources.files import write_csv
+    df = spark.createDataFrame(BROKEN_NAMES, "name string, age int, phone_number string")
+    write_csv(df, f"{workdir}/in")
+    orc = C.csv_to_encrypted_orc(spark, f"{workdir}/in", f"{workdir}/orc", KEY)
+    back = C.orc_to_decrypted_csv(spark, f"{workdir}/orc", f"{workdir}/out", KEY)
+    assert set(map(tuple, back.collect())) == set(BROKEN_NAMES) and orc.count() == 4
+    assert C.contacts_header_csv(spark, f"{workdir}/out").count() == 4
+    for made in (C.phone_encrypt(df, KEY), C.phone_decrypt(C.phone_encrypt(df, KEY), KEY)):
+        plan = made._jdf.queryExecution().toString()
+        assert KEY not in plan and KEY.encode().hex() not in plan.lower()

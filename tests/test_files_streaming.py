@@ -155,3 +155,28 @@ def test_continuous_stream_picks_up_new_files(spark, workdir):
     finally:
         query.stop()
     assert sorted(r.line for r in read_extracted(spark, out).collect()) == ["a AUDIT-7Q", "c AUDIT-7Q"]
+
+
+@pytest.mark.parametrize("line", [",11,y", "2,,y", "3", "a,3,z"])
+def test_headerless_views_fail_on_bad_ids(spark, workdir, line):
+    from corvid.sources.files import read_headerless_views
+    spark.createDataFrame([("1,10,x",), (line,)], "value string").coalesce(1).write.text(f"{workdir}/views")
+    read = lambda: read_headerless_views(spark, f"{workdir}/views/part-*")
+    for act in (lambda: read().collect(), lambda: read().count()):
+        with pytest.raises(Exception):
+            act()
+
+
+def test_profiles_must_be_one_json_object(spark):
+    # Bodies that are damaged on purpose.
+    bodies = ['{"name":"A","age":30}', "{'name':'S','age':30}", '{"name":"T","age":30} junk',
+              '{"name":"U","age":30},{"name":"V","age":30}', "", "plain", '{"name":"W"', ' {"age":"40"} ']
+    df = spark.createDataFrame(list(enumerate(bodies)), "line_id long, body string")
+    assert [r.line_id for r in profiles.people_over_age(df).collect()] == [0, 7]
+
+
+def test_extracted_lines_keep_a_final_carriage_return(spark, workdir):
+    from corvid.streaming.log_extract import read_extracted
+    line = "INFO: AUDIT-7Q\r"
+    spark.createDataFrame([(line,)], "value string").write.text(f"{workdir}/out")
+    assert [r.line for r in read_extracted(spark, f"{workdir}/out").collect()] == [line]

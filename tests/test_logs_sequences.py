@@ -25,21 +25,10 @@ def test_salted_equals_plain(spark):
     assert {tuple(r) for r in logs.level_salted_counts(df, salts=3).collect()} == plain
 
 
-def test_group_sizes_and_lists(spark):
+def test_group_sizes(spark):
     df = _lines(spark, FIVE + ["WARN:", "WARN: Tuesday 4 September 0405"])
     sizes = {r.level: (r.size, r.groups) for r in logs.level_group_sizes(df).collect()}
     assert sizes == {"WARN": (4, 3), "ERROR": (2, 3), "FATAL": (1, 3)}
-    lists = {r.level: (r.n_lines, r.dates) for r in logs.level_date_lists(df).collect()}
-    assert lists["WARN"] == (4, [" Tuesday 4 September 0405", " Tuesday 4 September 0405",
-                                 " Tuesday 4 September 0406"])
-
-
-def test_date_runs_expand_to_the_date_lists(spark, odd):
-    df = spark.read.parquet(f"{odd}/log_lines.parquet")
-    lists = {r.level: (r.n_lines, r.dates) for r in logs.level_date_lists(df).collect()}
-    runs = {r.level: (r.n_lines, [d for run in r.runs for d in [run.date] * run.lines])
-            for r in logs.level_date_runs(df).collect()}
-    assert runs == lists
 
 
 def test_sequence_fixtures(spark):
@@ -56,9 +45,7 @@ CASES = {
     "log_level_dates": (logs.log_level_dates_job, logs.LOG_LEVEL_DATES_SQL),
     "log_level_date_counts": (logs.log_level_date_counts_job, logs.LOG_LEVEL_DATE_COUNTS_SQL),
     "log_level_group_sizes": (logs.log_level_group_sizes_job, logs.LOG_LEVEL_GROUP_SIZES_SQL),
-    "log_level_date_lists": (logs.log_level_date_lists_job, logs.LOG_LEVEL_DATE_LISTS_SQL),
     "log_extract": (logs.log_extract_job, logs.LOG_EXTRACT_SQL),
-    "log_level_date_runs": (logs.log_level_date_runs_job, logs.LOG_LEVEL_DATE_RUNS_SQL),
     "base_counts": (sequences.base_counts_job, sequences.BASE_COUNTS_SQL),
     "symbol_counts": (sequences.symbol_counts_job, sequences.SYMBOL_COUNTS_SQL),
 }

@@ -73,7 +73,7 @@ def test_region_numbers_are_spread_over_dates_and_buckets(spark, sf001):
 
 @pytest.mark.parametrize("job", [
     engagement.course_engagement_ranking_job, text.word_count_job, text.corpus_metrics_job,
-    text.token_split_job, logs.log_level_counts_job, logs.log_level_date_lists_job,
+    text.token_split_job, logs.log_level_counts_job, logs.log_level_date_counts_job,
     logs.log_level_salted_counts_job, sequences.base_counts_job, sequences.symbol_counts_job,
     records.cell_record_normalize_job, snapshots.latest_snapshot_totals_job,
     snapshots.snapshot_confirmed_quantiles_exact_job, relational.visits_join_full_job])
@@ -102,26 +102,23 @@ def test_group_count_reuses_the_level_shuffle(spark, sf001):
     assert "ReusedExchange" in df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_broadcast_bound_is_a_session_setting(spark, sf001):
-    from corvid.operators.joins import BROADCAST_ROW_LIMIT_CONF, holds_at_most
-    chapters = spark.read.parquet(f"{sf001}/course_chapters.parquet")
-    assert holds_at_most(chapters)
-    spark.conf.set(BROADCAST_ROW_LIMIT_CONF, "10")
+def test_ranking_does_not_depend_on_the_join_strategy(spark, sf001):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
-        assert not holds_at_most(chapters)
         p = plan(engagement.course_engagement_ranking_job(spark, sf001))
         assert "BroadcastHashJoin" not in tree(p) and "SortMergeJoin" in p
         got = engagement.course_engagement_ranking_job(spark, sf001).collect()
     finally:
-        spark.conf.unset(BROADCAST_ROW_LIMIT_CONF)
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
     assert got == engagement.course_engagement_ranking_job(spark, sf001).collect()
 
 
-def test_bounds_of_several_sides_in_one_job(spark):
-    from corvid.operators.joins import each_holds_at_most
-    assert each_holds_at_most([spark.range(5), spark.range(50), spark.range(0)], max_rows=10) == [
-        True, False, True]
+def test_words_are_counted_before_a_large_stop_list_applies(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        optimized = text.keyword_ranking_job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert 0 < optimized.index("LeftAnti") < optimized.index("Aggregate")

@@ -1,4 +1,4 @@
-from corvid.session import has_checkpoint_root, local_path, materialize, scratch_path, ship_by_value
+from corvid.session import has_checkpoint_root, materialize, scratch_path
 
 
 def test_scratch_paths_are_fresh_and_under_the_checkpoint_root(spark):
@@ -16,16 +16,6 @@ def test_materialize_keeps_rows_and_cuts_lineage(spark):
     assert "Aggregate" not in plan
 
 
-def test_local_path_strips_the_scheme():
-    assert local_path("file:/tmp/a") == "/tmp/a"
-    assert local_path("file:///tmp/a") == "/tmp/a"
-
-
-def test_ship_by_value_accepts_a_module():
-    import corvid.sources.orc_tail as tail
-    ship_by_value(tail)
-
-
 def test_materialize_of_an_empty_result(spark):
     df = spark.range(10).where("id < 0").groupBy("id").count()
     written = materialize(df)

@@ -33,11 +33,19 @@ def test_row_numbers_newest_first(spark):
     assert got[2] == 1 and got[1] == 2 and {got[3], got[4]} == {1, 2} and got[5] == 1
 
 
-def test_pivot_with_explicit_dates(spark):
-    df = _fixture(spark)
-    got = {r.country: (r[1], r[2]) for r in S.confirmed_pivot(
-        df, [dt.date(2020, 3, 1), dt.date(2020, 3, 2)]).collect()}
-    assert got == {"X": (10, 35), "Y": (5, None)}
+def test_confirmed_by_date(spark):
+    got = {(r.country, r.snapshot_date.day): r.confirmed for r in S.confirmed_by_date(_fixture(spark)).collect()}
+    assert got == {("X", 1): 10, ("X", 2): 35, ("Y", 1): 5}
+
+
+def test_exact_quantiles_do_not_depend_on_exchange_reuse(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        df = spark.range(3_000_000).select((F.col("id") * 7919 % 3_000_000).alias("v"))
+        got = {r.probability: r.v for r in exact_quantiles(df, "v").collect()}
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert got == {p: round(p * 3_000_000) - 1 for p in got} and len(got) == 5
 
 
 def test_exact_quantiles_small(spark):
@@ -141,6 +149,7 @@ def test_spread_row_numbers_with_a_hot_group(spark):
 
 def test_crosstab_counts_pairs(spark, odd):
     df = spark.read.parquet(f"{odd}/case_snapshots.parquet")
-    tab = S.state_date_crosstab(df, "Veloria").collect()
-    total = sum(v for r in tab for k, v in r.asDict().items() if k != "state_snapshot_date")
-    assert total == df.where("country = 'Veloria'").count()
+    got = S.state_date_counts(df, "Veloria").collect()
+    own = df.where("country = 'Veloria'")
+    assert sum(r["count"] for r in got) == own.count()
+    assert len(got) == own.select("state", "snapshot_date").distinct().count()

@@ -1,53 +1,14 @@
 import sys
-from collections import Counter
 
-import pandas as pd
-
-from corvid.operators.udfs import partition_fold, register_flat_map, vectorized_map
-from corvid.plans import sequences, text
+from corvid.operators.udfs import partition_fold
+from corvid.plans import sequences
 from corvid.session import ship_by_value
 
-# The table function and fold helpers below run in Python workers; send them by value so
+# The fold helper below runs in Python workers; send it by value so
 # the tests pass from any working directory.
 ship_by_value(sys.modules[__name__])
 
 
-def test_vectorized_first_word_matches_native(spark, odd):
-    tweets = spark.read.parquet(f"{odd}/tweets.parquet")
-
-    def first_word(s: pd.Series) -> pd.Series:
-        return s.str.split(" ", n=1).str[0]
-
-    fw = vectorized_map(first_word, "string")
-    got = Counter(tuple(r) for r in tweets.select("tweet_id", fw("text").alias("first_word")).collect())
-    want = Counter(tuple(r) for r in text.tweet_first_words(tweets).collect())
-    assert got == want
-
-
-class SpaceWords:
-    def eval(self, text: str):
-        if text is None:
-            return
-        body = text.rstrip(" ")
-        if text == "":
-            parts = [""]
-        elif body == "":
-            parts = []
-        else:
-            parts = body.split(" ")
-        for i, w in enumerate(parts):
-            yield i, w
-
-
-def test_table_function_matches_native_split(spark, odd):
-    register_flat_map(spark, "space_words", SpaceWords, "position int, word string")
-    tweets = spark.read.parquet(f"{odd}/tweets.parquet")
-    got = spark.sql("SELECT t.tweet_id, w.position, w.word FROM {t} t, LATERAL space_words(t.text) w",
-                    t=tweets)
-    want = text.tweet_words(tweets)
-    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
-
-
 def _tally_characters(state, batch):
     for line in batch.column(0).to_pylist():
         if line.startswith(">"):
