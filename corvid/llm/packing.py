@@ -26,8 +26,8 @@ from corvid.tables import read_table
 CAPACITY = 2048
 # Pieces that one task packs together; about one sequence in a thousand stays part-empty for it.
 GROUP_PIECES = 8192
-# Words whose tokens a Python worker remembers (some 200 MB).
-REMEMBERED_WORDS = 800_000
+# Words whose tokens a Python worker remembers (some 150 MB).
+REMEMBERED_WORDS = 600_000
 END_ID = 0
 # ASCII punctuation, but no apostrophe, after a letter or digit at the end of a word.
 _TAIL = re.compile(rb"(?<=[A-Za-z0-9])[!-&(-/:-@\[-`{-~]+\Z")

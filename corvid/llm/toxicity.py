@@ -32,7 +32,7 @@ DECAY = 0.7
 LANDMARKS = 160
 THRESHOLD = 0.7
 # Labelled texts the machine is fitted on, at most; the choice is by hash of the id.
-TRAINING_TEXTS = 8000
+TRAINING_TEXTS = 5000
 
 # Five bits a letter: a-z, and five classes for the bytes of letters outside ASCII; 0 is no letter.
 _BYTES = np.arange(256)
@@ -56,7 +56,7 @@ def _letters(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     new = np.ones(len(first), bool)
     new[1:] = (size[1:] > 1) | (size[:-1] > 1) | (text[1:] != text[:-1])
     first = first[new]
-    ends = np.append(first[1:], count[-1])
+    ends = np.append(first[1:], count[-1])[:len(first)]
     left = np.repeat(ends, ends - first) - np.arange(count[-1])
     return codes[codes > 0], left, count[block.offsets]
 
@@ -215,13 +215,15 @@ def fit(texts: list[str], toxic: list[int], landmarks: int = LANDMARKS, rounds:
     if toxic.all() or not toxic.any():
         return flat
     read = list(blocks(pa.array(texts, pa.large_string()), NOT_SPACE))
-    parts, per_text = [_letters(b) for b in read], []
-    for letters, left, starts in parts:
+    per_text = []
+    for block in read:
+        letters, left, starts = _letters(block)
         begins = _begins(left)
         code, edges = windows(letters, left, begins), np.searchsorted(begins, starts)
         per_text += [np.unique(code[a:b]) for a, b in zip(edges[:-1], edges[1:])]
     own = np.flatnonzero(_distinct(read))
     bad, good = _marking_windows([per_text[i] for i in own], toxic[own]) if toxic[own].any() and not toxic[own].all() else ([], [])
+    del per_text
     if not len(bad):
         return flat
     random = np.random.default_rng(0)
