@@ -47,14 +47,18 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.remembered, self.known, self.stems = remembered, {}, {}
+        self.remembered = remembered
+        self.forget()
+
+    def forget(self) -> None:
+        """Free the memory of all words, so that a worker's next task has it."""
+        self.known, self.stems = {}, {}
 
     def learn(self, words: set[bytes]) -> None:
         """Remember the ids of ``words``. Punctuation after a word never joins it, and case does not
         matter, so the tokenizer only sees lower-case words without it."""
         if len(self.known) + len(words) > self.remembered:
-            self.known.clear()
-            self.stems.clear()
+            self.forget()
         new = {}
         for word in words:
             if word not in self.known:
@@ -113,6 +117,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], shared, capacity: int, end_id: in
                                  memoryview(part).cast("I").tolist() if with_ids else None))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[i] for r in rows], f.type) for i, f in enumerate(schema)], schema=schema)
+    tokenizer.forget()
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID,

@@ -1,7 +1,7 @@
 """Words of Arrow text columns: byte positions and 64-bit hashes, found with numpy.
 
 Operators that look at every word of a corpus read the UTF-8 buffer of an Arrow
-column directly, a few megabytes at a time, so no Python string is made per word.
+column directly, about a megabyte at a time, so no Python string is made per word.
 NULL texts count as empty.
 """
 
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 
 _BYTES = np.arange(256)
 LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
@@ -103,7 +103,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 def word_hashes(block: Block) -> np.ndarray:
     """A 64-bit hash of every word: a polynomial of its bytes, from one running sum over the block."""
     n = len(block.data)
-    up, down = _powers(1 << max(21, n.bit_length()))
+    up, down = _powers(1 << max(20, n.bit_length()))
     total = np.zeros(n + 1, np.uint64)
     np.cumsum(_LETTERS[block.data] * up[:n], out=total[1:])
     return mix((total[block.ends] - total[block.starts]) * down[block.starts] + (block.ends - block.starts).astype(np.uint64))
