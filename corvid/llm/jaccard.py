@@ -26,9 +26,10 @@ from corvid.llm.words import NOT_SPACE, Block, blocks, bundles, flat, mix, windo
 from corvid.session import materialize
 from corvid.tables import read_table
 
-# Documents of one part of a block; a product covers one part or two.
-BLOCK_DOCUMENTS = 256
-COLUMN_SLICE = 4096
+# Documents of one part of a block. A product covers one part or two, which takes about 150 MB;
+# smaller parts would send each document of a large group to more products.
+BLOCK_DOCUMENTS = 1024
+COLUMN_SLICE = 2048
 # Signatures that one task compares at once (about 100 MB).
 GROUP_SIGNATURES = 2_000_000
 
@@ -131,13 +132,13 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     rows, at = rows[keep], shared[at[keep]]
     order = np.argsort(at, kind="stable")
     rows, at = rows[order], at[order]
-    total = np.zeros((len(sets), len(sets)))
+    total = np.zeros((len(sets), len(sets)), np.int32)
     for first in range(0, int(at[-1]) + 1 if len(at) else 0, COLUMN_SLICE):
         a, b = np.searchsorted(at, [first, first + COLUMN_SLICE])
         part = np.zeros((len(sets), COLUMN_SLICE), np.float32)
         part[rows[a:b], at[a:b] - first] = 1
-        total += part @ part.T
-    return total.astype(np.int64)
+        total += (part @ part.T).astype(np.int32)
+    return total
 
 
 def spanning_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
