@@ -29,10 +29,10 @@ from corvid.tables import read_table
 
 WINDOW = 7
 DECAY = 0.7
-LANDMARKS = 160
+LANDMARKS = 120
 THRESHOLD = 0.7
 # Labelled texts the machine is fitted on, at most; the choice is by hash of the id.
-TRAINING_TEXTS = 5000
+TRAINING_TEXTS = 4000
 
 # Five bits a letter: a-z, and five classes for the bytes of letters outside ASCII; 0 is no letter.
 _BYTES = np.arange(256)
@@ -149,7 +149,7 @@ def _fit_linear(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float
 def _table(code: np.ndarray) -> np.ndarray:
     """The kernel's feature vectors of windows, one column each."""
     index, weight, norm = _spread(code)
-    table = np.zeros((1 << 15, len(code)))
+    table = np.zeros((1 << 15, len(code)), np.float32)
     np.add.at(table, (index, np.arange(len(code))[:, None]), weight / norm[:, None])
     table[0] = 0
     return table
@@ -235,7 +235,7 @@ def fit(texts: list[str], toxic: list[int], landmarks: int = LANDMARKS, rounds:
     keep = values > 1e-6 * values.max()
     project = vectors[:, keep] / np.sqrt(values[keep])
     features = lambda code: np.column_stack([_kernel(code, table) @ project, np.ones(len(code))])
-    against, x_bad = pick(good, 10_000), features(bad)
+    against, x_bad = pick(good, 6000), features(bad)
     for _ in range(rounds):
         x = np.concatenate([x_bad, features(against)])
         y = np.repeat([1.0, -1.0], [len(bad), len(against)])
@@ -246,7 +246,7 @@ def fit(texts: list[str], toxic: list[int], landmarks: int = LANDMARKS, rounds:
             index, weight, norm = _spread(good[i:i + 20_000])
             margin = (machine.weights[index] @ weight) / norm + machine.bias
             hard.append(good[i:i + 20_000][margin > -0.5])
-        against = np.unique(np.concatenate([against, pick(np.concatenate(hard), 10_000)]))
+        against = np.unique(np.concatenate([against, pick(np.concatenate(hard), 6000)]))
     worst = np.concatenate([machine.worst(b) for b in read])
     return _calibrate(machine, worst, toxic)
 
