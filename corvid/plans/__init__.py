@@ -4,7 +4,7 @@ Modules and their main jobs (each also has ``<name>_job(spark, root)`` over a ta
 
 * ``engagement``  course engagement ranking, chapter counts and lists, viewer progress, points
 * ``snapshots``   latest rows and totals, one newest row per region, row numbers, describe,
-                  crosstab, pivot, quantiles, sorted and top-k listings
+                  counts and sums by date, quantiles, sorted and top-k listings
 * ``text``        word count and corpus metrics, keyword ranking, token splits, tweet fields
 * ``logs``        log levels and dates: counts, salted counts, group sizes, lists, runs, extract
 * ``sequences``   character and symbol counts of sequence files

@@ -1,4 +1,4 @@
-"""File sources and sinks, and audits of ORC file layout.
+"""File sources and sinks.
 
 * ``files``      CSV (header strings, inferred, declared, headerless glob), text, ORC readers;
                  lossless CSV, ORC, ``(key,count)`` text and run-tagged CSV writers
