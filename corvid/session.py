@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -53,18 +54,27 @@ def ship_by_value(module) -> None:
     cloudpickle.register_pickle_by_value(module)
 
 
+def _on_one_machine(spark: SparkSession) -> bool:
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
     It is read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory). Jobs never fall back to a machine-local folder:
-    when neither is set, this raises and the caller must configure one.
+    checkpoint directory). When neither is set, a session that runs on one
+    machine gets a folder of its own; on a cluster this raises, because
+    executors would not see each other's files.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if root:
             spark.sparkContext.setCheckpointDir(root)
+    if not root and _on_one_machine(spark):
+        root = tempfile.mkdtemp(prefix="corvid-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
@@ -74,7 +84,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def has_checkpoint_root(spark: SparkSession) -> bool:
     """True when the session names a shared checkpoint folder."""
-    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
+    return _on_one_machine(spark) or bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
 
 
 def materialize(df):
