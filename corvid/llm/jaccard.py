@@ -30,8 +30,8 @@ from corvid.tables import read_table
 # smaller parts would send each document of a large group to more products.
 BLOCK_DOCUMENTS = 1024
 COLUMN_SLICE = 2048
-# Signatures that one task compares at once (about 100 MB).
-GROUP_SIGNATURES = 2_000_000
+# Signatures that one task compares at once (about 60 MB).
+GROUP_SIGNATURES = 500_000
 
 
 def grams(hashes: np.ndarray, n: int) -> np.ndarray:
@@ -137,7 +137,7 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
         a, b = np.searchsorted(at, [first, first + COLUMN_SLICE])
         part = np.zeros((len(sets), COLUMN_SLICE), np.float32)
         part[rows[a:b], at[a:b] - first] = 1
-        total += (part @ part.T).astype(np.int32)
+        np.add(total, part @ part.T, out=total, casting="unsafe")
     return total
 
 
@@ -145,12 +145,12 @@ def spanning_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> lis
     """Links among the sets that connect what all links connect."""
     size = np.array([len(s) for s in sets])
     common = overlaps(sets)
-    linked = 100 * common >= percent * (size[:, None] + size[None, :] - common)
     todo, links = set(range(len(sets))), []
     while todo:
         reached = [todo.pop()]
         for at in reached:
-            new = [int(i) for i in np.flatnonzero(linked[at]) if i in todo]
+            linked = 100 * common[at].astype(np.int64) >= percent * (size[at] + size - common[at])
+            new = [int(i) for i in np.flatnonzero(linked) if i in todo]
             todo.difference_update(new)
             reached += new
             links += [(int(ids[at]), int(ids[i])) for i in new]

@@ -52,30 +52,37 @@ class WordTokenizer:
 
     def forget(self) -> None:
         """Free the memory of all words, so that a worker's next task has it."""
-        self.known, self.stems = {}, {}
+        self.known = {b"": b""}
 
     def learn(self, words: set[bytes]) -> None:
         """Remember the ids of ``words``. Punctuation after a word never joins it, and case does not
         matter, so the tokenizer only sees lower-case words without it."""
-        if len(self.known) + len(words) > self.remembered:
+        new = words.difference(self.known)
+        if len(self.known) + len(new) > self.remembered:
             self.forget()
-        new = {}
-        for word in words:
-            if word not in self.known:
-                tail = None if b"<|" in word else _TAIL.search(word)
-                new[word] = (word[:tail.start()].lower(), tail[0]) if tail else (word, b"")
-        self._encode({part for parts in new.values() for part in parts} - self.stems.keys() - {b""})
-        self.stems[b""] = b""
-        for word, (stem, tail) in new.items():
-            self.known[word] = self.stems[stem] + self.stems[tail]
+            new = words
+        plain = [word for word in new if word.isalnum()]
+        stems, tails = [word.lower() for word in plain], []
+        for word in new.difference(plain):
+            tail = None if b"<|" in word else _TAIL.search(word)
+            plain.append(word)
+            stems.append(word[:tail.start()].lower() if tail else word)
+            tails.append(tail[0] if tail else b"")
+        self._encode(set(stems).union(tails).difference(self.known))
+        ids, first = self.known, len(stems) - len(tails)
+        ids.update(zip(plain[:first], map(ids.__getitem__, stems[:first])))
+        for word, stem, tail in zip(plain[first:], stems[first:], tails):
+            if tail:
+                ids[word] = ids[stem] + ids[tail]
 
     def _encode(self, parts: set[bytes]) -> None:
         """Plain words are encoded many at a time: each ends with the one token that closes a word."""
         plain, other = [], []
         for part in parts:
-            (plain if part.decode().isalpha() else other).append(part)
+            text = part.decode()
+            (plain if text.isalpha() else other).append((part, text))
         lines = [plain[i:i + 1000] for i in range(0, len(plain), 1000)]
-        coded = self.tokenizer.encode_batch_fast([b" ".join(line).decode() for line in lines], add_special_tokens=False)
+        coded = self.tokenizer.encode_batch_fast([" ".join([text for _, text in line]) for line in lines], add_special_tokens=False)
         for line, code in zip(lines, coded):
             ids = np.array(code.ids, "<u4")
             ends = np.flatnonzero(self.closes[ids]) + 1
@@ -83,10 +90,10 @@ class WordTokenizer:
                 other += line
                 continue
             data, at = ids.tobytes(), 0
-            for part, end in zip(line, (4 * ends).tolist()):
-                self.stems[part], at = data[at:end], end
-        for part, code in zip(other, self.tokenizer.encode_batch_fast([p.decode() for p in other], add_special_tokens=False)):
-            self.stems[part] = np.array(code.ids, "<u4").tobytes()
+            for (part, _), end in zip(line, (4 * ends).tolist()):
+                self.known[part], at = data[at:end], end
+        for (part, _), code in zip(other, self.tokenizer.encode_batch_fast([text for _, text in other], add_special_tokens=False)):
+            self.known[part] = np.array(code.ids, "<u4").tobytes()
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of each UTF-8 text."""
