@@ -38,8 +38,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Tokenize what is left and give each piece its place in sequences of 2048 tokens."""
-    return packing.pack(packing.tokenized_pieces(docs, packing.tokenizer_file(), with_ids=False))
+    """Tokenize what is left and pack it into sequences of 2048 tokens."""
+    return packing.pack(packing.tokenized_pieces(docs, packing.tokenizer_file()))
 
 
 STAGES = [
@@ -52,7 +52,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """The place of every kept document of ``root`` in training sequences."""
+    """The packed sequences of all kept documents of ``root``: token ids, piece by piece, and their places."""
     docs = read_table(spark, root, "documents")
     for name, stage in STAGES:
         path = scratch_path(spark, name.replace(" ", "-"))

@@ -115,15 +115,18 @@ def _pieces(batches: Iterator[pa.RecordBatch], shared, capacity: int, end_id: in
     for batch in batches:
         names = batch.column(0).to_pylist()
         for block in blocks(batch.column(1), NOT_SPACE, lower=False):
-            rows = []
+            rows, parts = [], []
             for i, ids in enumerate(tokenizer.encode([block.text(i) for i in range(len(block))])):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
-                    rows.append((names[block.first + i], piece, at // 4, len(part) // 4, zlib.crc32(part),
-                                 memoryview(part).cast("I").tolist() if with_ids else None))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[i] for r in rows], f.type) for i, f in enumerate(schema)], schema=schema)
+                    rows.append((names[block.first + i], piece, at // 4, len(part) // 4, zlib.crc32(part)))
+                    parts.append(part)
+            columns = [pa.array(column, f.type) for column, f in zip(zip(*rows), schema)]
+            if with_ids:
+                edges = np.concatenate([[0], np.cumsum([r[3] for r in rows])])
+                columns.append(pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(np.frombuffer(b"".join(parts), "<i4"))))
+            yield pa.RecordBatch.from_arrays(columns, schema=schema)
     tokenizer.forget()
 
 
