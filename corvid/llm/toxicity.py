@@ -31,6 +31,8 @@ WINDOW = 7
 DECAY = 0.7
 LANDMARKS = 120
 THRESHOLD = 0.7
+# How much more often a window that marks toxic texts stands in them than in harmless ones, at least.
+TIMES_AS_OFTEN = 10
 # Labelled texts the machine is fitted on, at most; the choice is by hash of the id.
 TRAINING_TEXTS = 4000
 
@@ -187,13 +189,23 @@ def _distinct(blocks_: list[Block]) -> np.ndarray:
 
 
 def _marking_windows(per_text: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Windows that stand only in toxic texts, and in more of them than chance explains; windows of the others."""
-    good = np.unique(np.concatenate([t for t, b in zip(per_text, toxic) if not b]))
-    bad, times = np.unique(np.concatenate([t for t, b in zip(per_text, toxic) if b]), return_counts=True)
-    _, everywhere = np.unique(np.concatenate(per_text), return_counts=True)
-    by_chance = np.bincount(everywhere) * toxic.mean() ** np.arange(everywhere.max() + 1)
+    """Windows that mark toxic texts, and the other windows of harmless ones.
+
+    A marking window stands in toxic texts at many times the rate of harmless ones and more often
+    than chance explains. Harmless texts may quote it, as long as a text that holds it is toxic
+    with a probability of ``THRESHOLD`` or more, at the low end of what the counts allow.
+    """
+    code, at, total = np.unique(np.concatenate(per_text), return_inverse=True, return_counts=True)
+    bad = np.bincount(at[np.repeat(toxic, [len(t) for t in per_text])], minlength=len(code))
+    good, share = total - bad, toxic.mean()
+    by_chance = np.bincount(total) * share ** np.arange(total.max() + 1)
     least = max(2, int(np.argmax(np.cumsum(by_chance[::-1])[::-1] < 1)))
-    return bad[(times >= least) & ~np.isin(bad, good, assume_unique=True)], good
+    # How far the texts of a window are from an even draw; n toxic ones and no other give n * log(1 / share).
+    evidence = (bad * np.log(np.maximum(bad, 1) / total / share) + good * np.log(np.maximum(good, 1) / total / (1 - share)))
+    lowest = (bad + 2 - 2 * np.sqrt(bad * good / total + 1)) / (total + 4)  # Wilson's bound, two standard errors
+    marks = ((evidence > (least - 0.5) * np.log(1 / share)) & ((good == 0) | (lowest >= THRESHOLD))
+             & (bad * (1 - share) >= TIMES_AS_OFTEN * good * share))
+    return code[marks], code[~marks & (good > 0)]
 
 
 def _disguised(code: np.ndarray, random: np.random.Generator) -> np.ndarray:
