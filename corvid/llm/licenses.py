@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache, partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -28,26 +29,78 @@ PHRASES = (
     ("cc-by-nc", "cc by nc"),
 )
 
-# License notices and permission texts. <<var>> stands for up to 12 words of the licensor's own,
-# <<beginOptional>> ... <<endOptional>> for wording that may be missing.
+# <<var>> stands for up to 12 words of the licensor's own, <<beginOptional>> ... <<endOptional>> for
+# wording that may be missing.
+_MIT = """
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files <<beginOptional>>(the "Software")<<endOptional>>, to deal in the Software without restriction,
+including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following
+conditions: The above copyright notice and this permission notice <<beginOptional>>(including the next
+paragraph)<<endOptional>> shall be included in all copies or substantial portions of the Software.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL <<var>> BE
+LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+_ISC = """
+Permission to use, copy, modify, and<<beginOptional>>/or<<endOptional>> distribute this software for any purpose with
+or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all
+copies. THE SOFTWARE IS PROVIDED "AS IS" AND <<var>> DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL <<var>> BE LIABLE FOR ANY SPECIAL, DIRECT,
+INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
+ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
+THIS SOFTWARE."""
+_BSD = """
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met: <<beginOptional>>1.<<endOptional>> Redistributions of source code must retain the above
+copyright notice, this list of conditions and the following disclaimer. <<beginOptional>>2.<<endOptional>>
+Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+<<beginOptional>><<beginOptional>>3.<<endOptional>> Neither the name of <<var>> nor the names of
+<<beginOptional>>its<<endOptional>> contributors may be used to endorse or promote products derived from this software
+without specific prior written permission.<<endOptional>> THIS SOFTWARE IS PROVIDED BY <<var>> "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
+PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL <<var>> BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR
+PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR
+TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE
+POSSIBILITY OF SUCH DAMAGE."""
+_APACHE = """
+Licensed under the Apache License, Version 2.0 <<beginOptional>>(the "License")<<endOptional>><<beginOptional>>; you may not
+use this file except in compliance with the License. You may obtain a copy of the License at
+http<<beginOptional>>s<<endOptional>>://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in
+writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY
+KIND, either express or implied. See the License for the specific language governing permissions and limitations under the
+License.<<endOptional>>"""
+_MPL = """
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0<<beginOptional>>. If a copy of the MPL was
+not distributed with this file, You can obtain one at <<var>> mozilla.org/MPL/2.0<<endOptional>>"""
+_GPL = """ the <<beginOptional>>terms of the<<endOptional>> GNU General Public License<<beginOptional>> as published by
+the Free Software Foundation<<endOptional>>, <<beginOptional>>either<<endOptional>> version {version}<<beginOptional>> of the
+License<<endOptional>><<beginOptional>>, or (at your option) any later version<<endOptional>><<beginOptional>>. This <<var>>
+is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details<<endOptional>>"""
+_CREATIVE_COMMONS = """
+Licensed under <<beginOptional>>a<<endOptional>><<beginOptional>>the<<endOptional>> <<beginOptional>>terms of the<<endOptional>>
+Creative Commons Attribution {terms} {versions} <<beginOptional>>International<<endOptional>>
+<<beginOptional>>Unported<<endOptional>> <<beginOptional>>Generic<<endOptional>> <<beginOptional>>Public<<endOptional>> License"""
+_VERSIONS = "".join(f"<<beginOptional>>{v}<<endOptional>>" for v in ("4.0", "3.0", "2.5", "2.0", "1.0"))
+_NON_COMMERCIAL = ("NonCommercial", "Non-Commercial")
+_SHARE_ALIKE = ("ShareAlike", "Share-Alike")
+_NO_DERIVATIVES = ("NoDerivatives", "NoDerivs", "No-Derivatives", "No-Derivs", "No Derivative Works")
+# The terms of each Creative Commons license in the spellings in use.
+_TERMS = {
+    "cc-by": [()], "cc-by-nc": [_NON_COMMERCIAL], "cc-by-sa": [_SHARE_ALIKE], "cc-by-nd": [_NO_DERIVATIVES],
+    "cc-by-nc-sa": [_NON_COMMERCIAL, _SHARE_ALIKE], "cc-by-nc-nd": [_NON_COMMERCIAL, _NO_DERIVATIVES],
+}
+
+# Whole license texts and notices. A notice may end where it has named its license.
 TEMPLATES = (
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files <<beginOptional>>(the \"Software\")<<endOptional>>, to deal in "
-            "<<var>> without restriction"),
-    ("isc", "Permission to use, copy, modify, and<<beginOptional>>/or<<endOptional>> distribute this software for "
-            "any purpose with or without fee is hereby granted"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-            "<<beginOptional>>provided that the following conditions are met<<endOptional>>"),
-    ("apache-2", "Licensed under the Apache License, Version 2.0 <<beginOptional>>(the \"License\")<<endOptional>>"),
-    ("gpl-3", "Licensed under the <<beginOptional>>terms of the<<endOptional>> GNU General Public License"
-              "<<beginOptional>> as published by the Free Software Foundation<<endOptional>>, "
-              "<<beginOptional>>either<<endOptional>> version 3"),
-    ("gpl-2", "Licensed under the <<beginOptional>>terms of the<<endOptional>> GNU General Public License"
-              "<<beginOptional>> as published by the Free Software Foundation<<endOptional>>, "
-              "<<beginOptional>>either<<endOptional>> version 2"),
-    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("cc-by", "Licensed under <<beginOptional>>a<<endOptional>> Creative Commons Attribution "
-              "<<var>> International License"),
+    ("mit", _MIT), ("isc", _ISC), ("bsd", _BSD), ("apache-2", _APACHE), ("mpl-2", _MPL),
+    *((f"gpl-{version}", begin + _GPL.format(version=version)) for version in (2, 3) for begin in (
+        "Licensed under", "free software: you can redistribute it and/or modify it under")),
+    *((label, _CREATIVE_COMMONS.format(terms=" ".join(terms), versions=_VERSIONS)) for label, parts in _TERMS.items()
+      for terms in product(*filter(None, parts))),
 )
 REPLACED_WORDS = 12
 SCHEMA = "n_words long, places array<struct<kind:string,label:string,first:int,last:int>>"
