@@ -101,12 +101,25 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_hashes(block: Block) -> np.ndarray:
-    """A 64-bit hash of every word: a polynomial of its bytes, from one running sum over the block."""
-    n = len(block.data)
-    up, down = _powers(1 << max(20, n.bit_length()))
+    """A 64-bit hash of every word: a polynomial of its bytes, from running sums over stretches of about a
+    megabyte, so that a very long text needs little more memory than a short one."""
+    hashes = np.empty(len(block.starts), np.uint64)
+    first = 0
+    while first < len(hashes):
+        base = block.starts[first]
+        last = max(first + 1, int(np.searchsorted(block.ends, base + BLOCK_BYTES, "right")))
+        hashes[first:last] = _stretch_hashes(block.data[base:block.ends[last - 1]], block.starts[first:last] - base,
+                                             block.ends[first:last] - base)
+        first = last
+    return hashes
+
+
+def _stretch_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    n = len(data)
+    up, down = _powers(1 << max(20, (n - 1).bit_length()))
     total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_LETTERS[block.data] * up[:n], out=total[1:])
-    return mix((total[block.ends] - total[block.starts]) * down[block.starts] + (block.ends - block.starts).astype(np.uint64))
+    np.cumsum(_LETTERS[data] * up[:n], out=total[1:])
+    return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
