@@ -31,10 +31,11 @@ SPECIAL_JOBS = (
     "text-to-tagged-csv", "cell-record-normalize", "latest-snapshot-totals",
     "csv-to-encrypted-orc", "orc-to-decrypted-csv", "contacts-header-csv-load",
     "profile-json-load", "snapshot-csv-load", "profiles-over-age", "keyword-ranking", "phone-encrypt",
+    "country-case-trend", "site-busy-hours", "tweet-csv-to-table", "hashtag-daily-counts",
 )
 
 # Options that are passed on to every job with a parameter of that name.
-PARAMETERS = {"country": str, "threshold": int, "min_age": float, "word": str, "prefix": str, "k": int,
+PARAMETERS = {"country": str, "threshold": int, "min_age": float, "word": str, "prefix": str, "k": int, "gap": float, "year": int,
               "relative_error": float}
 
 
@@ -66,8 +67,9 @@ def folder_jobs() -> dict:
 
 
 def _run(args) -> DataFrame | None:
-    from corvid.plans import contacts, engagement, logs, profiles, records, snapshots, text
+    from corvid.plans import contacts, engagement, logs, profiles, records, snapshots, text, tweets
     from corvid.sources.tagged import text_to_tagged_csv
+    from corvid.streaming.hashtag_counts import start_hashtag_counts
     from corvid.streaming.log_extract import start_log_extract
 
     spark = _session(args)
@@ -102,6 +104,15 @@ def _run(args) -> DataFrame | None:
                                   available_now=args.once)
         query.awaitTermination()
         return None
+    if job == "hashtag-daily-counts":
+        start_hashtag_counts(spark, src, out, args.checkpoint, available_now=args.once).awaitTermination()
+        return None
+    if job == "tweet-csv-to-table":
+        return tweets.tweets_from_csv(spark, src)
+    if job == "country-case-trend":
+        return snapshots.country_case_trend_job(spark, src, csv_path=args.csv)
+    if job == "site-busy-hours":
+        return records.site_busy_hours_job(spark, src, rejects=args.rejects)
     if job == "text-to-tagged-csv":
         text_to_tagged_csv(spark, src, out)
         return None
@@ -150,6 +161,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--output", help="where the job writes its result")
     p.add_argument("--views-csv", help="glob of headerless view-log CSV files")
     p.add_argument("--csv", help="snapshot CSV files with a header")
+    p.add_argument("--rejects", help="where records that do not count are written with the reason")
     p.add_argument("--stop-words", help="text file of stop words, one per line")
     for name, kind in PARAMETERS.items():
         p.add_argument(f"--{name.replace('_', '-')}", type=kind, help="passed to jobs with this parameter")

@@ -16,6 +16,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from corvid.session import materialize
+
 DEFAULT_PROBABILITIES = (0.25, 0.5, 0.75, 0.9, 0.95)
 
 # Parts that exact quantiles deal the distinct values into.
@@ -53,15 +55,14 @@ def exact_quantiles(df: DataFrame, value: str, probs=DEFAULT_PROBABILITIES,
                     buckets: int = BUCKETS, out: str | None = None) -> DataFrame:
     """One row per probability p: the value at 1-based rank ceil(p*N) of the non-null values.
 
-    Empty input gives NULL values. The buckets' limits come from one pass of the
-    quantile sketch and are fixed before the values are dealt, so every use of a
-    bucket means the same values.
+    Empty input gives NULL values. The distinct values are written once with their counts. The buckets'
+    limits come from one pass of the quantile sketch over them, so buckets hold about as many distinct values
+    each, even where a few values make up most rows.
     """
     out = out or value
-    counted = (df.where(F.col(value).isNotNull())
-               .groupBy(value).agg(F.count(F.lit(1)).alias("__c")))
+    counted = materialize(df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("__c")))
     shares = [i / buckets for i in range(1, buckets)] or [0.5]
-    limits = sorted(set(df.agg(F.percentile_approx(value, shares, MIN_ACCURACY)).first()[0] or []))
+    limits = sorted(set(counted.agg(F.percentile_approx(value, shares, MIN_ACCURACY)).first()[0] or []))
     kind = df.schema[value].dataType
     # The number of limits below a value, found by position in the sorted list.
     above = F.array_position(F.transform(F.array(*[F.lit(x).cast(kind) for x in limits]),

@@ -1,15 +1,18 @@
-"""View activity calendars: per viewer and chapter, a nested map month -> day -> views.
+"""When viewers watch: sessions, and calendars of a nested map month -> day -> views.
 
-Each row holds at most one year's months and days, so the nested maps stay
-small whatever the data size; a heavy viewer is spread over its chapters.
+A calendar row holds at most one year's months and days, so the nested maps stay
+small whatever the data size; a heavy viewer is spread over its chapters, or over time.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.functions.maps import nested_map_upsert
+from corvid.operators.ordered import time_sessions
 from corvid.tables import read_table
 
 # English month names, January first, as the calendar's outer keys.
@@ -17,6 +20,24 @@ MONTH_NAMES = ("January", "February", "March", "April", "May", "June", "July", "
                "September", "October", "November", "December")
 
 
+# Minutes without a view that end a session.
+SESSION_GAP = 30
+
+
+def viewing_sessions(views: DataFrame, gap: float = SESSION_GAP) -> DataFrame:
+    """Each viewer's sessions: views with at most ``gap`` minutes from one to the next.
+
+    Views without a time drop out and exactly repeated rows count once. Late rows belong where their
+    time puts them; a session may be of any length. ``chapters`` counts distinct chapters that are not NULL.
+    """
+    timed = views.where(F.col("viewed_at").isNotNull()).select("user_id", "chapter_id", "viewed_at").distinct()
+    per_chapter = (time_sessions(timed, "user_id", "viewed_at", timedelta(minutes=gap))
+                   .groupBy("user_id", "started_at", "chapter_id")
+                   .agg(F.max("viewed_at").alias("ended_at"), F.count("*").alias("views")))
+    return per_chapter.groupBy("user_id", "started_at").agg(
+        F.max("ended_at").alias("ended_at"), F.sum("views").alias("views"), F.count("chapter_id").alias("chapters"))
+
+
 def view_calendar(views: DataFrame) -> DataFrame:
     """(user_id, chapter_id, calendar map<month, map<day, views>>) for timed views.
 
@@ -56,3 +77,18 @@ def nested_map_upsert_job(spark: SparkSession, root: str, months: tuple[str, ...
                           day: str = "11", value: int = 1) -> DataFrame:
     """View calendars with ``day`` set to ``value`` inside each listed month that is present."""
     return mark_day(view_calendar(read_table(spark, root, "chapter_views")), list(months), day, value)
+
+
+def viewing_sessions_job(spark: SparkSession, root: str, gap: float = SESSION_GAP) -> DataFrame:
+    """Viewing sessions of the view log, ended by ``gap`` minutes without a view."""
+    return viewing_sessions(read_table(spark, root, "chapter_views"), gap)
+
+
+VIEWING_SESSIONS_SQL = """
+WITH v AS (SELECT DISTINCT user_id, chapter_id, viewed_at FROM chapter_views WHERE viewed_at IS NOT NULL),
+o AS (SELECT *, viewed_at > lag(viewed_at) OVER (PARTITION BY user_id ORDER BY viewed_at) + INTERVAL 30 MINUTE AS opens FROM v),
+s AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY viewed_at) AS session FROM o)
+SELECT user_id, min(viewed_at) AS started_at, max(viewed_at) AS ended_at, count(*) AS views,
+       count(DISTINCT chapter_id) AS chapters
+FROM s GROUP BY user_id, session
+"""

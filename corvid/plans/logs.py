@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from corvid.functions.text import log_date, log_level
 from corvid.operators.aggregates import salted_count, with_group_count
+from corvid.operators.ordered import latest_above
 from corvid.tables import read_table
 
 # Marker the extraction job looks for by default (case-sensitive).
@@ -56,6 +57,50 @@ def lines_with_marker(lines: DataFrame, marker: str = DEFAULT_MARKER,
     return lines.where(F.col(line_col).contains(marker)).select(F.col(line_col).alias("line"))
 
 
+LEVELS = ("WARN", "ERROR", "INFO", "DEBUG", "FATAL", "TRACE")
+_WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
+_MONTHS = ("january", "february", "march", "april", "may", "june", "july", "august", "september", "october",
+           "november", "december")
+DEFAULT_YEAR = 2024
+
+# Space, tab, carriage return and no-break space.
+_BLANKS = " \t\r\u00A0"
+# level : weekday day month HHMM, then the rest of the line, if the time ends there.
+_ENTRY = (r"(?is)\A[{b}]*({levels})[{b}]*:[{b}]*(?:{weekdays})[{b}]+([0-9]{{1,2}})[{b}]+({months})[{b}]+"
+          r"([0-9]{{2}})([0-9]{{2}})(\z|[{b}:].*)").format(
+    b=_BLANKS, levels="|".join(LEVELS), weekdays="|".join(_WEEKDAYS), months="|".join(_MONTHS))
+
+
+def event_table(lines: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """One row per log entry: its time, level, message and the lines below it up to the next entry.
+
+    A line is an entry if it starts with a level, a colon, a weekday, a day, a month and a time that form a
+    possible date of ``year``. Other lines belong to the nearest entry above them in their file; those
+    that hold more than blanks make up its ``trace``, in file order. Lines above a file's first entry give no row. A file
+    of any length is spread over many tasks.
+    """
+    line = F.col("line")
+
+    def field(number: int) -> F.Column:
+        return F.regexp_extract(line, _ENTRY, number)
+
+    month = F.array_position(F.array(*[F.lit(m) for m in _MONTHS]), F.lower(field(3)))
+    date = F.try_to_date(F.concat_ws("-", F.lit(f"{year:04d}"), month.cast("string"), field(2)), "y-M-d")
+    hour, minute = F.try_to_number(field(4), F.lit("99")), F.try_to_number(field(5), F.lit("99"))
+    at = F.when((hour < 24) & (minute < 60), date.cast("timestamp_ntz") + F.make_dt_interval(hours=hour.cast("int"), mins=minute.cast("int")))
+    message = F.trim(F.regexp_replace(F.trim(field(6), F.lit(_BLANKS)), r"\A:", ""), F.lit(_BLANKS))
+    fields = F.struct("line_id", at.alias("logged_at"), F.upper(field(1)).alias("level"), message.alias("message"))
+    parsed = lines.select("line_id", "source_file", "line_no", "line", F.when(line.rlike(_ENTRY), fields).alias("entry"))
+    parsed = parsed.withColumn("entry", F.when(F.col("entry.logged_at").isNotNull(), F.col("entry")))
+
+    owned = latest_above(parsed, "source_file", "line_no", "line_id", F.col("entry.line_id"), "owner").where("owner is not null")
+    below = F.col("entry").isNull() & (F.trim("line", F.lit(_BLANKS)) != "")
+    trace = F.sort_array(F.collect_list(F.when(below, F.struct("line_no", "line_id", "line"))))
+    return (owned.groupBy(F.col("owner").alias("line_id"), "source_file")
+            .agg(F.max("entry").alias("entry"), trace.alias("lines"))
+            .select("line_id", "source_file", "entry.logged_at", "entry.level", "entry.message", F.col("lines.line").alias("trace")))
+
+
 # ---------------------------------------------------------------- table-folder jobs
 
 
@@ -97,6 +142,11 @@ def log_extract_job(spark: SparkSession, root: str, marker: str = DEFAULT_MARKER
     return kept
 
 
+def log_event_table_job(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Entries of the log table with time, level, message and attached lines."""
+    return event_table(_logs(spark, root), year)
+
+
 # ---------------------------------------------------------------- SQL statements of the results
 
 _LEVEL_SQL = "split_part(line, ':', 1)"
@@ -115,3 +165,22 @@ WITH s AS (SELECT {_LEVEL_SQL} AS level, count(*) AS size FROM log_lines GROUP B
 SELECT level, size, (SELECT count(*) FROM s) AS groups FROM s
 """
 LOG_EXTRACT_SQL = "SELECT line FROM log_lines WHERE contains(line, 'AUDIT-7Q')"
+
+_BLANK_CLASS = "[ \\t\\r\u00A0]"
+LOG_EVENT_TABLE_SQL = f"""
+WITH p AS (
+  SELECT line_id, source_file, line_no, line, regexp_extract(line,
+    '(?is)^{_BLANK_CLASS}*({"|".join(LEVELS)}){_BLANK_CLASS}*:{_BLANK_CLASS}*(?:{"|".join(_WEEKDAYS)}){_BLANK_CLASS}+([0-9]{{1,2}})'
+    || '{_BLANK_CLASS}+({"|".join(_MONTHS)}){_BLANK_CLASS}+([0-9]{{4}})($|[ \\t\\r\u00A0:].*$)',
+    ['level', 'day', 'month', 'clock', 'rest']) AS e FROM log_lines),
+t AS (
+  SELECT *, CASE WHEN e.level <> '' THEN TRY_STRPTIME('{DEFAULT_YEAR} ' || e.month || ' ' || e.day || ' ' || e.clock, '%Y %B %d %H%M') END AS logged_at
+  FROM p),
+o AS (
+  SELECT *, last_value(CASE WHEN logged_at IS NOT NULL THEN line_id END IGNORE NULLS) OVER (
+    PARTITION BY source_file ORDER BY line_no, line_id) AS owner FROM t)
+SELECT owner AS line_id, source_file, max(logged_at) AS logged_at, max(upper(e.level)) FILTER (logged_at IS NOT NULL) AS level,
+       max(trim(regexp_replace(trim(e.rest, '{_BLANKS}'), '^:', ''), '{_BLANKS}')) FILTER (logged_at IS NOT NULL) AS message,
+       coalesce(list(line ORDER BY line_no, line_id) FILTER (logged_at IS NULL AND trim(line, '{_BLANKS}') <> ''), []) AS trace
+FROM o WHERE owner IS NOT NULL GROUP BY owner, source_file
+"""

@@ -12,6 +12,9 @@ from corvid.tables import read_table
 # numbers and numeric strings can both be recognised.
 PROFILE_FIELDS = "name STRING, age STRING"
 
+# Name in the element that is put after each profile to see where the profile ends.
+_LAST = "corvid-end"
+
 # A decimal number, optionally signed, with an optional fraction and exponent.
 _NUMBER = r"\A\s*-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z"
 
@@ -19,10 +22,12 @@ _NUMBER = r"\A\s*-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z"
 def parse_profiles(df: DataFrame, body_col: str = "body") -> DataFrame:
     """Rows whose body is a JSON object, with ``name`` and the numeric ``age`` (or NULL)."""
     body = F.trim(F.col(body_col), F.lit(" \t\r\n"))
-    # As the only element of a list, the body must be one whole object: no text may follow it.
-    one = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<struct<{PROFILE_FIELDS.replace(' STRING', ':STRING')}>>",
-                      {"allowSingleQuotes": "false"})
-    parsed = F.when(body.startswith("{") & (F.size(one) == 1), F.get(one, F.lit(0)))
+    # In a list with a known last element, the body must be one whole object: any text after it would
+    # end the list early, add elements or break it.
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit(f',{{"name":"{_LAST}"}}]')),
+                         f"array<struct<{PROFILE_FIELDS.replace(' STRING', ':STRING')}>>", {"allowSingleQuotes": "false"})
+    whole = body.startswith("{") & (F.size(listed) == 2) & (F.get(listed, F.lit(1))["name"] == _LAST)
+    parsed = F.when(whole, F.get(listed, F.lit(0)))
     out = df.select("line_id", parsed.alias("p")).where(F.col("p").isNotNull())
     age_text = F.col("p.age")
     age = F.when(age_text.rlike(_NUMBER), F.trim(age_text).cast("double"))

@@ -42,6 +42,27 @@ def normalize_records(records: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame
     )
 
 
+def with_rejection(records: DataFrame) -> DataFrame:
+    """``records`` with ``rejected``: why a record has no site or time ('cell id', 'event time'), or NULL if it has both."""
+    return records.withColumn("rejected", F.when(decode_cell_id_strict(F.col("cell_id")).isNull(), "cell id").when(
+        compact_time_to_epoch(F.col("event_time"), "UTC").isNull(), "event time"))
+
+
+def site_busy_hours(records: DataFrame) -> DataFrame:
+    """Per site and day: records, bytes, and the hour with the most bytes, the earliest on a tie.
+
+    ``records`` must hold usable records only (see ``with_rejection``). Days and hours are those written in the
+    event time; NULL bytes count as 0. Each hour is summed first, so a busy site sends one row per hour and task.
+    """
+    time = F.col("event_time")
+    hours = records.groupBy(
+        F.floor(F.col("cell_id").cast("bigint") / 256).alias("site"), F.to_date(F.substring(time, 1, 8), "yyyyMMdd").alias("day"),
+        F.substring(time, 9, 2).cast("int").alias("hour")).agg(F.count("*").alias("records"), F.sum(F.coalesce("bytes_down", F.lit(0))).alias("bytes"))
+    best = F.max(F.struct("bytes", (-F.col("hour")).alias("earliest")))
+    return hours.groupBy("site", "day").agg(F.sum("records").alias("records"), F.sum("bytes").alias("bytes"), best.alias("best")).select(
+        "site", "day", "records", "bytes", (-F.col("best.earliest")).alias("busy_hour"), F.col("best.bytes").alias("busy_hour_bytes"))
+
+
 def _records(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "cell_records")
 
@@ -72,6 +93,14 @@ def cell_record_normalize_job(spark: SparkSession, root: str, output: str | None
     return normalized
 
 
+def site_busy_hours_job(spark: SparkSession, root: str, rejects: str | None = None) -> DataFrame:
+    """Busiest hours per site and day; with ``rejects``, records that do not count are written there with the reason."""
+    judged = with_rejection(_records(spark, root))
+    if rejects:
+        judged.where(F.col("rejected").isNotNull()).write.mode("overwrite").parquet(rejects)
+    return site_busy_hours(judged.where(F.col("rejected").isNull()))
+
+
 # ---------------------------------------------------------------- SQL statements of the results
 # Strict ids and compact times can be stated directly; the classic-converter id
 # conversion is checked against the same arithmetic written out below.
@@ -125,3 +154,15 @@ SELECT record_id,
        {_EPOCH_SQL} AS epoch_seconds, bytes_down
 FROM h
 """
+
+SITE_BUSY_HOURS_SQL = """
+WITH r AS (
+  SELECT CAST(cell_id AS BIGINT) // 256 AS site, try_strptime(event_time, '%Y%m%d%H%M%S') AS moment, coalesce(bytes_down, 0) AS bytes
+  FROM cell_records WHERE regexp_full_match(cell_id, '[0-9]{1,10}') AND CAST(cell_id AS BIGINT) < 4294967296
+    AND regexp_full_match(event_time, '[0-9]{14}') AND try_strptime(event_time, '%Y%m%d%H%M%S') IS NOT NULL),
+h AS (SELECT site, CAST(moment AS DATE) AS day, hour(moment) AS hour, count(*) AS records, CAST(sum(bytes) AS BIGINT) AS bytes FROM r GROUP BY ALL),
+b AS (SELECT *, row_number() OVER (PARTITION BY site, day ORDER BY bytes DESC, hour) AS place FROM h)
+SELECT site, day, CAST(sum(records) AS BIGINT) AS records, CAST(sum(bytes) AS BIGINT) AS bytes,
+       CAST(max(hour) FILTER (place = 1) AS INTEGER) AS busy_hour, max(bytes) FILTER (place = 1) AS busy_hour_bytes
+FROM b GROUP BY site, day
+"""

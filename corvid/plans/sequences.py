@@ -1,4 +1,4 @@
-"""Character frequencies of sequence files (header lines start with '>')."""
+"""Frequencies of characters and substrings in sequence files (header lines start with '>')."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.functions.text import characters, space_tokens
+from corvid.operators.substrings import CountSubstrings
+from corvid.session import materialize
 from corvid.tables import read_table
 
 # Symbol counted once for any token that holds '>'.
@@ -37,6 +39,31 @@ def symbol_counts(lines: DataFrame, marker: str = DEFAULT_MARKER, line_col: str
             .groupBy("symbol").agg(F.count(F.lit(1)).alias("count")))
 
 
+# Lines of a file that one task counts together.
+LINES_PER_RANGE = 100_000
+
+
+def kmer_counts(lines: DataFrame, k: int = 6, lines_per_range: int = LINES_PER_RANGE) -> DataFrame:
+    """How often each stretch of ``k`` bases A, C, G and T occurs, whatever its case.
+
+    Stretches run on across line breaks, but not across records, which headers open. Blanks around a
+    line are not part of it. Files are cut into ranges of lines, so that one long record is counted by many
+    tasks; the ends of the ranges are then counted in order, which adds the stretches across their borders.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    line = F.col("line")
+    header = line.startswith(">")
+    pieces = lines.select(F.col("source_file").alias("owner"), F.floor(F.col("line_no") / lines_per_range).alias("part"), "line_no", "line_id",
+                          F.when(header, "").otherwise(F.upper(F.trim(line, F.lit(" \t\r")))).alias("piece"), header.alias("opens"))
+    ranges = pieces.asTable().partitionBy("owner", "part").orderBy("line_no", "line_id")
+    counted = materialize(CountSubstrings(ranges, F.lit(k), F.lit("ACGT")))
+    borders = counted.where("ends is not null").select("owner", "part", F.col("ends").alias("piece"), F.lit(False).alias("opens"))
+    across = CountSubstrings(borders.asTable().partitionBy("owner").orderBy("part"), F.lit(k), F.lit("ACGT"))
+    return (counted.select("substring", "count").union(across.select("substring", "count")).where("substring is not null")
+            .groupBy(F.col("substring").alias("kmer")).agg(F.sum("count").alias("count")))
+
+
 def base_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Character counts of the sequence lines, headers skipped."""
     return base_counts(read_table(spark, root, "sequence_lines"))
@@ -47,6 +74,11 @@ def symbol_counts_job(spark: SparkSession, root: str, marker: str = DEFAULT_MARK
     return symbol_counts(read_table(spark, root, "sequence_lines"), marker)
 
 
+def sequence_kmer_counts_job(spark: SparkSession, root: str, k: int = 6) -> DataFrame:
+    """Counts of all stretches of ``k`` bases in the sequence lines."""
+    return kmer_counts(read_table(spark, root, "sequence_lines"), k)
+
+
 # ---------------------------------------------------------------- SQL statements of the results
 # Upper-casing maps ß to SS in full Unicode; the SQL engine used for checks needs it spelled out.
 
@@ -65,3 +97,14 @@ s AS (
                      ELSE regexp_extract_all(tok, '(?s).', 0) END) AS symbol FROM t)
 SELECT symbol, count(*) AS count FROM s GROUP BY symbol
 """
+
+SEQUENCE_KMER_COUNTS_SQL = """
+WITH r AS (
+  SELECT *, count(*) FILTER (starts_with(line, '>')) OVER (PARTITION BY source_file ORDER BY line_no, line_id) AS record
+  FROM sequence_lines),
+s AS (
+  SELECT string_agg(upper(trim(line, ' ' || chr(9) || chr(13))), '' ORDER BY line_no, line_id) AS bases
+  FROM r WHERE NOT starts_with(line, '>') GROUP BY source_file, record),
+k AS (SELECT unnest(list_transform(range(1, length(bases) - 4), lambda i: substr(bases, i, 6))) AS kmer FROM s)
+SELECT kmer, count(*) AS count FROM k WHERE regexp_full_match(kmer, '[ACGT]{6}') GROUP BY kmer
+"""

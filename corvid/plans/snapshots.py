@@ -11,7 +11,7 @@ meanings, kept apart on purpose:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corvid.operators.quantiles import (
@@ -238,6 +238,29 @@ def snapshot_confirmed_quantiles_exact_job(spark: SparkSession, root: str) -> Da
     return exact_quantiles(_snapshots(spark, root), "confirmed", DEFAULT_PROBABILITIES)
 
 
+def case_trend(snapshots: DataFrame) -> DataFrame:
+    """Each country's running total, new cases and new cases of seven days, on dates with a report.
+
+    A region's total on a date is the greatest that it reports there; regions without a name and rows without a number
+    drop out. New cases are the difference to the region's previous report, negative after a correction. A region
+    that does not report keeps its total. Days without a report add nothing to the seven days.
+    """
+    totals = (snapshots.where(F.col("state_cleaned").isNotNull() & F.col("confirmed").isNotNull())
+              .groupBy(*REGION, "snapshot_date").agg(F.max("confirmed").alias("total")))
+    before = F.lag("total", 1, 0).over(Window.partitionBy(*REGION).orderBy("snapshot_date"))
+    daily = (totals.withColumn("new", F.col("total") - before)
+             .groupBy("country", "snapshot_date").agg(F.sum("new").alias("new_confirmed")))
+    days = Window.partitionBy("country").orderBy(F.unix_date("snapshot_date"))
+    return daily.select(
+        "country", "snapshot_date", F.sum("new_confirmed").over(days.rangeBetween(Window.unboundedPreceding, 0)).alias("confirmed"),
+        "new_confirmed", F.sum("new_confirmed").over(days.rangeBetween(-6, 0)).alias("new_7_days"))
+
+
+def country_case_trend_job(spark: SparkSession, root: str, csv_path: str | None = None) -> DataFrame:
+    """Daily trend of each country in a table folder, or in snapshot CSV files with a header at ``csv_path``."""
+    return case_trend(read_snapshot_csv(spark, csv_path) if csv_path else _snapshots(spark, root))
+
+
 # ---------------------------------------------------------------- SQL statements of the results
 
 _LATEST_ROWS_CTE = """
@@ -306,3 +329,15 @@ def _describe_sql() -> str:
 
 
 SNAPSHOT_DESCRIBE_SQL = _describe_sql()
+
+COUNTRY_CASE_TREND_SQL = """
+WITH t AS (
+  SELECT country, state_cleaned, snapshot_date, max(confirmed) AS total FROM case_snapshots
+  WHERE state_cleaned IS NOT NULL AND confirmed IS NOT NULL GROUP BY ALL),
+n AS (SELECT *, total - lag(total, 1, 0) OVER (PARTITION BY country, state_cleaned ORDER BY snapshot_date) AS new FROM t),
+d AS (SELECT country, snapshot_date, CAST(sum(new) AS BIGINT) AS new_confirmed FROM n GROUP BY ALL)
+SELECT country, snapshot_date, CAST(sum(new_confirmed) OVER (PARTITION BY country ORDER BY snapshot_date) AS BIGINT) AS confirmed,
+       new_confirmed, (SELECT CAST(sum(e.new_confirmed) AS BIGINT) FROM d e WHERE e.country = d.country
+                       AND e.snapshot_date BETWEEN d.snapshot_date - 6 AND d.snapshot_date) AS new_7_days
+FROM d
+"""

@@ -7,7 +7,7 @@ a very frequent token costs one partial row per task, not one row per use.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corvid.functions.text import (
@@ -95,6 +95,24 @@ def keyword_ranking(lines: DataFrame, stop_words: DataFrame, k: int = 10,
     )
 
 
+def topic_words(lines: DataFrame, stop_words: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words that best tell each ``source_file`` from the others, ties by word.
+
+    Words are those of ``keyword_ranking``. A word's score is its count in the file times
+    ``ln((1 + N) / (1 + files)) + 1``, rounded to six decimals, where ``files`` of all ``N`` files hold the word.
+    """
+    words = lines.select("source_file", F.explode(space_tokens(ascii_words_text(F.col("line")))).alias("word"))
+    counts = (words.where("word <> ''").groupBy("source_file", "word").agg(_count())
+              .join(stop_words.select("word"), "word", "left_anti"))
+    spread = counts.groupBy("word").agg(F.count("*").alias("files"))
+    total = lines.select(F.count_distinct("source_file")).scalar()
+    weight = F.log((1 + total) / (1 + F.col("files"))) + 1
+    scored = counts.join(spread, "word").withColumn("score", F.round(F.col("count") * weight, 6))
+    order = Window.partitionBy("source_file").orderBy(F.desc("score"), "word")
+    return (scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("source_file", "rank", "word", "count", "files", "score"))
+
+
 def positioned_tokens(df: DataFrame, id_col: str, text_col: str,
                       token_name: str = "token") -> DataFrame:
     """One row per space-separated token with its 0-based position in the text."""
@@ -260,6 +278,12 @@ def tweet_words_job(spark: SparkSession, root: str) -> DataFrame:
     return tweet_words(read_table(spark, root, "tweets"))
 
 
+def subtitle_topic_words_job(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` most telling words of each subtitle file."""
+    subtitles = read_table(spark, root, "corpus_lines").where(F.col("corpus") == "subtitles")
+    return topic_words(subtitles, read_table(spark, root, "stop_words"), k)
+
+
 # ---------------------------------------------------------------- SQL statements of the results
 # Space splitting in SQL: '' -> [''], only spaces -> [], otherwise split the right-trimmed text.
 
@@ -338,3 +362,14 @@ SELECT tweet_id, starts_with(location, 'N') AS starts_with FROM tweets
 """
 
 TWEET_FIRST_WORDS_SQL = "SELECT tweet_id, split_part(text, ' ', 1) AS first_word FROM tweets"
+
+SUBTITLE_TOPIC_WORDS_SQL = f"""
+WITH n AS (SELECT source_file, {_NORMALIZE_SQL} AS line FROM corpus_lines WHERE corpus = 'subtitles'),
+t AS (SELECT source_file, unnest({_split_sql('line')}) AS word FROM n),
+c AS (SELECT source_file, word, count(*) AS count FROM t WHERE word <> '' AND word NOT IN (SELECT word FROM stop_words) GROUP BY ALL),
+s AS (
+  SELECT *, count(*) OVER (PARTITION BY word) AS files, (SELECT count(DISTINCT source_file) FROM n) AS total FROM c),
+r AS (SELECT *, round(count * (ln((1 + total) / (1 + files)) + 1), 6) AS score FROM s),
+k AS (SELECT *, row_number() OVER (PARTITION BY source_file ORDER BY score DESC, word) AS rank FROM r)
+SELECT source_file, rank, word, count, files, score FROM k WHERE rank <= 10
+"""

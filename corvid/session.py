@@ -82,23 +82,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def has_checkpoint_root(spark: SparkSession) -> bool:
-    """True when the session names a shared checkpoint folder."""
-    return _on_one_machine(spark) or bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
-
-
 def materialize(df):
     """Write a small, reused intermediate result as a table in the shared checkpoint folder.
 
     The result is computed once by the write, its lineage is cut (a lost
     executor rereads the files instead of recomputing the scan) and every later
     use reads the files. An eager ``checkpoint()`` would compute it twice, once
-    to count and once to save. Without a checkpoint folder the DataFrame is
-    returned unchanged.
+    to count and once to save. On a cluster without a checkpoint folder this raises,
+    as callers rely on the rows staying as they were written.
     """
     spark = df.sparkSession
-    if not has_checkpoint_root(spark):
-        return df
     path = scratch_path(spark, "intermediate")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
