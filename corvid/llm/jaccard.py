@@ -171,7 +171,8 @@ def similar_groups(docs: DataFrame, n: int = 3, percent: int = 90, block: int =
     words is ``percent`` or more; ``component_id`` is the smallest id that links reach.
     Words are separated by white space, with A-Z lower-cased. A text of fewer words has
     its whole sequence as one element; empty and NULL texts have none and no links. Rows
-    without an id keep a NULL component and link nothing.
+    without an id keep a NULL component and link nothing. Ids should be unique: of several different texts
+    with one id, only one is compared.
 
     Texts with equal sets are joined first and only one of them goes on. Documents that
     share a part are compared in blocks of ``block`` or of two such parts, so a large group
@@ -209,7 +210,23 @@ def document_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document, the one with the smallest id, of each group of near duplicates."""
-    groups = similar_groups(docs, n, percent)
-    copies = groups.where("component_id < doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    """``docs`` with one document, the one with the smallest id, of each group of near duplicates.
+
+    Rows that share an id, or have none, are told apart by their text: equal ones are one document, of which a single
+    row stays, and different ones are documents of their own. Texts without words are never near duplicates.
+    """
+    repeated = materialize(docs.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1 or doc_id is null").select("doc_id"))
+    if repeated.isEmpty():
+        return docs.join(_copies(docs, n, percent), "doc_id", "left_anti")
+    own, again, name = "__doc_id", "__repeated", F.xxhash64(F.lit("text"), "doc_id", "text")
+    marks = repeated.select(F.col("doc_id").alias(own), F.lit(True).alias(again))
+    named = docs.join(marks, docs["doc_id"].eqNullSafe(marks[own]), "left").withColumn(
+        own, F.when(F.col(again), name).otherwise(docs["doc_id"]))
+    kept = named.join(_copies(named.select(F.col(own).alias("doc_id"), "text"), n, percent).withColumnRenamed("doc_id", own), own, "left_anti")
+    once = kept.where(again).dropDuplicates([own])
+    return kept.where(F.col(again).isNull()).unionByName(once).select(*docs.columns)
+
+
+def _copies(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """The ids of all near duplicates but the one with the smallest id in each group."""
+    return similar_groups(docs, n, percent).where("component_id < doc_id").select("doc_id")
