@@ -36,6 +36,8 @@ ENTRIES = 1 << 25
 TABLE_PARTS = 64
 FAN = 64
 SCAN_BYTES = 4 << 20
+# Rows of phrases that a task adds up in memory.
+HELD_PHRASES = 1_000_000
 NO_LANGUAGE = "und"
 _NEVER = 255
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -140,6 +142,28 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(total[-1] if len(total) else 0) + np.repeat(starts - total + sizes, sizes)
 
 
+def _added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``batches`` with one row for each phrase of the task, or several where a task holds very many phrases."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        if rows > HELD_PHRASES:
+            held = _sum_equal(held)
+            rows = sum(map(len, held))
+            if rows > HELD_PHRASES // 2:
+                yield from held
+                held, rows = [], 0
+    yield from _sum_equal(held)
+
+
+def _sum_equal(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    if not batches:
+        return []
+    total = pa.Table.from_batches(batches).group_by(["lang", "length", "phrase"], use_threads=False).aggregate([("n", "sum")])
+    return total.rename_columns(["lang", "length", "phrase", "n"]).cast(batches[0].schema).to_batches(1 << 16)
+
+
 def _count_by_text(batches: Iterator[pa.RecordBatch], shared, longest: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     since = _table(shared)
     for block, names, owner, length, hashes, entries, start in _phrases(batches, since, longest):
@@ -191,8 +215,8 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, threshold: int = THRE
             since[reached] = last_start = step
     shared = spark.sparkContext.broadcast(zstandard.compress(since.tobytes(), 1))
     schema = pa.schema([("lang", pa.string()), ("length", pa.int32()), ("phrase", pa.string()), ("n", pa.int64())])
-    found = texts.select("lang", "text").mapInArrow(partial(_count_by_text, shared=shared, longest=longest, schema=schema),
-                                                    "lang string, length int, phrase string, n long")
+    found = texts.select("lang", "text").mapInArrow(
+        lambda batches: _added_up(_count_by_text(batches, shared, longest, schema)), "lang string, length int, phrase string, n long")
     return found.groupBy("lang", "length", "phrase").agg(F.sum("n").alias("n")).where(
         (F.col("n") >= threshold) | (F.col("length") == 0))
 
