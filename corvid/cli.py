@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _key(args) -> str:
-    key = os.environ.get(args.key_env)
+def _key(args, option: str = "key_env") -> str:
+    name = getattr(args, option)
+    key = os.environ.get(name)
     if not key:
-        raise SystemExit(f"environment variable {args.key_env} holds no key")
+        raise SystemExit(f"environment variable {name} holds no key")
     return key
 
 
@@ -31,7 +32,7 @@ SPECIAL_JOBS = (
     "text-to-tagged-csv", "cell-record-normalize", "latest-snapshot-totals",
     "csv-to-encrypted-orc", "orc-to-decrypted-csv", "contacts-header-csv-load",
     "profile-json-load", "snapshot-csv-load", "profiles-over-age", "keyword-ranking", "phone-encrypt",
-    "country-case-trend", "site-busy-hours", "tweet-csv-to-table", "hashtag-daily-counts",
+    "country-case-trend", "site-busy-hours", "tweet-csv-to-table", "hashtag-daily-counts", "contact-key-rotation",
 )
 
 # Options that are passed on to every job with a parameter of that name.
@@ -107,6 +108,9 @@ def _run(args) -> DataFrame | None:
     if job == "hashtag-daily-counts":
         start_hashtag_counts(spark, src, out, args.checkpoint, available_now=args.once).awaitTermination()
         return None
+    if job == "contact-key-rotation":
+        contacts.rotate_contact_key(spark, src, out, _key(args), _key(args, "new_key_env"), stripe_size=args.stripe_size)
+        return None
     if job == "tweet-csv-to-table":
         return tweets.tweets_from_csv(spark, src)
     if job == "country-case-trend":
@@ -122,13 +126,14 @@ def _run(args) -> DataFrame | None:
     if job == "latest-snapshot-totals":
         return snapshots.latest_snapshot_totals_job(spark, src, csv_path=args.csv)
     if job == "csv-to-encrypted-orc":
-        contacts.csv_to_encrypted_orc(spark, src, out, _key(args), stripe_size=args.stripe_size)
+        contacts.csv_to_encrypted_orc(spark, src, out, _key(args), stripe_size=args.stripe_size,
+                                      multi_line=not args.single_line)
         return None
     if job == "orc-to-decrypted-csv":
         contacts.orc_to_decrypted_csv(spark, src, out, _key(args))
         return None
     if job == "contacts-header-csv-load":
-        df = contacts.contacts_header_csv(spark, src)
+        df = contacts.contacts_header_csv(spark, src, multi_line=not args.single_line)
         print(f"rows: {df.count()}")
         return df
     if job == "profile-json-load":
@@ -162,6 +167,8 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--views-csv", help="glob of headerless view-log CSV files")
     p.add_argument("--csv", help="snapshot CSV files with a header")
     p.add_argument("--rejects", help="where records that do not count are written with the reason")
+    p.add_argument("--single-line", action="store_true",
+                   help="contacts CSV holds no line breaks within values, so large files can be split among tasks")
     p.add_argument("--stop-words", help="text file of stop words, one per line")
     for name, kind in PARAMETERS.items():
         p.add_argument(f"--{name.replace('_', '-')}", type=kind, help="passed to jobs with this parameter")
@@ -169,6 +176,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--zone", default="Asia/Kolkata")
     p.add_argument("--key-env", default="CORVID_KEY",
                    help="environment variable holding the 16-byte key")
+    p.add_argument("--new-key-env", default="CORVID_NEW_KEY", help="environment variable holding the key to change to")
     p.add_argument("--stripe-size", type=int, default=None)
     p.add_argument("--checkpoint", help="streaming checkpoint folder")
     p.add_argument("--once", action="store_true", help="stream what has arrived, then stop")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corvid.functions.maps import nested_map_upsert
@@ -38,6 +38,24 @@ def viewing_sessions(views: DataFrame, gap: float = SESSION_GAP) -> DataFrame:
         F.max("ended_at").alias("ended_at"), F.sum("views").alias("views"), F.count("chapter_id").alias("chapters"))
 
 
+def viewer_retention(views: DataFrame) -> DataFrame:
+    """How many of the viewers who started in a month still watch in each later month, up to the last one with views.
+
+    A viewer starts in the month of their earliest view. Months without active viewers are listed with 0. Each viewer is
+    reduced to the months they watched in before anything is put in order.
+    """
+    months = views.where(F.col("viewed_at").isNotNull()).select("user_id", F.trunc("viewed_at", "month").alias("month")).distinct()
+    started = months.withColumn("start_month", F.min("month").over(Window.partitionBy("user_id")))
+    active = started.groupBy("start_month", "month").agg(F.count("*").alias("active"))
+    last = active.select(F.max("month")).scalar()
+    starts = active.where("month = start_month").select("start_month", F.col("active").alias("viewers"))
+    grid = starts.select("start_month", "viewers", F.posexplode(
+        F.sequence("start_month", last, F.make_ym_interval(F.lit(0), F.lit(1)))).alias("months_later", "month"))
+    reached = F.coalesce("active", F.lit(0))
+    return grid.join(active, ["start_month", "month"], "left").select(
+        "start_month", "months_later", "viewers", reached.alias("active"), (reached / F.col("viewers")).alias("share"))
+
+
 def view_calendar(views: DataFrame) -> DataFrame:
     """(user_id, chapter_id, calendar map<month, map<day, views>>) for timed views.
 
@@ -92,3 +110,20 @@ SELECT user_id, min(viewed_at) AS started_at, max(viewed_at) AS ended_at, count(
        count(DISTINCT chapter_id) AS chapters
 FROM s GROUP BY user_id, session
 """
+
+VIEWER_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT user_id, CAST(date_trunc('month', viewed_at) AS DATE) AS month FROM chapter_views WHERE viewed_at IS NOT NULL),
+s AS (SELECT user_id, min(month) AS start_month FROM m GROUP BY user_id),
+v AS (SELECT start_month, count(*) AS viewers FROM s GROUP BY start_month),
+g AS (
+  SELECT start_month, viewers, CAST(unnest(generate_series(0, datediff('month', start_month, (SELECT max(month) FROM m)))) AS INTEGER) AS months_later
+  FROM v),
+a AS (SELECT start_month, datediff('month', start_month, month) AS months_later, count(*) AS active FROM m JOIN s USING (user_id) GROUP BY ALL)
+SELECT start_month, months_later, viewers, coalesce(active, 0) AS active, coalesce(active, 0) / viewers AS share
+FROM g LEFT JOIN a USING (start_month, months_later)
+"""
+
+
+def viewer_retention_job(spark: SparkSession, root: str) -> DataFrame:
+    """Retention of viewers by starting month."""
+    return viewer_retention(read_table(spark, root, "chapter_views"))

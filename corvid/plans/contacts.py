@@ -99,12 +99,13 @@ def hand_rows_to(df: DataFrame, callback: Callable[[dict], None]) -> DataFrame:
 
 
 def csv_to_encrypted_orc(spark: SparkSession, csv_path: str, orc_path: str, key: str,
-                         stripe_size: int | None = None) -> DataFrame:
+                         stripe_size: int | None = None, multi_line: bool = True) -> DataFrame:
     """Read contacts CSV (header, declared schema), encrypt phone numbers, overwrite zstd ORC.
 
-    Returns the ORC content as written.
+    With ``multi_line``, values may hold line breaks, and each file is read by one task; without it, large
+    files are split among tasks. Returns the ORC content as written.
     """
-    contacts = read_csv_declared(spark, csv_path, CONTACTS_SCHEMA, multi_line=True)
+    contacts = read_csv_declared(spark, csv_path, CONTACTS_SCHEMA, multi_line=multi_line)
     encrypted = contacts.select("name", "age",
                                 encrypt_column(F.col("phone_number"), key).alias("phone_number"))
     write_orc(encrypted, orc_path, stripe_size=stripe_size, compression="zstd")
@@ -121,9 +122,22 @@ def orc_to_decrypted_csv(spark: SparkSession, orc_path: str, csv_path: str, key:
     return read_csv_declared(spark, csv_path, CONTACTS_SCHEMA, multi_line=True)
 
 
-def contacts_header_csv(spark: SparkSession, csv_path: str) -> DataFrame:
-    """Contacts CSV read with header names and every column as text."""
-    return read_csv_header_strings(spark, csv_path, multi_line=True)
+def rotate_contact_key(spark: SparkSession, source: str, target: str, old_key: str, new_key: str,
+                       stripe_size: int | None = None) -> DataFrame:
+    """Write the contacts of ORC folder ``source`` to ``target`` with phone numbers encrypted under ``new_key``.
+
+    ``source`` is only read. A value that does not decrypt with ``old_key`` fails the job. Returns the new content.
+    """
+    if source.rstrip("/") == target.rstrip("/"):
+        raise ValueError("the new folder must not be the old one")
+    phone = encrypt_column(decrypt_column(F.col("phone_number"), old_key), new_key)
+    write_orc(read_orc(spark, source).withColumn("phone_number", phone), target, stripe_size=stripe_size)
+    return read_orc(spark, target)
+
+
+def contacts_header_csv(spark: SparkSession, csv_path: str, multi_line: bool = True) -> DataFrame:
+    """Contacts CSV read with header names and every column as text (``multi_line`` as above)."""
+    return read_csv_header_strings(spark, csv_path, multi_line=multi_line)
 
 
 # ---------------------------------------------------------------- table-folder jobs

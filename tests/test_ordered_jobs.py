@@ -7,10 +7,11 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from corvid.functions.crypto import encrypt_column
 from corvid.operators.ordered import latest_above, time_sessions
 from corvid.operators.substrings import count_substrings
-from corvid.plans import activity, engagement, logs, records, sequences, snapshots, text, tweets
-from corvid.sources.files import write_csv
+from corvid.plans import activity, contacts, engagement, logs, records, sequences, snapshots, text, tweets
+from corvid.sources.files import write_csv, write_orc
 from corvid.streaming.hashtag_counts import HASHTAG_DAILY_COUNTS_SQL, read_hashtag_counts, start_hashtag_counts
 from tests.sql_check import assert_same
 
@@ -21,6 +22,8 @@ CASES = {
     "courses_completed_together": (engagement.courses_completed_together_job, engagement.COURSES_COMPLETED_TOGETHER_SQL),
     "subtitle_topic_words": (text.subtitle_topic_words_job, text.SUBTITLE_TOPIC_WORDS_SQL),
     "country_case_trend": (snapshots.country_case_trend_job, snapshots.COUNTRY_CASE_TREND_SQL),
+    "viewer_retention": (activity.viewer_retention_job, activity.VIEWER_RETENTION_SQL),
+    "course_drop_off": (engagement.course_drop_off_job, engagement.COURSE_DROP_OFF_SQL),
     "site_busy_hours": (records.site_busy_hours_job, records.SITE_BUSY_HOURS_SQL),
 }
 
@@ -149,3 +152,32 @@ def test_hashtags_in_any_order_with_repeats_and_restarts(spark, odd, workdir):
         query = start_hashtag_counts(spark, f"{workdir}/in", f"{workdir}/out", f"{workdir}/state", available_now=True, max_files_per_trigger=1 + wave)
         query.awaitTermination()
     assert_same(read_hashtag_counts(spark, f"{workdir}/out"), HASHTAG_DAILY_COUNTS_SQL, odd)
+
+
+def test_a_new_key_replaces_the_old_one(spark, workdir):
+    # Keys and numbers are made up for the test.
+    old, new = "0123456789abcdef", "fedcba9876543210"
+    df = spark.createDataFrame([("a", 1, "5550100123"), ("b", None, ""), (None, 3, None), ("a", 1, "5550100123")], contacts.CONTACTS_SCHEMA)
+    write_orc(df.withColumn("phone_number", encrypt_column(F.col("phone_number"), old)), f"{workdir}/old")
+    rotated = contacts.rotate_contact_key(spark, f"{workdir}/old", f"{workdir}/new", old, new)
+    assert Counter(map(tuple, rotated.collect())) == Counter({
+        ("a", 1, "L3EECmjInBFUg6saZ3dqjA=="): 2, ("b", None, "l63T3QeTx24RctiB0Y5zBw=="): 1, (None, 3, None): 1})
+    with pytest.raises(Exception):
+        contacts.rotate_contact_key(spark, f"{workdir}/old", f"{workdir}/bad", new, old)
+    with pytest.raises(ValueError):
+        contacts.rotate_contact_key(spark, f"{workdir}/old", f"{workdir}/old/", old, new)
+    assert spark.read.orc(f"{workdir}/old").count() == 4
+
+
+def test_contacts_without_line_breaks_can_be_split_among_tasks(spark, workdir):
+    rows = [(f"name {i}", i, "555") for i in range(5000)]
+    write_csv(spark.createDataFrame(rows, contacts.CONTACTS_SCHEMA).coalesce(1), f"{workdir}/csv")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        whole, split = (contacts.contacts_header_csv(spark, f"{workdir}/csv", multi_line=kept) for kept in (True, False))
+        tasks = [df.select(F.spark_partition_id()).distinct().count() for df in (whole, split)]
+        assert tasks[0] == 1 and tasks[1] > 3 and whole.exceptAll(split).isEmpty() and split.count() == 5000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
