@@ -33,11 +33,12 @@ SPECIAL_JOBS = (
     "csv-to-encrypted-orc", "orc-to-decrypted-csv", "contacts-header-csv-load",
     "profile-json-load", "snapshot-csv-load", "profiles-over-age", "keyword-ranking", "phone-encrypt",
     "country-case-trend", "site-busy-hours", "tweet-csv-to-table", "hashtag-daily-counts", "contact-key-rotation",
+    "contact-list-cleanup", "snapshot-delivery-load",
 )
 
 # Options that are passed on to every job with a parameter of that name.
 PARAMETERS = {"country": str, "threshold": int, "min_age": float, "word": str, "prefix": str, "k": int, "gap": float, "year": int,
-              "relative_error": float}
+              "relative_error": float, "min_length": int}
 
 
 def _parameters(args, job) -> dict:
@@ -68,7 +69,7 @@ def folder_jobs() -> dict:
 
 
 def _run(args) -> DataFrame | None:
-    from corvid.plans import contacts, engagement, logs, profiles, records, snapshots, text, tweets
+    from corvid.plans import contacts, deliveries, engagement, logs, profiles, records, snapshots, text, tweets
     from corvid.sources.tagged import text_to_tagged_csv
     from corvid.streaming.hashtag_counts import start_hashtag_counts
     from corvid.streaming.log_extract import start_log_extract
@@ -117,6 +118,11 @@ def _run(args) -> DataFrame | None:
         return snapshots.country_case_trend_job(spark, src, csv_path=args.csv)
     if job == "site-busy-hours":
         return records.site_busy_hours_job(spark, src, rejects=args.rejects)
+    if job == "contact-list-cleanup":
+        return contacts.contact_list_cleanup_job(spark, src, rejects=args.rejects)
+    if job == "snapshot-delivery-load":
+        deliveries.load_snapshot_delivery(spark, src, out)
+        return None
     if job == "text-to-tagged-csv":
         text_to_tagged_csv(spark, src, out)
         return None
@@ -166,7 +172,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--output", help="where the job writes its result")
     p.add_argument("--views-csv", help="glob of headerless view-log CSV files")
     p.add_argument("--csv", help="snapshot CSV files with a header")
-    p.add_argument("--rejects", help="where records that do not count are written with the reason")
+    p.add_argument("--rejects", help="where rejected rows are written with the reason")
     p.add_argument("--single-line", action="store_true",
                    help="contacts CSV holds no line breaks within values, so large files can be split among tasks")
     p.add_argument("--stop-words", help="text file of stop words, one per line")

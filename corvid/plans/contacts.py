@@ -95,6 +95,33 @@ def hand_rows_to(df: DataFrame, callback: Callable[[dict], None]) -> DataFrame:
     return df.mapInArrow(deliver, "partition_id int, rows long")
 
 
+def judged_contacts(contacts: DataFrame) -> DataFrame:
+    """``contacts`` with a struct ``clean`` (name, phone, extension) and ``rejected``, the reason why a row is unusable.
+
+    Names lose outer and repeated spaces. A phone number ends at its first ``ext.``, which the extension follows; spaces,
+    hyphens and parentheses are left out. A usable row has a name, 7 to 15 digits with or without a leading plus, and no
+    extension but digits.
+    """
+    name = F.trim(F.regexp_replace("name", " +", " "))
+    phone = F.translate(F.regexp_replace("phone_number", r"(?is)ext\..*\z", ""), " -()", "")
+    extension = F.translate(F.regexp_extract("phone_number", r"(?is)ext\.(.*)\z", 1), " ", "")
+    reason = (F.when(name.isNull() | (name == ""), "no name").when(phone.isNull(), "no phone number")
+              .when(~phone.rlike(r"\A\+?[0-9]{7,15}\z"), "not a phone number").when(~extension.rlike(r"\A[0-9]*\z"), "not an extension"))
+    return contacts.withColumns({
+        "clean": F.struct(name.alias("name"), phone.alias("phone"), extension.alias("extension")), "rejected": reason})
+
+
+def merged_contacts(usable: DataFrame, oldest: int = 150) -> DataFrame:
+    """One row per phone, extension and name whatever its case, with the number of rows merged.
+
+    Of several spellings and ages the greatest stays; ages below 0 or above ``oldest`` do not count.
+    """
+    return (usable.groupBy("clean.phone", "clean.extension", F.lower("clean.name").alias("_name"))
+            .agg(F.max("clean.name").alias("name"), F.max(F.when(F.col("age").between(0, oldest), F.col("age"))).alias("age"),
+                 F.count(F.lit(1)).alias("rows"))
+            .select("name", "phone", "extension", "age", "rows"))
+
+
 # ---------------------------------------------------------------- file conversions
 
 
@@ -183,6 +210,14 @@ def rows_to_callback_job(spark: SparkSession, root: str,
     return hand_rows_to(_contacts(spark, root), callback or (lambda row: None))
 
 
+def contact_list_cleanup_job(spark: SparkSession, root: str, rejects: str | None = None) -> DataFrame:
+    """The contact list with one row per contact; with ``rejects``, unusable rows are written there, unchanged, with the reason."""
+    judged = judged_contacts(_contacts(spark, root))
+    if rejects:
+        judged.where(F.col("rejected").isNotNull()).drop("clean").write.mode("overwrite").parquet(rejects)
+    return merged_contacts(judged.where(F.col("rejected").isNull()))
+
+
 # ---------------------------------------------------------------- SQL statements of the results
 
 CONTACT_STRING_PROFILE_SQL = """
@@ -200,3 +235,13 @@ VALUE_WITH_ROOT_SQL = """
 SELECT {'value': age, 'root': CASE WHEN age < 0 THEN CAST('NaN' AS DOUBLE) ELSE sqrt(age) END} AS pair
 FROM contacts WHERE age IS NOT NULL
 """
+
+CONTACT_LIST_CLEANUP_SQL = r"""
+WITH c AS (
+  SELECT trim(regexp_replace(name, ' +', ' ', 'g'), ' ') AS name, age,
+         translate(regexp_replace(phone_number, '(?is)ext\..*$', ''), ' -()', '') AS phone,
+         replace(regexp_extract(phone_number, '(?is)ext\.(.*)$', 1), ' ', '') AS extension FROM contacts)
+SELECT max(name) AS name, phone, extension, max(age) FILTER (age BETWEEN 0 AND 150) AS age, count(*) AS rows
+FROM c WHERE name <> '' AND regexp_full_match(phone, '[+]?[0-9]{7,15}') AND regexp_full_match(extension, '[0-9]*')
+GROUP BY phone, extension, lower(name)
+"""

@@ -71,13 +71,11 @@ _ENTRY = (r"(?is)\A[{b}]*({levels})[{b}]*:[{b}]*(?:{weekdays})[{b}]+([0-9]{{1,2}
     b=_BLANKS, levels="|".join(LEVELS), weekdays="|".join(_WEEKDAYS), months="|".join(_MONTHS))
 
 
-def event_table(lines: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
-    """One row per log entry: its time, level, message and the lines below it up to the next entry.
+def with_entries(lines: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """``lines`` with a struct ``entry`` (line_id, logged_at, level, message), NULL for lines that open no log entry.
 
     A line is an entry if it starts with a level, a colon, a weekday, a day, a month and a time that form a
-    possible date of ``year``. Other lines belong to the nearest entry above them in their file; those
-    that hold more than blanks make up its ``trace``, in file order. Lines above a file's first entry give no row. A file
-    of any length is spread over many tasks.
+    possible date of ``year``.
     """
     line = F.col("line")
 
@@ -91,9 +89,17 @@ def event_table(lines: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     message = F.trim(F.regexp_replace(F.trim(field(6), F.lit(_BLANKS)), r"\A:", ""), F.lit(_BLANKS))
     fields = F.struct("line_id", at.alias("logged_at"), F.upper(field(1)).alias("level"), message.alias("message"))
     parsed = lines.select("line_id", "source_file", "line_no", "line", F.when(line.rlike(_ENTRY), fields).alias("entry"))
-    parsed = parsed.withColumn("entry", F.when(F.col("entry.logged_at").isNotNull(), F.col("entry")))
+    return parsed.withColumn("entry", F.when(F.col("entry.logged_at").isNotNull(), F.col("entry")))
+
 
-    owned = latest_above(parsed, "source_file", "line_no", "line_id", F.col("entry.line_id"), "owner").where("owner is not null")
+def event_table(lines: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """One row per log entry: its time, level, message and the lines below it up to the next entry.
+
+    Lines that are no entry (see ``with_entries``) belong to the nearest entry above them in their file; those
+    that hold more than blanks make up its ``trace``, in file order. Lines above a file's first entry give no row. A file
+    of any length is spread over many tasks.
+    """
+    owned = latest_above(with_entries(lines, year), "source_file", "line_no", "line_id", F.col("entry.line_id"), "owner").where("owner is not null")
     below = F.col("entry").isNull() & (F.trim("line", F.lit(_BLANKS)) != "")
     trace = F.sort_array(F.collect_list(F.when(below, F.struct("line_no", "line_id", "line"))))
     return (owned.groupBy(F.col("owner").alias("line_id"), "source_file")
@@ -101,6 +107,25 @@ def event_table(lines: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
             .select("line_id", "source_file", "entry.logged_at", "entry.level", "entry.message", F.col("lines.line").alias("trace")))
 
 
+PROBLEM_LEVELS = ("WARN", "ERROR", "FATAL")
+
+
+def problem_summary(lines: DataFrame, year: int = DEFAULT_YEAR, levels: tuple[str, ...] = PROBLEM_LEVELS) -> DataFrame:
+    """How often each problem was logged, in how many files, and when first and last.
+
+    A problem is the message of an entry of one of ``levels`` with each run of digits replaced by ``#``, so messages that
+    differ only in ids or amounts count together. Entries are first added up per file, which leaves one row per problem
+    and file to count files by, however often a problem repeats.
+    """
+    found = with_entries(lines, year).where(F.col("entry.level").isin(*levels)).select(
+        "source_file", "entry.level", "entry.logged_at", F.regexp_replace("entry.message", "[0-9]+", "#").alias("problem"))
+    per_file = found.groupBy("level", "problem", "source_file").agg(
+        F.count(F.lit(1)).alias("events"), F.min("logged_at").alias("first_at"), F.max("logged_at").alias("last_at"))
+    return per_file.groupBy("level", "problem").agg(
+        F.sum("events").alias("events"), F.count("source_file").alias("files"), F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"))
+
+
 # ---------------------------------------------------------------- table-folder jobs
 
 
@@ -147,6 +172,11 @@ def log_event_table_job(spark: SparkSession, root: str, year: int = DEFAULT_YEAR
     return event_table(_logs(spark, root), year)
 
 
+def log_problem_summary_job(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Warnings and errors of the log table, like ones counted together."""
+    return problem_summary(_logs(spark, root), year)
+
+
 # ---------------------------------------------------------------- SQL statements of the results
 
 _LEVEL_SQL = "split_part(line, ':', 1)"
@@ -184,3 +214,9 @@ SELECT owner AS line_id, source_file, max(logged_at) AS logged_at, max(upper(e.l
        coalesce(list(line ORDER BY line_no, line_id) FILTER (logged_at IS NULL AND trim(line, '{_BLANKS}') <> ''), []) AS trace
 FROM o WHERE owner IS NOT NULL GROUP BY owner, source_file
 """
+
+LOG_PROBLEM_SUMMARY_SQL = f"""
+SELECT level, regexp_replace(message, '[0-9]+', '#', 'g') AS problem, count(*) AS events,
+       count(DISTINCT source_file) AS files, min(logged_at) AS first_at, max(logged_at) AS last_at
+FROM ({LOG_EVENT_TABLE_SQL}) WHERE level IN ('WARN', 'ERROR', 'FATAL') GROUP BY 1, 2
+"""

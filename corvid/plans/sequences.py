@@ -1,4 +1,4 @@
-"""Frequencies of characters and substrings in sequence files (header lines start with '>')."""
+"""Frequencies of characters and substrings, and open reading frames, in sequence files (header lines start with '>')."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.functions.text import characters, space_tokens
+from corvid.operators.reading_frames import border_pieces, find_frames
 from corvid.operators.substrings import CountSubstrings
 from corvid.session import materialize
 from corvid.tables import read_table
@@ -64,6 +65,104 @@ def kmer_counts(lines: DataFrame, k: int = 6, lines_per_range: int = LINES_PER_R
             .groupBy(F.col("substring").alias("kmer")).agg(F.sum("count").alias("count")))
 
 
+_FRAME = "strand string, first_pos long, last_pos long, protein string"
+_BORDER = "top long, letters long, head string, cut boolean, header long, open long, tail string"
+
+
+def _frames_of_range(key, table, shortest: int):
+    """Frames of the records in one range of lines, and one row with what its borders need.
+
+    Frames above the range's first header have no record yet, and positions from the start of the range.
+    """
+    import pyarrow as pa
+
+    lines = table.sort_by([("line_no", "ascending"), ("line_id", "ascending")]).to_pylist()
+    records, texts = [None], [[]]
+    for line in lines:
+        if line["header"]:
+            records.append(line["line_id"])
+            texts.append([])
+        else:
+            texts[-1].append(line["bases"])
+    texts, last = ["".join(t) for t in texts], len(texts) - 1
+    rows = []
+    for i, (record, text) in enumerate(zip(records, texts)):
+        borders = [0] * (i == 0) + [len(text)] * (i == last)
+        rows += [{"record": record, "strand": strand, "first_pos": a + 1, "last_pos": b + 1, "protein": protein}
+                 for strand, a, b, protein in find_frames(text, shortest, borders, across=False)]
+    lead, end = border_pieces(texts[0]), border_pieces(texts[-1])
+    cut = last > 0 or lead is not None
+    rows.append({"top": lines[0]["line_id"], "letters": len(texts[0]), "head": texts[0][:lead[0]] if lead and not last else texts[0],
+                 "cut": cut, "header": records[-1], "open": len(texts[-1]),
+                 "tail": (texts[-1][end[1]:] if end else texts[-1]) if cut else None})
+    for row in rows:
+        row |= {"source_file": key[0].as_py(), "part": key[1].as_py()}
+    return pa.Table.from_pylist(rows, schema=_arrow_schema(f"source_file string, part long, record long, {_FRAME}, {_BORDER}"))
+
+
+def _frames_across(key, table, shortest: int):
+    """Frames across the borders of a file's ranges, and the record and position that each range starts in."""
+    import pyarrow as pa
+
+    parts = table.sort_by("part").to_pylist()
+    rows, record, letters = [], parts[0]["top"], 0
+    text, borders, base = [], [0], 0
+
+    def finish():
+        rows.extend({"record": record, "strand": strand, "first_pos": base + a + 1, "last_pos": base + b + 1, "protein": protein}
+                    for strand, a, b, protein in find_frames("".join(text), shortest, borders, across=True))
+
+    for part in parts:
+        rows.append({"part": part["part"], "record": record, "before": letters})
+        text.append(part["head"])
+        letters += part["letters"]
+        if part["cut"]:
+            finish()
+            if part["header"] is not None:
+                record, letters = part["header"], part["open"]
+            text, borders, base = [part["tail"]], [len(part["tail"])], letters - len(part["tail"])
+        else:
+            borders.append(borders[-1] + len(part["head"]))
+    finish()
+    for row in rows:
+        row["source_file"] = key[0].as_py()
+    return pa.Table.from_pylist(rows, schema=_arrow_schema(f"source_file string, part long, record long, before long, {_FRAME}"))
+
+
+def _arrow_schema(ddl: str):
+    import pyarrow as pa
+    kinds = {"long": pa.int64(), "string": pa.string(), "boolean": pa.bool_()}
+    return pa.schema([(name, kinds[kind]) for name, kind in (field.split() for field in ddl.split(","))])
+
+
+def open_reading_frames(lines: DataFrame, min_length: int = 75, lines_per_range: int = LINES_PER_RANGE) -> DataFrame:
+    """Stretches on both strands that may code for a protein: ATG up to the next stop in step with it.
+
+    Of the frames with one stop the longest counts, if it has ``min_length`` bases or more, stop included. ``record`` is the
+    ``line_id`` of a record's header, or of the file's first line for bases above any header; positions count from
+    1 along the record as written. Records are formed as in ``kmer_counts``.
+
+    Files are cut into ranges of lines, so that many tasks share one long record. Only the text between the
+    outermost stops of a range and its borders is then looked at again, file by file; it is short unless a
+    record has long stretches without any stop.
+    """
+    line = F.col("line")
+    bases = lines.select("source_file", F.floor(F.col("line_no") / lines_per_range).alias("part"), "line_no", "line_id",
+                         line.startswith(">").alias("header"), F.upper(F.trim(line, F.lit(" \t\r"))).alias("bases"))
+    ranges = materialize(bases.groupBy("source_file", "part").applyInArrow(
+        lambda key, table: _frames_of_range(key, table, min_length), f"source_file string, part long, record long, {_FRAME}, {_BORDER}"))
+    across = materialize(ranges.where("letters is not null").select("source_file", "part", *(f.split()[0] for f in _BORDER.split(",")))
+                         .groupBy("source_file").applyInArrow(
+        lambda key, table: _frames_across(key, table, min_length), f"source_file string, part long, record long, before long, {_FRAME}"))
+    columns = ["record", "strand", "first_pos", "last_pos", "source_file", "protein"]
+    found = ranges.where("strand is not null")
+    starts = across.where("before is not null").select("source_file", "part", F.col("record").alias("own"), "before")
+    placed = found.where("record is null").drop("record").join(starts, ["source_file", "part"]).select(
+        F.col("own").alias("record"), "strand", (F.col("first_pos") + F.col("before")).alias("first_pos"),
+        (F.col("last_pos") + F.col("before")).alias("last_pos"), "source_file", "protein")
+    return found.where("record is not null").select(columns).union(placed).union(across.where("strand is not null").select(columns))
+
+
 def base_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Character counts of the sequence lines, headers skipped."""
     return base_counts(read_table(spark, root, "sequence_lines"))
@@ -79,6 +178,11 @@ def sequence_kmer_counts_job(spark: SparkSession, root: str, k: int = 6) -> Data
     return kmer_counts(read_table(spark, root, "sequence_lines"), k)
 
 
+def sequence_open_reading_frames_job(spark: SparkSession, root: str, min_length: int = 75) -> DataFrame:
+    """Open reading frames of ``min_length`` bases or more in the sequence lines."""
+    return open_reading_frames(read_table(spark, root, "sequence_lines"), min_length)
+
+
 # ---------------------------------------------------------------- SQL statements of the results
 # Upper-casing maps ß to SS in full Unicode; the SQL engine used for checks needs it spelled out.
 
