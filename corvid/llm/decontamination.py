@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.llm.words import blocks, hash_word, split_words, word_hashes
+from corvid.llm.words import blocks, free_names, hash_word, split_words, word_hashes
+from corvid.session import materialize
 from corvid.tables import read_table
 
 WINDOW = 13
@@ -77,16 +78,17 @@ def _matcher(shared) -> Matcher:
     return Matcher(shared.value)
 
 
-def _scan(batches: Iterator[pa.RecordBatch], text: str, shared, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _scan(batches: Iterator[pa.RecordBatch], text: str, shared, names: list[str], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     matcher = _matcher(shared)
     for batch in batches:
         n_words, n_hit, items, spans = [], [], [], []
-        earlier = batch.column("_spans").to_pylist() if "_spans" in batch.schema.names else [None] * len(batch)
+        again = names[0] in batch.schema.names
+        earlier = batch.column(names[3]).to_pylist() if again else [None] * len(batch)
         for block in blocks(batch.column(text)):
             numbers = matcher.numbers(word_hashes(block))
             for i in range(len(block)):
                 a, b = block.bounds[i], block.bounds[i + 1]
-                hit, names = matcher.find(numbers[a:b])
+                hit, own = matcher.find(numbers[a:b])
                 for span in earlier[block.first + i] or ():
                     hit[span["first"]:span["last"]] = True
                 edges = np.flatnonzero(np.diff(np.concatenate([[0], hit.view(np.int8), [0]]))).reshape(-1, 2)
@@ -96,10 +98,10 @@ def _scan(batches: Iterator[pa.RecordBatch], text: str, shared, schema: pa.Schem
                                "end": chars(block.ends[a + y - 1])} for x, y in edges])
                 n_words.append(int(b - a))
                 n_hit.append(int(hit.sum()))
-                items.append(sorted(names))
-        found = {"_n_words": n_words, "_n_hit": n_hit, "_items": items, "_spans": spans}
-        if "_items" in batch.schema.names:
-            found["_items"] = [sorted({*x, *y}) for x, y in zip(batch.column("_items").to_pylist(), items)]
+                items.append(sorted(own))
+        if again:
+            items = [sorted({*x, *y}) for x, y in zip(batch.column(names[2]).to_pylist(), items)]
+        found = dict(zip(names, (n_words, n_hit, items, spans)))
         yield pa.RecordBatch.from_arrays(
             [pa.array(found[f.name], f.type) if f.name in found else batch.column(f.name) for f in schema], schema=schema)
 
@@ -115,15 +117,20 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", wi
     outside ASCII, with A-Z lower-cased.
 
     Windows go to the executors in portions of about ``limit``, so a benchmark of
-    any size keeps each automaton small; each portion adds its hits to the last one's.
+    any size keeps each automaton small; each portion adds its hits to the last one's. Its result is
+    written before the next one starts, so a task holds one automaton at a time.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
+    from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
     spark = docs.sparkSession
     windows = benchmark.select(F.col("item_id").cast("string"), "text").mapInArrow(
         partial(_window_rows, window=window), "item string, words string").distinct()
     portions = max(1, -(-windows.count() // limit))
     columns = docs.columns
+    names = free_names(columns, "_n_words", "_n_hit", "_items", "_spans")
+    kinds = ("long", "long", "array<string>", "array<struct<first:int,last:int,start:int,end:int>>")
+    schema = StructType([*docs.schema, *(StructField(n, _parse_datatype_string(k)) for n, k in zip(names, kinds))])
     found = docs
     for portion in range(portions):
         rows = windows.where(F.pmod(F.xxhash64("words"), F.lit(portions)) == portion).collect()
@@ -132,15 +139,12 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", wi
             items[words].append(item)
         if not items and portions > 1:
             continue
-        schema = spark.createDataFrame([], docs.select(
-            *(F.col(f"`{c}`") for c in columns), F.lit(0).cast("long").alias("_n_words"), F.lit(0).cast("long").alias("_n_hit"),
-            F.array().cast("array<string>").alias("_items"),
-            F.array().cast("array<struct<first:int,last:int,start:int,end:int>>").alias("_spans")).schema).schema
         shared = spark.sparkContext.broadcast(sorted(items.items()) or [("\n", [])])
-        found = found.mapInArrow(partial(_scan, text=text, shared=shared, schema=to_arrow_schema(schema)), schema)
+        found = (found if found is docs else materialize(found)).mapInArrow(
+            partial(_scan, text=text, shared=shared, names=names, schema=to_arrow_schema(schema)), schema)
     return found.select(*(F.col(f"`{c}`") for c in columns if c != into), F.struct(
-        F.col("_n_words").alias("n_words"), F.col("_n_hit").alias("n_hit"), F.col("_items").alias("items"),
-        F.transform("_spans", lambda s: F.struct(s["start"], s["end"])).alias("spans")).alias(into))
+        F.col(names[0]).alias("n_words"), F.col(names[1]).alias("n_hit"), F.col(names[2]).alias("items"),
+        F.transform(names[3], lambda s: F.struct(s["start"], s["end"])).alias("spans")).alias(into))
 
 
 def contaminated(found: str = "found"):
@@ -161,4 +165,5 @@ def document_contamination(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the contaminated ones."""
-    return find_benchmark(docs, benchmark, into="_found").where(~contaminated("_found")).drop("_found")
+    (found,) = free_names(docs.columns, "_found")
+    return find_benchmark(docs, benchmark, into=found).where(~contaminated(found)).drop(found)

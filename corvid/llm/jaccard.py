@@ -3,12 +3,16 @@
 The similarity of two texts is the overlap of their sets of word n-grams. Overlaps are
 counted by a blocked sparse matrix product: within a block of documents, the incidence
 matrix of documents by n-grams is multiplied by its own transpose a slice of columns at
-a time, and pairs whose sizes or counts cannot reach the similarity are discarded.
+a time, and pairs whose counts cannot reach the similarity for their sizes are discarded.
 
 Blocks hold only documents that may be linked. Two sets as similar as asked differ in few
 n-grams, at most ``d``. When the n-grams are dealt by hash into more than ``d`` parts, at
 least one part is the same in both sets. Documents therefore meet where they share a whole
 part, which unrelated texts with a common passage hardly ever do, and no link is lost.
+
+A group larger than a block is dealt over several. One document of the group, its center, is in
+all of them, so the copies of one text are joined through it. Only documents that no links of their block lead to
+the center are then compared with the rest of the group.
 """
 
 from __future__ import annotations
@@ -142,26 +146,42 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def spanning_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links among the sets that connect what all links connect."""
+    """Links among the sets that connect what all links connect; those that lead away from the first set come first, in order."""
     size = np.array([len(s) for s in sets])
     common = overlaps(sets)
-    todo, links = set(range(len(sets))), []
-    while todo:
-        reached = [todo.pop()]
+    todo, links = set(range(1, len(sets))), []
+    reached = [0] if sets else []
+    while reached:
         for at in reached:
             linked = 100 * common[at].astype(np.int64) >= percent * (size[at] + size - common[at])
             new = [int(i) for i in np.flatnonzero(linked) if i in todo]
             todo.difference_update(new)
             reached += new
             links += [(int(ids[at]), int(ids[i])) for i in new]
+        reached = [todo.pop()] if todo else []
     return links
 
 
 def _block_links(table: pa.Table, n: int, percent: int) -> pa.Table:
+    """Links (a, b) of one block. If it has a center, also a row with each id of the ``hub`` that is not linked to it."""
     ids = table.column("id").to_numpy()
+    center = table.column("center")[0].as_py()
+    if center is not None:
+        order = np.argsort(ids != center, kind="stable")
+        table, ids = table.take(pa.array(order)), ids[order]
     sets = [s for block in blocks(table.column("text"), NOT_SPACE) for s in _sets(block, n)]
     links = spanning_links(ids, sets, percent)
-    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+    left = []
+    if center is not None:
+        joined = {center}
+        for a, b in links:
+            if a in joined:
+                joined.add(b)
+        left = [i for i in ids.tolist() if i not in joined]
+    hub = table.column("hub")[0].as_py()
+    return pa.table({
+        "a": pa.array([a for a, _ in links] + [None] * len(left), pa.int64()), "b": pa.array([b for _, b in links] + left, pa.int64()),
+        "hub": pa.array([None] * len(links) + [hub] * len(left), pa.int64())})
 
 
 def similar_groups(docs: DataFrame, n: int = 3, percent: int = 90, block: int = BLOCK_DOCUMENTS) -> DataFrame:
@@ -175,8 +195,8 @@ def similar_groups(docs: DataFrame, n: int = 3, percent: int = 90, block: int =
     with one id, only one is compared.
 
     Texts with equal sets are joined first and only one of them goes on. Documents that
-    share a part are compared in blocks of ``block`` or of two such parts, so a large group
-    is spread over many tasks.
+    share a part are compared in blocks of about ``block``, or twice as many where some are not linked
+    to the center of a large group, so a large group is spread over many tasks.
     """
     docs = docs.select("doc_id", "text")
     described = materialize(docs.mapInArrow(
@@ -187,16 +207,34 @@ def similar_groups(docs: DataFrame, n: int = 3, percent: int = 90, block: int =
     groups = 1 + (marks.agg(F.sum(F.size("signatures"))).first()[0] or 0) // GROUP_SIGNATURES
     meetings = (marks.mapInArrow(partial(_signature_bundles, groups=groups), "group long, mark array<long>, key array<long>")
                 .groupBy("group").applyInArrow(lambda table: _meetings(table), "hub long, key long").distinct())
-    members = materialize(meetings.join(classes, "key").select("hub", F.col("first").alias("id")).distinct())
-    parts = members.groupBy("hub").agg(F.ceil(F.count("*") / block).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    cells = members.join(parts, "hub").select(
-        "hub", "id", F.explode(F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: F.struct(
-            F.least(p, part).alias("i"), F.greatest(p, part).alias("j")))).alias("cell"))
+    members = materialize(meetings.join(classes, "key").select(
+        "hub", F.col("first").alias("id"), (F.col("hub") == F.col("key")).alias("central")).distinct())
+    parts = members.groupBy("hub").agg(F.ceil(F.count("*") / block).cast("int").alias("parts"),
+                                       F.min(F.when(F.col("central"), F.col("id"))).alias("center"))
+    members = members.join(parts, "hub").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    every = F.sequence(F.lit(0), F.col("parts") - 1)
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
     texts = docs.join(wanted.hint("merge"), "doc_id").dropDuplicates(["doc_id"])
-    links = (cells.join(texts, F.col("id") == F.col("doc_id")).select("hub", "cell", "id", "text")
-             .groupBy("hub", "cell").applyInArrow(lambda table: _block_links(table, n, percent), "a long, b long"))
+
+    def compared(cells: DataFrame) -> DataFrame:
+        return (cells.join(texts, F.col("id") == F.col("doc_id")).select("hub", "cell", "center", "id", "text")
+                .groupBy("hub", "cell").applyInArrow(lambda table: _block_links(table, n, percent), "a long, b long, hub long"))
+
+    found = materialize(compared(members.select(
+        "hub", "id", F.when(F.col("parts") > 1, F.col("center")).alias("center"),
+        F.explode(F.when(F.col("id") == F.col("center"), every).otherwise(F.array("part"))).alias("cell"))))
+    links, left = found.where("hub is null").select("a", "b"), found.where("hub is not null").select("hub", F.col("b").alias("id"))
+    if not left.isEmpty():
+        # Blocks of the documents left over meet every block of their group.
+        again = left.groupBy("hub").agg(F.ceil(F.count("*") / block).cast("int").alias("rows"))
+        row = F.pmod(F.xxhash64(F.lit(1), "id"), F.col("rows")).cast("int")
+        cell = lambda i, j: F.struct(i.alias("i"), j.alias("j"))
+        ours = left.join(again, "hub").join(parts, "hub").select(
+            "hub", "id", F.explode(F.transform(every, lambda j: cell(row, j))).alias("cell"))
+        theirs = members.join(again, "hub").select("hub", "id", F.explode(F.transform(
+            F.sequence(F.lit(0), F.col("rows") - 1), lambda i: cell(i, F.col("part")))).alias("cell"))
+        cells = ours.union(theirs).distinct().withColumn("center", F.lit(None).cast("long"))
+        links = links.union(compared(cells).select("a", "b"))
     reached = components(links)
     return (described.join(classes, ["key", "key2"], "left")
             .join(reached.withColumnRenamed("id", "first"), "first", "left")

@@ -3,7 +3,7 @@
 A template is license text with optional and replaceable regions. It is compiled
 to an automaton over words that accepts a passage only when all mandatory wording
 stands there exactly; optional regions may be missing and a replaceable region may
-hold any few words.
+hold any words.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ PHRASES = (
     ("cc-by-nc", "cc by nc"),
 )
 
-# <<var>> stands for up to 12 words of the licensor's own, <<beginOptional>> ... <<endOptional>> for
+# <<var>> stands for any words of the licensor's own, <<beginOptional>> ... <<endOptional>> for
 # wording that may be missing.
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -75,11 +75,21 @@ License.<<endOptional>>"""
 _MPL = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0<<beginOptional>>. If a copy of the MPL was
 not distributed with this file, You can obtain one at <<var>> mozilla.org/MPL/2.0<<endOptional>>"""
-_GPL = """ the <<beginOptional>>terms of the<<endOptional>> GNU General Public License<<beginOptional>> as published by
+_UNLICENSE = """
+This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile,
+sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or
+non-commercial, and by any means."""
+_GPL = """ the <<beginOptional>>terms of the<<endOptional>> GNU {name} Public License<<beginOptional>> as published by
 the Free Software Foundation<<endOptional>>, <<beginOptional>>either<<endOptional>> version {version}<<beginOptional>> of the
 License<<endOptional>><<beginOptional>>, or (at your option) any later version<<endOptional>><<beginOptional>>. This <<var>>
 is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
-MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details<<endOptional>>"""
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} Public License for more details<<endOptional>>"""
+# Label, name, version and date of each license of the family.
+_GNU = (
+    ("gpl-2", "General", "2", "June 1991"), ("gpl-3", "General", "3", "29 June 2007"),
+    ("lgpl-2.1", "Lesser General", "2.1", "February 1999"), ("lgpl-3", "Lesser General", "3", "29 June 2007"),
+    ("agpl-3", "Affero General", "3", "19 November 2007"),
+)
 _CREATIVE_COMMONS = """
 Licensed under <<beginOptional>>a<<endOptional>><<beginOptional>>the<<endOptional>> <<beginOptional>>terms of the<<endOptional>>
 Creative Commons Attribution {terms} {versions} <<beginOptional>>International<<endOptional>>
@@ -94,15 +104,26 @@ _TERMS = {
     "cc-by-nc-sa": [_NON_COMMERCIAL, _SHARE_ALIKE], "cc-by-nc-nd": [_NON_COMMERCIAL, _NO_DERIVATIVES],
 }
 
-# Whole license texts and notices. A notice may end where it has named its license.
+# Identifiers that stand behind SPDX-License-Identifier, with the labels used here.
+_IDENTIFIERS = (
+    ("mit", "MIT"), ("isc", "ISC"), ("bsd", "BSD-2-Clause"), ("bsd", "BSD-3-Clause"), ("apache-2", "Apache-2.0"), ("mpl-2", "MPL-2.0"),
+    ("unlicense", "Unlicense"), ("gpl-2", "GPL-2.0"), ("gpl-3", "GPL-3.0"), ("lgpl-2.1", "LGPL-2.1"), ("lgpl-3", "LGPL-3.0"),
+    ("agpl-3", "AGPL-3.0"), *((label, f"{label}-{version}") for label in _TERMS for version in ("4.0", "3.0")),
+)
+
+# Whole license texts, headings and notices. A notice may end where it has named its license.
 TEMPLATES = (
-    ("mit", _MIT), ("isc", _ISC), ("bsd", _BSD), ("apache-2", _APACHE), ("mpl-2", _MPL),
-    *((f"gpl-{version}", begin + _GPL.format(version=version)) for version in (2, 3) for begin in (
+    ("mit", _MIT), ("isc", _ISC), ("bsd", _BSD), ("apache-2", _APACHE), ("mpl-2", _MPL), ("unlicense", _UNLICENSE),
+    *((label, begin + _GPL.format(name=name, version=version)) for label, name, version, _ in _GNU for begin in (
         "Licensed under", "free software: you can redistribute it and/or modify it under")),
+    *((label, f"GNU {name} Public License, Version {version}, {date}") for label, name, version, date in _GNU),
+    *((label, f"GNU {name} Public License v{version}{rest}") for label, name, version, _ in _GNU
+      for rest in (("",) if "." in version else ("", ".0"))),
+    *((label, f"SPDX-License-Identifier: {identifier}") for label, identifier in _IDENTIFIERS),
+    *((label, f"{label} {version}") for label in _TERMS for version in ("4.0", "3.0", "2.5", "2.0")),
     *((label, _CREATIVE_COMMONS.format(terms=" ".join(terms), versions=_VERSIONS)) for label, parts in _TERMS.items()
       for terms in product(*filter(None, parts))),
 )
-REPLACED_WORDS = 12
 SCHEMA = "n_words long, places array<struct<kind:string,label:string,first:int,last:int>>"
 
 
@@ -132,7 +153,7 @@ class Automaton:
         return Automaton(self.words, self.first, self.follow, self.last, True)
 
 
-def compile_template(markup: str, replaced: int = REPLACED_WORDS) -> Automaton:
+def compile_template(markup: str) -> Automaton:
     """The word automaton of a template. Unbalanced regions, or a template whose wording may be
     missing altogether, raise ``ValueError``."""
     base = Automaton()
@@ -146,8 +167,8 @@ def compile_template(markup: str, replaced: int = REPLACED_WORDS) -> Automaton:
             region = stack.pop().maybe()
             stack[-1] = stack[-1].then(region)
         elif re.match(r"<<var\b", part):
-            for _ in range(replaced):
-                stack[-1] = stack[-1].then(base.add(None).maybe())
+            region = base.add(None).maybe()
+            stack[-1] = stack[-1].then(region.then(region))
         elif part.startswith("<<"):
             raise ValueError(f"unknown markup {part}")
         else:
@@ -166,11 +187,11 @@ class Scanner:
         known = sorted({(hash_word(w), w) for _, _, a in compiled for w in a.words if w})
         self.hashes = np.array([h for h, _ in known], np.uint64)
         number = {w: i + 1 for i, (_, w) in enumerate(known)} | {None: None}
-        self.starts: dict[int, list] = {}
-        for kind, label, a in compiled:
-            symbols = [number[w] for w in a.words]
-            for symbol in {symbols[i] for i in a.first}:
-                self.starts.setdefault(symbol, []).append((kind, label, symbols, a))
+        self.templates = [(kind, label, [number[w] for w in a.words], a) for kind, label, a in compiled]
+        self.starts: dict[int, list[int]] = {}
+        for i, (_, _, symbols, a) in enumerate(self.templates):
+            for symbol in {symbols[p] for p in a.first}:
+                self.starts.setdefault(symbol, []).append(i)
         self.begins = np.zeros(len(known) + 1, bool)
         self.begins[list(self.starts)] = True
 
@@ -179,21 +200,40 @@ class Scanner:
         return np.where(self.hashes[at] == hashes, at + 1, 0)
 
     def find(self, numbers: np.ndarray) -> list[tuple[str, str, int, int]]:
-        """(kind, label, first word, end) of the longest match from every place a template starts at."""
-        places = []
+        """(kind, label, first word, end) of the longest match from every place a template starts at.
+
+        Where two matches of one template meet at the same word of it, which takes a replaceable or optional region,
+        the one that started later goes on. A text is thus read at most once per template.
+        """
+        begins: dict[int, list[int]] = {}
         for at in np.flatnonzero(self.begins[numbers]).tolist():
-            for kind, label, symbols, a in self.starts[int(numbers[at])]:
-                active, i, end = a.first, at, 0
-                while active and i < len(numbers):
-                    word = numbers[i]
-                    reached = [p for p in active if symbols[p] is None or symbols[p] == word]
-                    i += 1
-                    if not a.last.isdisjoint(reached):
-                        end = i
-                    active = set().union(*(a.follow[p] for p in reached))
-                if end:
-                    places.append((kind, label, at, end))
-        return places
+            for i in self.starts[int(numbers[at])]:
+                begins.setdefault(i, []).append(at)
+        return [(*self.templates[i][:2], first, end) for i, places in begins.items()
+                for first, end in self._matches(numbers, places, *self.templates[i][2:])]
+
+    @staticmethod
+    def _matches(numbers: np.ndarray, places: list[int], symbols: list[int | None], a: Automaton) -> list[tuple[int, int]]:
+        ends: dict[int, int] = {}
+        active: dict[int, int] = {}
+        coming, i = iter([*places, len(numbers)]), 0
+        start = next(coming)
+        while active or start < len(numbers):
+            i = i if active else start
+            if i == len(numbers):
+                break
+            if i == start:
+                active.update(dict.fromkeys(a.first, i))
+                start = next(coming)
+            word, before, active = numbers[i], active, {}
+            i += 1
+            for p, first in before.items():
+                if symbols[p] is None or symbols[p] == word:
+                    if p in a.last:
+                        ends[first] = i
+                    for q in a.follow[p]:
+                        active[q] = max(first, active.get(q, first))
+        return list(ends.items())
 
 
 @lru_cache(maxsize=4)

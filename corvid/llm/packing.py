@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.llm.words import NOT_SPACE, blocks
+from corvid.llm.words import NOT_SPACE, blocks, free_names
 from corvid.session import materialize
 from corvid.tables import read_table
 
@@ -200,10 +200,10 @@ def best_fit(lengths: list[int], capacity: int) -> list[tuple[int, int]]:
     return placed
 
 
-def _pack(key: tuple, table: pa.Table, capacity: int) -> pa.Table:
+def _pack(key: tuple, table: pa.Table, group: str, capacity: int) -> pa.Table:
     placed = best_fit(table.column("length").to_pylist(), capacity)
     first = key[0].as_py() << 32
-    return (table.drop_columns(["_group"])
+    return (table.drop_columns([group])
             .append_column("sequence_id", pa.array([first + b for b, _ in placed], pa.int64()))
             .append_column("offset", pa.array([o for _, o in placed], pa.int64())))
 
@@ -216,14 +216,15 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group: int = GROUP_PIECES)
     size of the corpus makes a group grow. ``pieces`` is written once first, so that
     positions stay the same when a lost task runs again.
     """
-    kept = materialize(pieces.withColumn("_row", F.monotonically_increasing_id()))
+    row, dealt = free_names(pieces.columns, "_row", "_group")
+    kept = materialize(pieces.withColumn(row, F.monotonically_increasing_id()))
     short = kept.where(F.col("length") < capacity)
     groups = max(1, -(-short.count() // group))
-    full = kept.where(F.col("length") >= capacity).withColumn("sequence_id", -1 - F.col("_row")).withColumn(
+    full = kept.where(F.col("length") >= capacity).withColumn("sequence_id", -1 - F.col(row)).withColumn(
         "offset", F.lit(0).cast("long"))
-    dealt = short.withColumn("_group", F.pmod(F.xxhash64("_row"), F.lit(groups)).cast("long"))
-    packed = dealt.groupBy("_group").applyInArrow(lambda key, table: _pack(key, table, capacity), full.schema)
-    return packed.unionByName(full).drop("_row")
+    packed = (short.withColumn(dealt, F.pmod(F.xxhash64(row), F.lit(groups)).cast("long"))
+              .groupBy(dealt).applyInArrow(lambda key, table: _pack(key, table, dealt, capacity), full.schema))
+    return packed.unionByName(full).drop(row)
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from corvid.llm.words import free_names
 from corvid.session import materialize
 from corvid.tables import read_table
 
@@ -50,16 +51,16 @@ def number_within(df: DataFrame, group: str, order: str, slot: str = "slot", par
     ``parts`` rows, which bounds what is broadcast. ``df`` is written once first,
     so that positions stay the same when a lost task runs again.
     """
-    kept = materialize(df.withColumn("_part", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(parts))))
-    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = (kept.groupBy(group, "_part").agg(F.count("*").alias("_rows"))
-              .select(F.col(group).alias("_group"), F.col("_part").alias("_at"),
-                      F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_shift")))
-    place = F.row_number().over(Window.partitionBy(group, "_part").orderBy(order)) - 1
-    return (kept.withColumn("_place", place)
-            .join(F.broadcast(shifts), F.col(group).eqNullSafe(F.col("_group")) & (F.col("_part") == F.col("_at")))
-            .withColumn(slot, F.col("_shift") + F.col("_place"))
-            .drop("_part", "_place", "_group", "_at", "_shift"))
+    part, place, rows, value, at, shift = free_names([*df.columns, slot], "_part", "_place", "_rows", "_group", "_at", "_shift")
+    kept = materialize(df.withColumn(part, F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(parts))))
+    before = Window.partitionBy(group).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    shifts = (kept.groupBy(group, part).agg(F.count("*").alias(rows))
+              .select(F.col(group).alias(value), F.col(part).alias(at), F.coalesce(F.sum(rows).over(before), F.lit(0)).alias(shift)))
+    number = F.row_number().over(Window.partitionBy(group, part).orderBy(order)) - 1
+    return (kept.withColumn(place, number)
+            .join(F.broadcast(shifts), F.col(group).eqNullSafe(F.col(value)) & (F.col(part) == F.col(at)))
+            .withColumn(slot, F.col(shift) + F.col(place))
+            .drop(part, place, value, at, shift))
 
 
 def document_shards(spark: SparkSession, root: str, shards: int = 8) -> DataFrame:

@@ -24,6 +24,8 @@ from corvid.session import scratch_path
 from corvid.tables import read_table
 
 DICTIONARY_FRAME = 0x184D2A5D
+# First bytes of a Zstandard frame; the dictionary may be such a frame itself.
+COMPRESSED = b"\x28\xb5\x2f\xfd"
 EMPTY_FRAME = struct.pack("<II", 0x184D2A50, 0).decode("ascii")
 DICTIONARY_BYTES = 64 << 10
 # Pages the dictionary is fitted on. It only affects the size of the archives.
@@ -99,7 +101,10 @@ def split_frames(data: bytes) -> Iterator[bytes]:
             if at + 8 + length > len(view):
                 raise ValueError("truncated skippable frame")
             if magic == DICTIONARY_FRAME and at == 0:
-                reader = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(bytes(view[8:8 + length])))
+                dictionary = bytes(view[8:8 + length])
+                if dictionary[:4] == COMPRESSED:
+                    dictionary = reader.decompressobj().decompress(dictionary)
+                reader = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
             at += 8 + length
             continue
         frame, parts = reader.decompressobj(), []

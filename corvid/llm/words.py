@@ -159,3 +159,9 @@ def bundles(group: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch
 def flat(table: pa.Table, *names: str) -> list[np.ndarray]:
     """The values of list columns without their rows."""
     return [table.column(n).combine_chunks().flatten().to_numpy() for n in names]
+
+
+def free_names(columns: list[str], *names: str) -> list[str]:
+    """``names``, with underscores put before those that ``columns`` already has in any case."""
+    taken = {c.lower() for c in columns}
+    return [next(n for n in ("_" * i + name for i in range(len(taken) + 1)) if n.lower() not in taken) for name in names]
