@@ -10,9 +10,11 @@ n-grams, at most ``d``. When the n-grams are dealt by hash into more than ``d``
 least one part is the same in both sets. Documents therefore meet where they share a whole
 part, which unrelated texts with a common passage hardly ever do, and no link is lost.
 
-A group larger than a block is dealt over several. One document of the group, its center, is in
-all of them, so the copies of one text are joined through it. Only documents that no links of their block lead to
-the center are then compared with the rest of the group.
+A document may meet several groups. It is first compared in one of them only, its home, together with the
+document that the group is named after, its center. A home larger than a block is dealt over several, with the center
+in each. A second comparison covers the pairs that are left. Two documents need no other comparison if links
+join them already, or if they have the same home, which compares them. In each group the largest such part
+is set apart, and only the documents outside it meet the whole group.
 """
 
 from __future__ import annotations
@@ -146,7 +148,7 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def spanning_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links among the sets that connect what all links connect; those that lead away from the first set come first, in order."""
+    """Links among the sets that connect what all links connect."""
     size = np.array([len(s) for s in sets])
     common = overlaps(sets)
     todo, links = set(range(1, len(sets))), []
@@ -163,25 +165,44 @@ def spanning_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> lis
 
 
 def _block_links(table: pa.Table, n: int, percent: int) -> pa.Table:
-    """Links (a, b) of one block. If it has a center, also a row with each id of the ``hub`` that is not linked to it."""
-    ids = table.column("id").to_numpy()
-    center = table.column("center")[0].as_py()
-    if center is not None:
-        order = np.argsort(ids != center, kind="stable")
-        table, ids = table.take(pa.array(order)), ids[order]
+    """Links (a, b) that connect what the texts of one block connect."""
     sets = [s for block in blocks(table.column("text"), NOT_SPACE) for s in _sets(block, n)]
-    links = spanning_links(ids, sets, percent)
-    left = []
-    if center is not None:
-        joined = {center}
-        for a, b in links:
-            if a in joined:
-                joined.add(b)
-        left = [i for i in ids.tolist() if i not in joined]
-    hub = table.column("hub")[0].as_py()
-    return pa.table({
-        "a": pa.array([a for a, _ in links] + [None] * len(left), pa.int64()), "b": pa.array([b for _, b in links] + left, pa.int64()),
-        "hub": pa.array([None] * len(links) + [hub] * len(left), pa.int64())})
+    links = spanning_links(table.column("id").to_numpy(), sets, percent)
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def _home_cells(members: DataFrame, homes: DataFrame, block: int) -> DataFrame:
+    """Places (hub, cell, id): each document in its home, and the center of a home in all cells of it."""
+    guests = homes.where("not central").select(F.col("home").alias("hub"), "id")
+    sizes = guests.groupBy("hub").agg(F.ceil(F.count("*") / block).cast("int").alias("parts"))
+    placed = guests.join(sizes, "hub").select("hub", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("cell"), "id")
+    centers = members.where("central").join(sizes, "hub").select(
+        "hub", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("cell"), "id")
+    return placed.union(centers)
+
+
+def _open_cells(members: DataFrame, homes: DataFrame, joined: DataFrame, block: int) -> DataFrame:
+    """Places (hub, cell, id) where the documents of a group meet that neither links nor a common home have brought together."""
+    known = homes.select("id", "home").join(joined, "id", "left").select("id", "home", F.coalesce("component_id", "id").alias("component"))
+    named = materialize(members.join(known, "id"))
+    part = lambda rows, kind, label: rows.select("hub", F.lit(kind).alias("kind"), F.col(label).alias("label"))
+    parts = part(named, "joined", "component").union(part(named, "home", "home")).union(
+        part(named.where("central and home <> hub"), "home", "hub")).groupBy("hub", "kind", "label").agg(F.count("*").alias("rows"))
+    # A home of several blocks has not compared all of its own documents yet.
+    done = (F.col("kind") == "joined") | (F.col("label") != F.col("hub")) | (F.col("rows") <= block + 1)
+    groups = (parts.groupBy("hub").agg(F.max(F.when(done, F.struct("rows", "kind", "label"))).alias("apart"),
+                                       F.sum(F.when(F.col("kind") == "joined", F.col("rows"))).alias("rows"))
+              .where("apart.rows < rows")
+              .select("hub", "apart", F.ceil((F.col("rows") - F.col("apart.rows")) / block).cast("int").alias("across"),
+                      F.ceil(F.col("rows") / block).cast("int").alias("down")))
+    inside = F.when(F.col("apart.kind") == "joined", F.col("component") == F.col("apart.label")).otherwise(
+        (F.col("home") == F.col("apart.label")) | F.col("central") & (F.col("hub") == F.col("apart.label")))
+    every = lambda count: F.sequence(F.lit(0), F.col(count) - 1)
+    row, column = (F.pmod(F.xxhash64(F.lit(i), "id"), count).cast("int") for i, count in enumerate(("across", "down")))
+    theirs = F.transform(every("across"), lambda i: i * F.col("down") + column)
+    ours = F.transform(every("down"), lambda j: row * F.col("down") + j)
+    return named.join(groups, "hub").select(
+        "hub", F.explode(F.when(inside, theirs).otherwise(F.array_union(ours, theirs))).alias("cell"), "id")
 
 
 def similar_groups(docs: DataFrame, n: int = 3, percent: int = 90, block: int = BLOCK_DOCUMENTS) -> DataFrame:
@@ -195,8 +216,8 @@ def similar_groups(docs: DataFrame, n: int = 3, percent: int = 90, block: int =
     with one id, only one is compared.
 
     Texts with equal sets are joined first and only one of them goes on. Documents that
-    share a part are compared in blocks of about ``block``, or twice as many where some are not linked
-    to the center of a large group, so a large group is spread over many tasks.
+    share a part are compared in blocks of about ``block``, or twice as many where some of a large group are
+    not joined with the others, so a large group is spread over many tasks.
     """
     docs = docs.select("doc_id", "text")
     described = materialize(docs.mapInArrow(
@@ -209,33 +230,19 @@ def similar_groups(docs: DataFrame, n: int = 3, percent: int = 90, block: int =
                 .groupBy("group").applyInArrow(lambda table: _meetings(table), "hub long, key long").distinct())
     members = materialize(meetings.join(classes, "key").select(
         "hub", F.col("first").alias("id"), (F.col("hub") == F.col("key")).alias("central")).distinct())
-    parts = members.groupBy("hub").agg(F.ceil(F.count("*") / block).cast("int").alias("parts"),
-                                       F.min(F.when(F.col("central"), F.col("id"))).alias("center"))
-    members = members.join(parts, "hub").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-    every = F.sequence(F.lit(0), F.col("parts") - 1)
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
     texts = docs.join(wanted.hint("merge"), "doc_id").dropDuplicates(["doc_id"])
 
     def compared(cells: DataFrame) -> DataFrame:
-        return (cells.join(texts, F.col("id") == F.col("doc_id")).select("hub", "cell", "center", "id", "text")
-                .groupBy("hub", "cell").applyInArrow(lambda table: _block_links(table, n, percent), "a long, b long, hub long"))
-
-    found = materialize(compared(members.select(
-        "hub", "id", F.when(F.col("parts") > 1, F.col("center")).alias("center"),
-        F.explode(F.when(F.col("id") == F.col("center"), every).otherwise(F.array("part"))).alias("cell"))))
-    links, left = found.where("hub is null").select("a", "b"), found.where("hub is not null").select("hub", F.col("b").alias("id"))
-    if not left.isEmpty():
-        # Blocks of the documents left over meet every block of their group.
-        again = left.groupBy("hub").agg(F.ceil(F.count("*") / block).cast("int").alias("rows"))
-        row = F.pmod(F.xxhash64(F.lit(1), "id"), F.col("rows")).cast("int")
-        cell = lambda i, j: F.struct(i.alias("i"), j.alias("j"))
-        ours = left.join(again, "hub").join(parts, "hub").select(
-            "hub", "id", F.explode(F.transform(every, lambda j: cell(row, j))).alias("cell"))
-        theirs = members.join(again, "hub").select("hub", "id", F.explode(F.transform(
-            F.sequence(F.lit(0), F.col("rows") - 1), lambda i: cell(i, F.col("part")))).alias("cell"))
-        cells = ours.union(theirs).distinct().withColumn("center", F.lit(None).cast("long"))
-        links = links.union(compared(cells).select("a", "b"))
-    reached = components(links)
+        return materialize(cells.join(texts, F.col("id") == F.col("doc_id")).select("hub", "cell", "id", "text")
+                           .groupBy("hub", "cell").applyInArrow(lambda table: _block_links(table, n, percent), "a long, b long"))
+
+    homes = materialize(members.groupBy("id").agg(F.min(F.struct("hub", "central")).alias("first")).select(
+        "id", F.col("first.hub").alias("home"), "first.central"))
+    reached = components(compared(_home_cells(members, homes, block)))
+    more = compared(_open_cells(members, homes, reached, block))
+    if not more.isEmpty():
+        reached = components(reached.toDF("a", "b").union(more))
     return (described.join(classes, ["key", "key2"], "left")
             .join(reached.withColumnRenamed("id", "first"), "first", "left")
             .select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"),
