@@ -8,7 +8,8 @@ phrases with a rare part are never counted.
 
 These counts are kept by a hash of the phrase in a table of fixed size, which every scan can hold in memory.
 Phrases that share an entry can only lift its count, so every frequent phrase is found. One last scan then
-counts the phrases that were found by their text, which gives the exact counts. On corpora of very many words
+counts the phrases that were found by their text, which gives the exact counts. Each of its tasks reads many files and
+sends a phrase once, as frequent phrases stand in nearly every file. On corpora of very many words
 the table should grow (``entries``): a crowded one finds too many phrases and leaves more to the last scan.
 """
 
@@ -36,6 +37,8 @@ ENTRIES = 1 << 25
 TABLE_PARTS = 64
 FAN = 64
 SCAN_BYTES = 4 << 20
+# Splits of the texts that one task of the last scan reads at most.
+TASK_SPLITS = 64
 # Rows of phrases that a task adds up in memory.
 HELD_PHRASES = 1_000_000
 NO_LANGUAGE = "und"
@@ -184,6 +187,12 @@ def _count_by_text(batches: Iterator[pa.RecordBatch], shared, longest: int, sche
                                           phrases.cast(pa.string()), pa.array(times, pa.int64())], schema=schema)
 
 
+def _in_large_tasks(texts: DataFrame) -> DataFrame:
+    """``texts`` in one task for each core, or in more where a task would read over ``TASK_SPLITS`` splits."""
+    splits = texts.rdd.getNumPartitions()
+    return texts.coalesce(max(1, texts.sparkSession.sparkContext.defaultParallelism, -(-splits // TASK_SPLITS)))
+
+
 def phrase_counts(docs: DataFrame, longest: int = LONGEST, threshold: int = THRESHOLD, shards: int = SHARDS,
                   entries: int = ENTRIES) -> DataFrame:
     """``(lang, length, phrase, n)``: how often each phrase of up to ``longest`` words stands in the texts of ``docs``
@@ -215,7 +224,7 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, threshold: int = THRE
             since[reached] = last_start = step
     shared = spark.sparkContext.broadcast(zstandard.compress(since.tobytes(), 1))
     schema = pa.schema([("lang", pa.string()), ("length", pa.int32()), ("phrase", pa.string()), ("n", pa.int64())])
-    found = texts.select("lang", "text").mapInArrow(
+    found = _in_large_tasks(texts.select("lang", "text")).mapInArrow(
         lambda batches: _added_up(_count_by_text(batches, shared, longest, schema)), "lang string, length int, phrase string, n long")
     return found.groupBy("lang", "length", "phrase").agg(F.sum("n").alias("n")).where(
         (F.col("n") >= threshold) | (F.col("length") == 0))

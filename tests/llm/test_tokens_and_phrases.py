@@ -178,3 +178,25 @@ def test_words_that_name_languages_do_not_mix_counts(spark):
     df = spark.createDataFrame([("en", "de"), ("de", "en"), ("en", "de")], "lang string, text string")
     found = collocations.phrase_counts(df, threshold=1, entries=1 << 12).where(F.col("length") == 1).collect()
     assert {(r.lang, r.phrase): r.n for r in found} == {("en", "de"): 2, ("de", "en"): 1}
+
+
+def test_a_phrase_is_sent_once_for_each_core_not_for_each_file(spark, monkeypatch):
+    sent, add_up = spark.sparkContext.accumulator(0), collocations._added_up
+
+    def counted(batches):
+        for batch in add_up(batches):
+            sent.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(collocations, "_added_up", counted)
+    df = spark.createDataFrame([("en", "one two three")] * 400, "lang string, text string").repartition(50)
+    before = {key: spark.conf.get(key) for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for key in before:
+            spark.conf.set(key, "1000")
+        found = collocations.phrase_counts(df, entries=1 << 12).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert len(found) == 7 and {r.n for r in found} == {400, 1200}
+    assert sent.value <= len(found) * spark.sparkContext.defaultParallelism
