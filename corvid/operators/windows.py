snapshot_row_numbers: number small regions after one shuffle

Symptom: over 4.8 MB of snapshots (431,020 rows) the job wrote 125 MB and read 134 MB of shuffle data.
Evidence: all rows were counted per region and date, nearly one group per row; rows and counts were then joined by shuffles twice and numbered after one more.
Fix: count rows per region first. Regions of up to 100,000 rows are numbered whole by one task; only larger ones are still dealt over dates and buckets.
Effect: at 1 GB of input CPU 422 -> 145 s, shuffle 1.38 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.06 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 201 -> 84 MB; at 6 GB of input CPU 1155 -> 396 s, shuffle 7.73 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.83 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 419 -> 268 MB; with hot keys, at 1 GB of input CPU 366 -> 143 s, shuffle 1.38 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.06 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 201 -> 84 MB.

@@ -38,11 +38,31 @@ def newest_first_numbers(df: DataFrame, keys: list[str], order: str,
 # Rows one numbering task may hold before its (group, order value) is split further.
 ROWS_PER_NUMBERING_TASK = 2_000_000
 
+# Rows up to which a whole group is numbered by one task.
+ROWS_PER_WHOLE_GROUP = 100_000
+
 
 def spread_row_numbers(df: DataFrame, keys: list[str], order: str, tie_break: str,
                        out: str = "row_number",
                        rows_per_task: int = ROWS_PER_NUMBERING_TASK) -> DataFrame:
-    """``newest_first_numbers`` without sorting a whole group in one task.
+    """``newest_first_numbers`` without sorting a large group in one task.
+
+    Groups of at most ``ROWS_PER_WHOLE_GROUP`` rows (and ``rows_per_task``) are numbered whole, after one shuffle of
+    their rows. The few larger ones are found by counting, which moves one partial count per group and task, and
+    are spread over several tasks. Keys are compared as structs, so NULL keys form groups of their own. Rows
+    tied on ``order`` receive consecutive numbers; the numbering is deterministic across reruns.
+    """
+    group, most = F.struct(*keys), min(rows_per_task, ROWS_PER_WHOLE_GROUP)
+    large = materialize(df.groupBy(*keys).agg(F.count("*").alias("__n")).where(F.col("__n") > most).select(group.alias("__large")))
+    small_groups = df.join(large, group == F.col("__large"), "left_anti")
+    large_groups = df.join(large, group == F.col("__large"), "left_semi")
+    return newest_first_numbers(small_groups, keys, order, tie_break, out).unionByName(
+        _bucketed_row_numbers(large_groups, keys, order, tie_break, out, rows_per_task))
+
+
+def _bucketed_row_numbers(df: DataFrame, keys: list[str], order: str, tie_break: str, out: str,
+                          rows_per_task: int) -> DataFrame:
+    """``newest_first_numbers`` for large groups, each dealt over its order values and buckets.
 
     1. Each (group, order value) is counted (partial aggregation) and given
        ``ceil(rows / rows_per_task)`` buckets; rows pick a bucket by a hash of
@@ -56,8 +76,7 @@ def spread_row_numbers(df: DataFrame, keys: list[str], order: str, tie_break: st
        small offsets table moves to meet the rows.
 
     Keys are compared as structs, so NULL keys form groups of their own and the
-    partitioning survives the join. Rows tied on ``order`` receive consecutive
-    numbers; the numbering is deterministic across reruns.
+    partitioning survives the join.
     """
     value = F.struct(*[F.col(c) for c in keys + [order]])
     sizes = materialize(df.groupBy(value.alias("__v")).agg(

@@ -147,6 +147,27 @@ def test_spread_row_numbers_with_a_hot_group(spark):
             assert dates == sorted(dates, reverse=True)
 
 
+def test_small_regions_are_numbered_after_one_shuffle(spark, sf001):
+    numbered = S.snapshot_row_numbers_job(spark, sf001)
+    numbered.collect()
+    run = numbered._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert run.count("Exchange hashpartitioning") == 1
+
+
+def test_row_numbers_keep_missing_dates_and_repeated_rows(spark):
+    from corvid.operators.windows import spread_row_numbers
+    days = [dt.date(2020, 1, 3), dt.date(2020, 1, 2), dt.date(2020, 1, 2), dt.date(2020, 1, 1), None, None]
+    rows = [(i // 2, day, country, None, state, i, 0, 0) for country, state in (("A", None), (None, "s"), (None, None), ("A", "s"))
+            for i, day in enumerate(days)]
+    df = spark.createDataFrame([*rows, (9, None, "B", None, None, 0, 0, 0)], SCHEMA)
+    for per_task in (2, 5, 6, 1000):
+        by_region = {}
+        for r in spread_row_numbers(df, S.REGION, "snapshot_date", "sno", rows_per_task=per_task).collect():
+            by_region.setdefault((r.country, r.state_cleaned), []).append((r.row_number, r.snapshot_date))
+        assert by_region.pop(("B", None)) == [(1, None)] and len(by_region) == 4
+        assert all(sorted(found, key=lambda f: f[0]) == list(enumerate(days, 1)) for found in by_region.values())
+
+
 def test_crosstab_counts_pairs(spark, odd):
     df = spark.read.parquet(f"{odd}/case_snapshots.parquet")
     got = S.state_date_counts(df, "Veloria").collect()
