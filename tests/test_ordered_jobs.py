@@ -1,6 +1,7 @@
 """Jobs that depend on the order of rows, against SQL and against plain versions with one huge group."""
 
 import random
+import re
 from collections import Counter
 from datetime import datetime, timedelta
 
@@ -118,6 +119,24 @@ def test_courses_are_paired_alike_in_both_directions(spark, sf001):
     assert pairs and all(pairs[b, a] == n for (a, b), n in pairs.items())
 
 
+def test_the_progress_of_viewers_is_read_once_for_courses_completed_together(spark, sf001):
+    together = engagement.courses_completed_together_job(spark, sf001)
+    together.collect()
+    run = together._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"Exchange hashpartitioning\(user_id#\d+L, course_id#\d+L", run)) == 1
+
+
+def test_shares_count_every_completer_once(spark):
+    # Course 3 is listed twice with one chapter; views without a viewer count as those of one viewer.
+    listed = [(10, 1), (20, 2), (30, 3), (30, 3), (40, 4), (41, 4)]
+    seen = [(1, 10), (1, 10), (1, 20), (1, 30), (2, 10), (2, None), (2, 99), (3, 10), (3, 20), (3, 40), (None, 10), (None, 30), (None, 30)]
+    views = spark.createDataFrame(seen, "user_id long, chapter_id long")
+    chapters = spark.createDataFrame(listed, "chapter_id long, course_id long")
+    got = sorted(map(tuple, engagement.courses_completed_together(views, chapters).collect()))
+    assert got == [(1, 1, 2, 2, 0.5), (1, 2, 3, 2, 0.5), (2, 1, 1, 2, 1.0), (2, 2, 3, 1, 0.5), (3, 1, 1, 2, 1.0), (3, 2, 2, 1, 0.5)]
+    assert engagement.courses_completed_together(views.limit(0), chapters).isEmpty()
+
+
 def test_case_trend_with_missing_days_and_corrections(spark):
     rows = [("A", "x", "2024-01-01", 10), ("A", "x", "2024-01-01", 12), ("A", "y", "2024-01-02", 5), ("A", "x", "2024-01-08", 9),
             ("A", None, "2024-01-03", 99), ("A", "y", "2024-01-09", None), ("A", "x", "2024-01-20", 9)]
